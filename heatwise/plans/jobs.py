@@ -493,3 +493,100 @@ def normalize_readings(spark: SparkSession, folder: str) -> DataFrame:
         archive=json_archive_scan(spark, folder),
         exports=csv_scan(spark, folder),
     )
+
+
+# ---- streams ------------------------------------------------------------------------
+
+def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
+    from heatwise.streaming.ingest import file_stream
+
+    return file_stream(spark, folder, glob="sensor_messages.parquet")
+
+
+def stream_ingest_job(spark: SparkSession, folder: str, out: str | None = None,
+                      quarantine: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Consumes the message log as a stream from the start, decoding each message into a
+    canonical reading and setting undecodable ones aside; returns the decoded rows."""
+    from heatwise.streaming.ingest import ingest
+
+    out = out or work_path(spark, "stream-decoded")
+    quarantine = quarantine or work_path(spark, "stream-decode-errors")
+    checkpoint = checkpoint or work_path(spark, "stream-checkpoint")
+    ingest(_message_stream(spark, folder), out, quarantine, checkpoint)
+    return spark.read.parquet(out)
+
+
+def stream_archive_job(spark: SparkSession, folder: str, out: str | None = None,
+                       quarantine: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Persists the decoded message stream as an archive folder of JSON files."""
+    from heatwise.streaming.ingest import archive, read_json_archive
+
+    out = out or work_path(spark, "stream-archive")
+    quarantine = quarantine or work_path(spark, "stream-decode-errors")
+    checkpoint = checkpoint or work_path(spark, "stream-checkpoint")
+    archive(_message_stream(spark, folder), out, quarantine, checkpoint)
+    return read_json_archive(spark, out)
+
+
+def stream_valid_readings(spark: SparkSession, folder: str, out: str | None = None,
+                          quarantine: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Valid decoded readings of the stream; invalid ones go to a quarantine with reason."""
+    from heatwise.streaming.ingest import split_valid
+
+    out = out or work_path(spark, "stream-valid")
+    quarantine = quarantine or work_path(spark, "stream-invalid")
+    checkpoint = checkpoint or work_path(spark, "stream-checkpoint")
+    split_valid(_message_stream(spark, folder), out, quarantine, checkpoint)
+    return spark.read.parquet(out)
+
+
+def stream_temperature_summary(spark: SparkSession, folder: str, out: str | None = None,
+                               checkpoint: str | None = None) -> DataFrame:
+    """Running per-sensor message count and temperature statistics of the stream."""
+    from heatwise.streaming.ingest import read_summary, running_summary
+
+    out = out or work_path(spark, "stream-summary")
+    checkpoint = checkpoint or work_path(spark, "stream-checkpoint")
+    running_summary(_message_stream(spark, folder), out, checkpoint)
+    return read_summary(spark, out)
+
+
+def stream_feature_job(spark: SparkSession, folder: str, out: str | None = None,
+                       checkpoint: str | None = None) -> DataFrame:
+    """Rolling features per sensor over the stream, with state carried across
+    micro-batches and late readings flagged."""
+    from heatwise.streaming.features import stream_features
+    from heatwise.streaming.ingest import decoded_stream, parquet_sink, run_to_end
+
+    out = out or work_path(spark, "stream-features")
+    checkpoint = checkpoint or work_path(spark, "stream-checkpoint")
+    feats = stream_features(decoded_stream(_message_stream(spark, folder)))
+    run_to_end(parquet_sink(feats, out, f"{checkpoint}/features"))
+    return spark.read.parquet(out)
+
+
+def stream_alert_job(spark: SparkSession, folder: str, model_path: str | None = None,
+                     store: str | None = None, checkpoint: str | None = None) -> DataFrame:
+    """Scores streamed feature rows with a saved model (trained on the readings table when
+    no path is given) and appends graded alerts to the alert store."""
+    from heatwise.streaming.features import complete_rows, stream_features
+    from heatwise.streaming.ingest import decoded_stream, parquet_sink, run_to_end
+
+    if model_path is None:
+        model_path = work_path(spark, "model")
+        forest_train_job(spark, folder, model_path)
+    model = IsolationForestModel.load(spark, model_path)
+    store = store or work_path(spark, "stream-alert-store")
+    checkpoint = checkpoint or work_path(spark, "stream-checkpoint")
+    feats = complete_rows(stream_features(decoded_stream(_message_stream(spark, folder))))
+    scored = model.transform(feats)
+    found = flagged(scored).withColumns(
+        {
+            "severity": F.when(F.col("anomaly_score") < -0.2, "HIGH")
+            .when(F.col("anomaly_score") < -0.05, "MEDIUM").otherwise("LOW"),
+            "detection_method": F.lit("IsolationForest"),
+            "alert_timestamp": F.current_timestamp(),
+        }
+    ).select(*MESSAGE_IDS, *FEATURES, *ALERT_TAIL)
+    run_to_end(parquet_sink(found, store, f"{checkpoint}/alerts", partition_by=["severity"]))
+    return spark.read.parquet(store).select(*MESSAGE_IDS, *FEATURES, *ALERT_TAIL)

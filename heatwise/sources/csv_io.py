@@ -2,8 +2,8 @@
 the feature table with a header.
 
 Timestamps are written and read with a microsecond pattern and an explicit UTC zone
-(Spark's default keeps milliseconds), and empty text is quoted so that it reads back as
-empty text while null reads back as null.
+(Spark's default keeps milliseconds). Null is written as a backslash and N, and empty text as ``""``,
+so both read back as they were; text equal to that marker would read back as null.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from pyspark.sql import types as T
 from heatwise.schemas import FEATURE_TABLE
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Null is written as this marker, so empty text (written quoted) stays distinct from null.
+NULL_MARK = "\\N"
 
 # Writer and reader options that make a CSV folder a faithful copy of a DataFrame.
 CSV_OPTIONS = {
     "header": "true",
     "timestampFormat": TIMESTAMP_FORMAT,
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": NULL_MARK,
     "quoteAll": "false",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -32,6 +33,10 @@ CSV_OPTIONS = {
 }
 
 
+# Empty text is written as a quoted empty field.
+WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Reads a CSV file or folder with a header. With a schema nothing is inferred; without
     one, column types are inferred (an extra pass over the data)."""
@@ -43,7 +48,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
 
 def write_features(df: DataFrame, path: str) -> None:
     """Writes the feature table as CSV with a header, replacing the folder's contents."""
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
 def read_features(spark: SparkSession, path: str, schema: T.StructType = FEATURE_TABLE) -> DataFrame:
