@@ -29,17 +29,26 @@ def export_lines(files: DataFrame) -> DataFrame:
     Columns: path, line_number (1-based over all lines of the file), line (without its
     CR), header (the header line), n_header (field count) and the 1-based header position
     of each reading field (0 when absent).
+
+    The header layout is computed per file in its own projection before the lines are
+    exploded, so each file's text is split once rather than once per line.
     """
     text = F.regexp_replace(F.col("content").cast("string"), "^" + BOM, "")
     lines = F.split(text, "\n", -1)
-    header = F.regexp_replace(F.element_at(lines, 1), "\r$", "")
-    header_fields = F.transform(F.split(header, ",", -1), lambda f: _unquote(f))
-    exploded = files.select(
+    per_file = files.select("path", lines.alias("_lines")).select(
+        "path", "_lines", F.regexp_replace(F.element_at("_lines", 1), "\r$", "").alias("header")
+    )
+    header_fields = F.transform(F.split("header", ",", -1), lambda f: _unquote(f))
+    layout = per_file.select(
         "path",
-        header.alias("header"),
+        "_lines",
+        "header",
         F.size(header_fields).alias("n_header"),
         *[F.array_position(header_fields, name).alias(f"pos_{name}") for name in READING_FIELDS],
-        F.posexplode(lines).alias("pos", "raw"),
+    )
+    exploded = layout.select(
+        "path", "header", "n_header", *[f"pos_{name}" for name in READING_FIELDS],
+        F.posexplode("_lines").alias("pos", "raw"),
     )
     return exploded.filter(F.col("pos") >= 1).select(
         "path",
