@@ -40,23 +40,23 @@ def choose_bucket_width(df: DataFrame, key: str, time: str,
     """Bucket width in microseconds that keeps the densest sensor near ``bucket_rows`` rows
     per bucket, or None when no sensor has more than ``bucket_rows`` rows.
 
-    Runs one aggregation job over the key and time columns only; partial aggregation keeps
-    a hot sensor from landing in one task.
+    The first job counts rows per key and reads only the key column (the time column is
+    pruned away); only when a key exceeds ``bucket_rows`` does a second job measure each
+    key's time span. Partial aggregation keeps a hot sensor from landing in one task.
     """
+    largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    if largest is None or largest <= bucket_rows:
+        return None
     per_key = df.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
         F.min(F.unix_micros(time)).alias("t0"),
         F.max(F.unix_micros(time)).alias("t1"),
     )
-    stats = per_key.agg(
-        F.max("n").alias("max_n"),
+    density = per_key.agg(
         F.max(F.try_divide(F.col("n").cast("double"),
-                           F.greatest(F.col("t1") - F.col("t0"), F.lit(1)).cast("double"))).alias("density"),
-    ).first()
-    if stats is None or stats["max_n"] is None or stats["max_n"] <= bucket_rows:
-        return None
-    density = stats["density"] or 0.0
-    if density <= 0:
+                           F.greatest(F.col("t1") - F.col("t0"), F.lit(1)).cast("double")))
+    ).first()[0]
+    if not density or density <= 0:
         return None
     return max(1, int(bucket_rows / density))
 

@@ -7,10 +7,11 @@ Fitting never gathers the training rows. Its steps:
    hash of its content and the seed. A pool of the ``n_trees * psi`` rows with the
    smallest hashes is cut with a pre-filter and ``orderBy().limit()``; each tree then
    keeps the ``psi`` pool rows with the smallest hash of (seed, tree, row). Each tree's
-   sample is therefore a uniform draw without replacement from all rows, and the pool does
-   not grow with the data.
-3. Trees grow in parallel, one ``applyInPandas`` group per tree, and come back as a node
-   table of at most ``n_trees * (2 ** (depth + 1) - 1)`` rows.
+   sample is therefore a uniform draw without replacement from all rows, and the pool,
+   at most ``n_trees * psi`` rows, does not grow with the data.
+3. Trees grow in parallel with ``mapInPandas`` over the tree ids, the pool broadcast to
+   every task, and come back as a node table of at most
+   ``n_trees * (2 ** (depth + 1) - 1)`` rows.
 4. Scoring walks all trees for a whole Arrow batch at once with NumPy inside a pandas UDF;
    the node arrays travel as a broadcast variable.
 5. The offset is the exact, linearly interpolated ``contamination`` quantile of the
@@ -229,7 +230,13 @@ class IsolationForestModel:
         """Adds anomaly_score (raw - offset), ml_prediction (-1 or 1) and is_ml_anomaly."""
         if self.offset is None:
             raise ValueError("the model has no offset; fit it first")
-        scored = df.withColumn("anomaly_score", self.raw_score_column(df.sparkSession, cols) - F.lit(self.offset))
+        return self.grade_raw(df.withColumn("raw_score", self.raw_score_column(df.sparkSession, cols))).drop(
+            "raw_score"
+        )
+
+    def grade_raw(self, df: DataFrame, raw: str = "raw_score") -> DataFrame:
+        """Adds the offset score and the prediction to rows that already carry raw scores."""
+        scored = df.withColumn("anomaly_score", F.col(raw) - F.lit(self.offset))
         return scored.withColumns(
             {
                 "ml_prediction": F.when(F.col("anomaly_score") < 0, F.lit(-1)).otherwise(F.lit(1)).cast("bigint"),
@@ -263,27 +270,44 @@ def _row_hash(cols: Sequence[str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
 
 
-def sample_trees(matrix: DataFrame, n: int, features: Sequence[str], ids: Sequence[str],
-                 n_trees: int, psi: int, seed: int) -> DataFrame:
-    """The training sample of every tree: (tree_id, u, f0..fk) with psi rows per tree."""
-    pool_size = n_trees * psi
+def sample_pool(matrix: DataFrame, n: int, features: Sequence[str], ids: Sequence[str],
+                pool_size: int, seed: int) -> pd.DataFrame:
+    """The ``pool_size`` rows with the smallest content hash, as (h, f0..fk) on the driver.
+
+    The hash makes the draw independent of partitioning. Rows are pre-filtered to about 4x
+    the pool by hash before the bounded top-k, so each task's buffer stays small; the pool
+    is still exactly the smallest hashes. Its size is bounded by the tree count and
+    sample size, not by the data.
+    """
     cols = [*ids, *features]
-    hashed = matrix.select(*[F.col(c) for c in cols], _row_hash(cols, seed).alias("_h"))
+    hashed = matrix.select(_row_hash(cols, seed).alias("h"), *[F.col(c).alias(f"f{i}") for i, c in enumerate(features)],
+                           *[F.col(c) for c in ids])
+    order = ["h", *[f"f{i}" for i in range(len(features))], *ids]
     if n > pool_size:
-        # Keep about 4x the pool by hash before the bounded sort, so each task's top-k
-        # buffer stays small; the pool is still exactly the smallest hashes.
         keep = min(1.0, 4.0 * pool_size / n)
-        u01 = F.pmod(F.col("_h"), F.lit(2**53)).cast("double") / float(2**53)
-        hashed = hashed.filter(u01 < F.lit(keep)).orderBy("_h", *cols).limit(pool_size)
-    per_tree = hashed.select(
-        F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1))).alias("tree_id"),
-        "_h",
-        *[F.col(c).alias(f"f{i}") for i, c in enumerate(features)],
-    ).withColumn("_u", F.xxhash64(F.lit(seed), F.col("tree_id"), F.col("_h")))
-    from pyspark.sql import Window
+        u01 = F.pmod(F.col("h"), F.lit(2**53)).cast("double") / float(2**53)
+        hashed = hashed.filter(u01 < F.lit(keep))
+    pool = hashed.orderBy(*order).limit(pool_size).select("h", *[f"f{i}" for i in range(len(features))])
+    return pool.toPandas()
+
 
-    w = Window.partitionBy("tree_id").orderBy("_u", "_h", *[f"f{i}" for i in range(len(features))])
-    return per_tree.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= psi).drop("_rank")
+def tree_sample(pool: pd.DataFrame, tree_id: int, psi: int, seed: int) -> np.ndarray:
+    """The ``psi`` pool rows with the smallest hash of (seed, tree, row), in that order."""
+    h = pool["h"].to_numpy(dtype=np.int64).view(np.uint64)
+    with np.errstate(over="ignore"):
+        tree_key = _mix64(np.uint64(seed) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(tree_id))
+    mixed = _mix64(h ^ tree_key)
+    order = np.lexsort((h, mixed))[:psi]
+    return pool.drop(columns=["h"]).to_numpy(dtype=np.float64)[order]
+
+
+def _mix64(x):
+    """A 64-bit finalizer (splitmix64) to derive per-tree draws from a row hash."""
+    x = np.asarray(x, dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+        return x ^ (x >> np.uint64(31))
 
 
 def fit_forest(
@@ -300,8 +324,9 @@ def fit_forest(
 ) -> IsolationForestModel:
     """Fits scaler, trees and offset on the rows of ``matrix``.
 
-    Runs a few small jobs: the scaler aggregation, the tree growth (bounded input) and the
-    threshold passes. Raises :class:`EmptyTrainingData` on no rows or non-finite values.
+    Runs a few small jobs: the scaler aggregation, the hash pool, the tree growth (one
+    task per group of trees, the bounded pool broadcast) and the threshold passes.
+    Raises :class:`EmptyTrainingData` on no rows or non-finite values.
     """
     features = list(features)
     ids = [c for c in ids if c in matrix.columns]
@@ -310,20 +335,26 @@ def fit_forest(
     n = scaler["rows"]
     psi = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    sample = sample_trees(matrix, n, features, ids, n_trees, psi, seed)
+    spark = matrix.sparkSession
+    pool = sample_pool(matrix, n, features, ids, n_trees * psi, seed)
     mean = np.asarray(scaler["mean"])
     scale = np.asarray(scaler["scale"])
-    k = len(features)
-
-    def grow(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["_u", "_h", *[f"f{i}" for i in range(k)]], kind="mergesort")
-        x = (pdf[[f"f{i}" for i in range(k)]].to_numpy(dtype=np.float64) - mean) / scale
-        tree_id = int(pdf["tree_id"].iloc[0])
-        rows = grow_tree(x, tree_id, seed, max_depth)
-        return pd.DataFrame(rows, columns=[f.name for f in NODE_SCHEMA.fields])
-
-    node_df = sample.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)
-    nodes = node_df.toPandas().sort_values(["tree_id", "node_id"]).reset_index(drop=True)
+    bc = spark.sparkContext.broadcast(pool)
+
+    def grow(batches):
+        pool_ = bc.value
+        for batch in batches:
+            out = []
+            for tree_id in batch["tree_id"].tolist():
+                x = (tree_sample(pool_, int(tree_id), psi, seed) - mean) / scale
+                out.extend(grow_tree(x, int(tree_id), seed, max_depth))
+            yield pd.DataFrame(out, columns=[f.name for f in NODE_SCHEMA.fields])
+
+    slots = max(1, min(n_trees, spark.sparkContext.defaultParallelism))
+    trees = spark.range(n_trees).select(F.col("id").cast("int").alias("tree_id")).repartition(slots)
+    nodes = trees.mapInPandas(grow, NODE_SCHEMA).toPandas()
+    bc.unpersist()
+    nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
     model = IsolationForestModel(
         features=features,
         scaler_mean=scaler["mean"],

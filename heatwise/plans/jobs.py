@@ -24,7 +24,7 @@ from heatwise.operators.features import sensor_state_snapshot as snapshot
 from heatwise.operators.forest import IsolationForestModel, fit_forest, with_raw_scores
 from heatwise.operators.messages import late_message_report as late_report
 from heatwise.operators.messages import redelivered_messages as redelivered
-from heatwise.operators.quantile import approx_quantile
+from heatwise.operators.quantile import approx_quantile, exact_quantile
 from heatwise.operators.readings import invalid_reading_report as invalid_report
 from heatwise.operators.readings import invalid_readings, valid_readings as keep_valid, with_event_time
 from heatwise.operators.scaling import fit_scaler, scaler_table, standardize
@@ -162,11 +162,14 @@ def detect(matrix: DataFrame, ids: list[str], at: dt.datetime | None = None, sto
     spark = matrix.sparkSession
     matrix = materialize(matrix.select(*ids, *FEATURES), "feature-matrix")
     model = fit_forest(matrix, ids=ids, n_trees=n_trees, max_samples=max_samples,
-                       contamination=contamination, seed=seed)
+                       contamination=contamination, seed=seed, fit_offset=False)
+    # Score every training row once; the threshold passes and the alerts read the result.
+    raw = materialize(with_raw_scores(model, matrix), "raw-scores")
+    model.offset = exact_quantile(raw, "raw_score", contamination, n=model.training_rows)
     if model_path:
         model.save(spark, model_path)
     at = at or run_time()
-    scored = stamp(model.transform(matrix), at)
+    scored = stamp(model.grade_raw(raw).drop("raw_score"), at)
     columns = [*ids, *FEATURES, *ALERT_TAIL]
     found = flagged(scored).select(*columns)
     if store:

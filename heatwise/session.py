@@ -61,6 +61,19 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str):
-    """Reads one Parquet table of a data folder."""
-    return spark.read.parquet(table_path(folder, name))
+def spread(df):
+    """Round-robin repartitions ``df`` to the session's parallelism when its scan yields
+    fewer partitions than that (a table stored as one small row group), so parsing runs
+    on every core. Inputs already split into at least that many partitions, as any large
+    table is, are returned unchanged."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread_out: bool = True):
+    """Reads one Parquet table of a data folder, spread over the cores when it is stored
+    in fewer parts than there are cores."""
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if spread_out else df
