@@ -18,11 +18,11 @@ def is_valid_temperature(temp: Column | str = "temperature", low: float = VALID_
     """True when the temperature is a real number strictly between ``low`` and ``high``.
 
     Spark orders NaN above every number, so NaN is excluded explicitly rather than relying
-    on the comparison.
+    on the comparison. The result is never null (a null temperature fails the first test),
+    and the null test and comparisons reach a Parquet scan as pushed filters.
     """
     t = _col(temp)
-    return F.coalesce(t.isNotNull() & ~F.isnan(t) & (t > F.lit(low)) & (t < F.lit(high)),
-                      F.lit(False))
+    return t.isNotNull() & ~F.isnan(t) & (t > F.lit(low)) & (t < F.lit(high))
 
 
 def invalid_reason(temp: Column | str = "temperature", low: float = VALID_LOW,

@@ -246,24 +246,30 @@ class IsolationForestModel:
 
 
 def score_matrix(x: np.ndarray, feat, thr, leaf, max_depth: int, norm: float) -> np.ndarray:
-    """Raw scores of the rows of ``x`` (already scaled), walking all trees level by level."""
+    """Raw scores of the rows of ``x`` (already scaled).
+
+    Trees are walked one at a time, all rows together, with flat ``take`` lookups into the
+    tree's small node arrays; path lengths are summed in tree order.
+    """
     n = x.shape[0]
-    n_trees = feat.shape[0]
     if n == 0:
         return np.zeros(0)
-    trees = np.arange(n_trees)[None, :]
-    idx = np.ones((n, n_trees), dtype=np.int64)
-    rows = np.arange(n)[:, None]
-    for _ in range(max_depth):
-        f = feat[trees, idx]
-        internal = f >= 0
-        value = x[rows, np.where(internal, f, 0)]
-        right = value > thr[trees, idx]
-        idx = np.where(internal, 2 * idx + right, idx)
-    path = leaf[trees, idx].sum(axis=1) / n_trees
+    n_trees = feat.shape[0]
+    flat = np.ascontiguousarray(x, dtype=np.float64).ravel()
+    row_base = np.arange(n, dtype=np.int64) * x.shape[1]
+    total = np.zeros(n)
+    for t in range(n_trees):
+        ft, tt = feat[t], thr[t]
+        idx = np.ones(n, dtype=np.int64)
+        for _ in range(max_depth):
+            f = ft.take(idx)
+            internal = f >= 0
+            value = flat.take(row_base + np.where(internal, f, 0))
+            idx = np.where(internal, 2 * idx + (value > tt.take(idx)), idx)
+        total += leaf[t].take(idx)
     if norm == 0:
         return np.full(n, -0.5)
-    return -np.power(2.0, -path / norm)
+    return -np.power(2.0, -(total / n_trees) / norm)
 
 
 def _row_hash(cols: Sequence[str], seed: int) -> Column:

@@ -1,8 +1,9 @@
 """Exact and approximate quantiles of a numeric column at any scale.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one buffer, so it is
-used only below a row limit. Above it the value at a rank is found by histogram
-refinement: each pass counts the rows per bin over the current value range (one small
+When the wanted rank lies within ``collect_rows`` of either end (a 5% quantile of up to
+four million rows), a bounded top-k gives it in one pass. Otherwise Spark's exact
+``percentile``, which keeps every distinct value of a group in one buffer, is used below a
+row limit, and above it the value at a rank is found by histogram refinement: each pass counts the rows per bin over the current value range (one small
 aggregation), keeps the bin that holds the rank, and stops once that bin is small enough
 to sort with a bounded ``limit`` or holds a single value. Only bin counts and at most
 ``collect_rows`` values reach the driver.
@@ -34,15 +35,29 @@ def exact_quantile(df: DataFrame, col: str, q: float, n: int | None = None,
         n = values.count()
     if n == 0:
         return None
-    if n <= exact_rows:
-        return values.agg(F.percentile("v", q)).first()[0]
     pos = q * (n - 1)
     lo, hi = math.floor(pos), math.ceil(pos)
-    v_lo = value_at_rank(values, lo, collect_rows, bins)
-    v_hi = v_lo if hi == lo else value_at_rank(values, hi, collect_rows, bins)
+    if min(hi, n - 1 - lo) < collect_rows:
+        v_lo, v_hi = _ranks_from_end(values, lo, hi, n)
+    elif n <= exact_rows:
+        return values.agg(F.percentile("v", q)).first()[0]
+    else:
+        v_lo = value_at_rank(values, lo, collect_rows, bins)
+        v_hi = v_lo if hi == lo else value_at_rank(values, hi, collect_rows, bins)
     return v_lo + (pos - lo) * (v_hi - v_lo)
 
 
+def _ranks_from_end(values: DataFrame, lo: int, hi: int, n: int) -> tuple[float, float]:
+    """Values at ranks ``lo`` and ``hi`` = lo or lo + 1 through a bounded top-k from the
+    nearer end: each task keeps at most k values, so only k values reach the driver."""
+    if hi < n - 1 - lo:
+        taken = [r["v"] for r in values.orderBy(F.col("v").asc()).limit(hi + 1).collect()]
+        return taken[lo], taken[hi]
+    k = n - lo
+    taken = [r["v"] for r in values.orderBy(F.col("v").desc()).limit(k).collect()]
+    return taken[n - 1 - lo], taken[n - 1 - hi]
+
+
 def value_at_rank(values: DataFrame, rank: int, collect_rows: int = COLLECT_ROWS,
                   bins: int = BINS) -> float:
     """The value at 0-based ``rank`` in ascending order of column ``v`` (no nulls)."""

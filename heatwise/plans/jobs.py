@@ -32,7 +32,7 @@ from heatwise.operators.summaries import daily_sensor_summary as daily
 from heatwise.operators.summaries import stage_counts as counts_by_stage
 from heatwise.operators.summaries import temperature_summary as summarize
 from heatwise.schemas import EXPORT_FEATURE_TABLE, FEATURE_TABLE, FEATURES
-from heatwise.session import read_table, work_path
+from heatwise.session import read_table, spread, work_path
 from heatwise.sources import archive as archive_src
 from heatwise.sources import exports
 from heatwise.sources import messages as msg
@@ -61,7 +61,7 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = work_path(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spread(spark.read.parquet(path))
 
 
 # ---- readings: parsing, validity, summaries -----------------------------------------
