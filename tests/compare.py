@@ -38,16 +38,26 @@ def _norm(v, digits):
     return v
 
 
-def canonical(rows, digits=6):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(x)) for x in r))
+def canonical(rows, digits=4):
+    """Rows with normalized values, sorted by their values with floats rounded to ``digits``
+    decimals for the ordering only."""
+    out = [tuple(_norm(v, 15) for v in r) for r in rows]
+    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), str(_norm(x, digits))) for x in r))
 
 
-def assert_same(spark_df, folder, sql, digits=6):
+def _close(a, b, tol):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(spark_df, folder, sql, tol=1e-9):
     cols, expected = duckdb_rows(folder, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
-    got = canonical([tuple(r) for r in spark_df.collect()], digits)
-    want = canonical(expected, digits)
+    got = canonical([tuple(r) for r in spark_df.collect()])
+    want = canonical(expected)
     assert len(got) == len(want), (len(got), len(want))
-    mismatches = [(g, w) for g, w in zip(got, want) if g != w]
+    mismatches = [(g, w) for g, w in zip(got, want) if not _close(g, w, tol)]
     assert not mismatches, mismatches[:5]
