@@ -462,14 +462,17 @@ def redelivered_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_message_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per sensor: messages, late arrivals and the largest lateness in seconds."""
-    return late_report(decoded_messages(spark, folder))
+    """Per sensor: messages, late arrivals and the largest lateness in seconds. The decoded
+    log is written once, as the bucket check and the window both read it."""
+    cols = ["partition", "offset", "append_time", "sensor_id", "event_time"]
+    return late_report(materialize(decoded_messages(spark, folder).select(*cols), "decoded-messages"))
 
 
 def features_from_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Rolling features over the whole decoded message log, ordered by (event_time nulls
     first, partition, offset)."""
-    rows = keep_valid(decoded_messages(spark, folder))
+    cols = ["partition", "offset", "sensor_id", "event_time", "temperature"]
+    rows = materialize(keep_valid(decoded_messages(spark, folder)).select(*cols), "decoded-messages")
     feats = rolling(rows, order=("partition", "offset"))
     return feats.select("partition", "offset", "sensor_id", "event_time", "temperature", "prev_temp",
                         "temp_change", "moving_avg_temp", "max_recent_temp", "min_recent_temp")

@@ -53,40 +53,55 @@ STATE = T.StructType(
 
 def _continue_features(key, batches: Iterator[pd.DataFrame], state: GroupState, size: int) -> Iterator[pd.DataFrame]:
     pdf = pd.concat(list(batches), ignore_index=True)
+    k = size - 1
     if state.exists:
         temps, has_key, time_us, part, off = state.get
         temps = list(temps or [])
         last = (time_us, part, off) if has_key else None
     else:
         temps, last = [], None
-    # Microseconds since the epoch; a missing time becomes the smallest integer (NaT).
+    # Microseconds since the epoch; a missing time becomes the smallest integer (NaT),
+    # so it sorts first, as in the batch order.
     pdf["_t"] = pd.to_datetime(pdf["event_time"]).to_numpy().astype("datetime64[us]").astype(np.int64)
     pdf = pdf.sort_values(["_t", "partition", "offset"], kind="mergesort").reset_index(drop=True)
     n = len(pdf)
-    out = {c: np.full(n, np.nan) for c in ["prev_temp", "temp_change", "moving_avg_temp", "max_recent_temp",
-                                          "min_recent_temp"]}
-    late = np.zeros(n, dtype=bool)
-    k = size - 1
-    for i in range(n):
-        t, p, o = int(pdf.at[i, "_t"]), int(pdf.at[i, "partition"]), int(pdf.at[i, "offset"])
-        v = float(pdf.at[i, "temperature"])
-        if last is not None and (t, p, o) < last:
-            late[i] = True
-            continue
-        frame = temps[-k:] + [v] if k else [v]
-        prev = temps[-1] if temps else None
-        out["prev_temp"][i] = np.nan if prev is None else prev
-        out["temp_change"][i] = np.nan if prev is None else v - prev
-        total = 0.0
-        for x in frame:
-            total += x
-        out["moving_avg_temp"][i] = total / len(frame)
-        out["max_recent_temp"][i] = max(frame)
-        out["min_recent_temp"][i] = min(frame)
-        temps = (temps + [v])[-k:] if k else []
-        last = (t, p, o)
-    if last is not None:
-        state.update((temps, True, last[0], last[1], last[2]))
+    t = pdf["_t"].to_numpy()
+    p = pdf["partition"].to_numpy(dtype=np.int64)
+    o = pdf["offset"].to_numpy(dtype=np.int64)
+    if last is None:
+        late = np.zeros(n, dtype=bool)
+    else:
+        lt, lp, lo = last
+        late = (t < lt) | ((t == lt) & ((p < lp) | ((p == lp) & (o < lo))))
+    # The batch is sorted, so the late rows are a prefix and the rest continue in order.
+    placed = ~late
+    v = pdf["temperature"].to_numpy(dtype=np.float64)[placed]
+    carried = np.asarray(temps[-k:] if k else [], dtype=np.float64)
+    series = np.concatenate([carried, v])
+    c = len(carried)
+    m = len(v)
+    prevs = []
+    for j in range(1, k + 1):
+        idx = np.arange(c, c + m) - j
+        prevs.append(np.where(idx >= 0, series[np.clip(idx, 0, None)], np.nan))
+    frame = np.vstack([*reversed(prevs), v]) if prevs else v[None, :]
+    present = ~np.isnan(frame)
+    total = np.zeros(m)
+    for row in frame:
+        total = total + np.where(np.isnan(row), 0.0, row)
+    out = {
+        "prev_temp": prevs[0] if prevs else np.full(m, np.nan),
+        "temp_change": v - prevs[0] if prevs else np.full(m, np.nan),
+        "moving_avg_temp": total / present.sum(axis=0),
+        "max_recent_temp": np.nanmax(frame, axis=0) if m else np.zeros(0),
+        "min_recent_temp": np.nanmin(frame, axis=0) if m else np.zeros(0),
+    }
+    if m:
+        state.update((series[-k:].tolist() if k else [], True, int(t[placed][-1]), int(p[placed][-1]),
+                      int(o[placed][-1])))
+    full = {name: np.full(n, np.nan) for name in out}
+    for name, values in out.items():
+        full[name][placed] = values
     result = pd.DataFrame(
         {
             "partition": pdf["partition"].astype("int32"),
@@ -94,7 +109,7 @@ def _continue_features(key, batches: Iterator[pd.DataFrame], state: GroupState,
             "sensor_id": pdf["sensor_id"],
             "event_time": pdf["event_time"],
             "temperature": pdf["temperature"].astype("float64"),
-            **{c: pd.Series(v).where(~late) for c, v in out.items()},
+            **full,
             "is_late": late,
         }
     )
