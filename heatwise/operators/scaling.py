@@ -17,16 +17,18 @@ class EmptyTrainingData(ValueError):
     """Raised when a model is fitted on no rows or on non-finite values."""
 
 
-def fit_scaler(df: DataFrame, features: Sequence[str] = FEATURES) -> dict:
-    """Means and scales (population deviation, 1 where it is 0) of the features.
-
-    Runs one global aggregation job; only the statistics reach the driver. Raises
-    :class:`EmptyTrainingData` on no rows or a non-finite statistic.
-    """
+def scaler_aggregates(features: Sequence[str] = FEATURES) -> list:
+    """The aggregate expressions whose values :func:`scaler_from_row` turns into a scaler;
+    usable in ``agg`` or in ``DataFrame.observe`` while the rows are written elsewhere."""
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(features):
         aggs += [F.avg(c).alias(f"m{i}"), F.stddev_pop(c).alias(f"s{i}")]
-    row = df.agg(*aggs).first()
+    return aggs
+
+
+def scaler_from_row(row, features: Sequence[str] = FEATURES) -> dict:
+    """Means and scales from the aggregates; raises :class:`EmptyTrainingData` on no rows or
+    a non-finite statistic."""
     n = row["_n"] if row is not None else 0
     if not n:
         raise EmptyTrainingData("no training rows: the feature matrix is empty")
@@ -40,6 +42,15 @@ def fit_scaler(df: DataFrame, features: Sequence[str] = FEATURES) -> dict:
     return {"features": list(features), "mean": means, "scale": scales, "rows": int(n)}
 
 
+def fit_scaler(df: DataFrame, features: Sequence[str] = FEATURES) -> dict:
+    """Means and scales (population deviation, 1 where it is 0) of the features.
+
+    Runs one global aggregation job; only the statistics reach the driver. Raises
+    :class:`EmptyTrainingData` on no rows or a non-finite statistic.
+    """
+    return scaler_from_row(df.agg(*scaler_aggregates(features)).first(), features)
+
+
 def scaler_table(spark, scaler: dict) -> DataFrame:
     """The scaler statistics as rows: feature, position (1-based), mean, scale."""
     rows = [(f, i + 1, m, s) for i, (f, m, s) in enumerate(zip(scaler["features"], scaler["mean"], scaler["scale"]))]

@@ -10,7 +10,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from heatwise.operators import archive as arch
@@ -27,7 +27,7 @@ from heatwise.operators.messages import redelivered_messages as redelivered
 from heatwise.operators.quantile import approx_quantile, exact_quantile
 from heatwise.operators.readings import invalid_reading_report as invalid_report
 from heatwise.operators.readings import invalid_readings, valid_readings as keep_valid, with_event_time
-from heatwise.operators.scaling import fit_scaler, scaler_table, standardize
+from heatwise.operators.scaling import fit_scaler, scaler_aggregates, scaler_from_row, scaler_table, standardize
 from heatwise.operators.summaries import daily_sensor_summary as daily
 from heatwise.operators.summaries import stage_counts as counts_by_stage
 from heatwise.operators.summaries import temperature_summary as summarize
@@ -50,16 +50,23 @@ ALERT_TAIL = ["ml_prediction", "anomaly_score", "is_ml_anomaly", "severity", "de
 
 # ---- inputs -------------------------------------------------------------------------
 
-def readings(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "sensor_readings")
+def readings(spark: SparkSession, folder: str, spread_out: bool = True) -> DataFrame:
+    return read_table(spark, folder, "sensor_readings", spread_out)
 
 
-def materialize(df: DataFrame, name: str) -> DataFrame:
+def materialize(df: DataFrame, name: str, observe: list | None = None):
     """Writes ``df`` once as Parquet under the checkpoint root and reads it back, so jobs
     that pass over it several times (fitting, thresholds, writing) neither recompute its
-    lineage nor depend on executor-local cache, and the lineage is cut."""
+    lineage nor depend on executor-local cache, and the lineage is cut.
+
+    With ``observe`` (aggregate expressions) the aggregates are computed during the same
+    write and returned as a second value."""
     spark = df.sparkSession
     path = work_path(spark, name)
+    if observe:
+        seen = Observation(name)
+        df.observe(seen, *observe).write.parquet(path)
+        return spread(spark.read.parquet(path)), seen.get
     df.write.parquet(path)
     return spread(spark.read.parquet(path))
 
@@ -160,9 +167,11 @@ def detect(matrix: DataFrame, ids: list[str], at: dt.datetime | None = None, sto
     ``model_path`` the model info and the whole model are saved.
     """
     spark = matrix.sparkSession
-    matrix = materialize(matrix.select(*ids, *FEATURES), "feature-matrix")
+    # The scaler statistics are observed while the matrix is written: no separate pass.
+    matrix, stats = materialize(matrix.select(*ids, *FEATURES), "feature-matrix", observe=scaler_aggregates())
     model = fit_forest(matrix, ids=ids, n_trees=n_trees, max_samples=max_samples,
-                       contamination=contamination, seed=seed, fit_offset=False)
+                       contamination=contamination, seed=seed, fit_offset=False,
+                       scaler=scaler_from_row(stats))
     # Score every training row once; the threshold passes and the alerts read the result.
     raw = materialize(with_raw_scores(model, matrix), "raw-scores")
     model.offset = exact_quantile(raw, "raw_score", contamination, n=model.training_rows)
@@ -189,11 +198,10 @@ def readings_to_alerts_job(spark: SparkSession, folder: str, store: str | None =
                            model_path: str | None = None) -> DataFrame:
     """Readings to features, one isolation forest over all sensors and graded alerts,
     appended to the alert store, with the model saved beside it."""
-    rows = readings(spark, folder)
     store = store or work_path(spark, "alert-store")
     model_path = model_path or work_path(spark, "model")
     result = _reading_detection(spark, folder, store=store, model_path=model_path)
-    log.info("rows loaded: %d", rows.count())
+    log.info("rows loaded: %d", readings(spark, folder, spread_out=False).count())
     return result.alerts
 
 
