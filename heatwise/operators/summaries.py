@@ -73,3 +73,39 @@ def stage_counts(readings: DataFrame, key: str = "sensor_id", time_text: str = "
         F.coalesce(F.sum("valid"), F.lit(0)).cast("bigint").alias("rows_valid"),
         (F.coalesce(F.sum("valid"), F.lit(0)) - F.count_if(F.col("valid") > 0)).cast("bigint").alias("feature_rows"),
     )
+
+
+def hourly_sensor_summary(valid: DataFrame, key: str = "sensor_id", time: str = "event_time") -> DataFrame:
+    """Per sensor and UTC hour: count, mean, maximum and minimum of valid temperatures.
+    Rows without a time are left out."""
+    hour = F.timestamp_micros(F.floor(F.unix_micros(time) / F.lit(3_600_000_000)) * F.lit(3_600_000_000))
+    return (
+        valid.filter(F.col(time).isNotNull())
+        .groupBy(key, hour.alias("hour"))
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.avg("temperature").alias("mean_temperature"),
+            F.max("temperature").alias("max_temperature"),
+            F.min("temperature").alias("min_temperature"),
+        )
+    )
+
+
+def sensor_id_variants(df: DataFrame, key: str = "sensor_id") -> DataFrame:
+    """Sensor ids that differ only in letter case or surrounding spaces: one row per
+    spelling of every canonical id (trimmed, upper case) written more than one way, with
+    its reading count and the number of spellings.
+
+    Readings are first counted per spelling (partial aggregation, so a hot sensor is
+    combined map-side); the window then runs over that small per-spelling table.
+    """
+    from pyspark.sql import Window
+
+    per_spelling = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("readings"))
+    canon = per_spelling.withColumn("canonical_id", F.upper(F.trim(F.col(key))))
+    w = Window.partitionBy("canonical_id")
+    return (
+        canon.withColumn("spellings", F.count(F.lit(1)).over(w))
+        .filter(F.col("spellings") > 1)
+        .select("canonical_id", key, F.col("readings").cast("bigint"), F.col("spellings").cast("bigint"))
+    )

@@ -114,6 +114,22 @@ def daily_sensor_summary(spark: SparkSession, folder: str) -> DataFrame:
     return daily(valid_readings(spark, folder))
 
 
+def hourly_sensor_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor and UTC hour: statistics of valid temperatures, for dashboards and
+    long-range trends."""
+    from heatwise.operators.summaries import hourly_sensor_summary as hourly
+
+    return hourly(valid_readings(spark, folder))
+
+
+def sensor_id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor ids written several ways (case, surrounding spaces), per spelling with its
+    reading count: they form separate feature groups, so they are worth fixing upstream."""
+    from heatwise.operators.summaries import sensor_id_variants as variants
+
+    return variants(readings(spark, folder))
+
+
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Rows loaded, with a parsed time, valid, and with complete features."""
     return counts_by_stage(readings(spark, folder))
