@@ -537,13 +537,13 @@ def stream_ingest_job(spark: SparkSession, folder: str, out: str | None = None,
                       quarantine: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Consumes the message log as a stream from the start, decoding each message into a
     canonical reading and setting undecodable ones aside; returns the decoded rows."""
-    from heatwise.streaming.ingest import ingest
+    from heatwise.streaming.ingest import ingest, read_epochs
 
     out = out or work_path(spark, "stream-decoded")
     quarantine = quarantine or work_path(spark, "stream-decode-errors")
     checkpoint = checkpoint or work_path(spark, "stream-checkpoint")
     ingest(_message_stream(spark, folder), out, quarantine, checkpoint)
-    return spark.read.parquet(out)
+    return read_epochs(spark, out)
 
 
 def stream_archive_job(spark: SparkSession, folder: str, out: str | None = None,
@@ -561,13 +561,13 @@ def stream_archive_job(spark: SparkSession, folder: str, out: str | None = None,
 def stream_valid_readings(spark: SparkSession, folder: str, out: str | None = None,
                           quarantine: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Valid decoded readings of the stream; invalid ones go to a quarantine with reason."""
-    from heatwise.streaming.ingest import split_valid
+    from heatwise.streaming.ingest import read_epochs, split_valid
 
     out = out or work_path(spark, "stream-valid")
     quarantine = quarantine or work_path(spark, "stream-invalid")
     checkpoint = checkpoint or work_path(spark, "stream-checkpoint")
     split_valid(_message_stream(spark, folder), out, quarantine, checkpoint)
-    return spark.read.parquet(out)
+    return read_epochs(spark, out)
 
 
 def stream_temperature_summary(spark: SparkSession, folder: str, out: str | None = None,

@@ -1,7 +1,12 @@
-"""Stream ingestion: decoding, quarantine, archiving, validity and running summaries."""
+"""Stream ingestion: decoding, quarantine, archiving, validity and running summaries.
+
+Jobs with two outputs (rows and their quarantine) read each micro-batch once and write
+both outputs from it, so a topic is consumed once, not once per output.
+"""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -51,34 +56,75 @@ def parquet_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[s
     return writer.outputMode("append")
 
 
+def _per_epoch(records: DataFrame, checkpoint: str, write) -> None:
+    """Runs one query whose every micro-batch is read once and handed to ``write(batch,
+    epoch)``. The batch is persisted while its outputs are written, so one read of the
+    source (one consumer of the topic) feeds every output. Outputs go to per-epoch folders
+    written in overwrite mode: a micro-batch replayed after a failure replaces its own
+    output, so a restart neither loses nor repeats rows."""
+
+    def step(batch: DataFrame, epoch: int) -> None:
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            write(batch, epoch)
+        finally:
+            batch.unpersist()
+
+    run_to_end(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step))
+
+
+def _epoch_dir(root: str, epoch: int) -> str:
+    return f"{root.rstrip('/')}/epoch={epoch}"
+
+
+def read_epochs(spark: SparkSession, path: str, schema=DECODED_MESSAGES, fmt: str = "parquet") -> DataFrame:
+    """Rows written by the per-epoch writers, without the epoch folder column."""
+    reader = spark.read.schema(schema)
+    if fmt == "json":
+        reader = reader.options(**JSON_OPTIONS)
+    return reader.format(fmt).load(path).select(*schema.fieldNames())
+
+
 def ingest(records: DataFrame, out: str, quarantine: str, checkpoint: str) -> None:
     """Decoded rows to ``out`` and undecodable messages (partition, offset, length,
-    reason) to ``quarantine``, each an exactly-once Parquet sink with its own checkpoint."""
-    run_to_end(parquet_sink(decoded_stream(records), out, f"{checkpoint}/decoded"))
-    run_to_end(parquet_sink(decode_error_stream(records), quarantine, f"{checkpoint}/errors"))
+    reason) to ``quarantine``, both from one read of each micro-batch."""
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        decoded_stream(batch).write.mode("overwrite").parquet(_epoch_dir(out, epoch))
+        decode_error_stream(batch).write.mode("overwrite").parquet(_epoch_dir(quarantine, epoch))
+
+    _per_epoch(records, f"{checkpoint}/ingest", write)
 
 
 def archive(records: DataFrame, out: str, quarantine: str, checkpoint: str) -> None:
     """Appends decoded rows to an archive folder of JSON files (microsecond times) and sets
-    undecodable messages aside."""
-    writer = (
-        decoded_stream(records).writeStream.format("json").options(**JSON_OPTIONS)
-        .option("path", out).option("checkpointLocation", f"{checkpoint}/archive").outputMode("append")
-    )
-    run_to_end(writer)
-    run_to_end(parquet_sink(decode_error_stream(records), quarantine, f"{checkpoint}/errors"))
+    undecodable messages aside, from one read of each micro-batch."""
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        decoded_stream(batch).write.mode("overwrite").options(**JSON_OPTIONS).json(_epoch_dir(out, epoch))
+        decode_error_stream(batch).write.mode("overwrite").parquet(_epoch_dir(quarantine, epoch))
+
+    _per_epoch(records, f"{checkpoint}/archive", write)
 
 
 def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
     """The JSON archive folder as written by :func:`archive`, with the declared schema."""
-    return spark.read.schema(DECODED_MESSAGES).options(**JSON_OPTIONS).json(path)
+    return read_epochs(spark, path, DECODED_MESSAGES, "json")
 
 
 def split_valid(records: DataFrame, out: str, quarantine: str, checkpoint: str) -> None:
     """Valid decoded readings to ``out``; invalid ones, with their reason, to ``quarantine``."""
-    decoded = decoded_stream(records).withColumn("reason", invalid_reason("temperature"))
-    run_to_end(parquet_sink(decoded.filter(F.col("reason").isNull()).drop("reason"), out, f"{checkpoint}/valid"))
-    run_to_end(parquet_sink(decoded.filter(F.col("reason").isNotNull()), quarantine, f"{checkpoint}/invalid"))
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        decoded = decoded_stream(batch).withColumn("reason", invalid_reason("temperature")).persist()
+        try:
+            decoded.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
+                _epoch_dir(out, epoch))
+            decoded.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(_epoch_dir(quarantine, epoch))
+        finally:
+            decoded.unpersist()
+
+    _per_epoch(records, f"{checkpoint}/valid", write)
 
 
 def running_summary(records: DataFrame, out: str, checkpoint: str) -> None:

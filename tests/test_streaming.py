@@ -13,7 +13,8 @@ from heatwise.operators.features import rolling_features
 from heatwise.operators.readings import valid_readings
 from heatwise.sources.messages import decode_messages
 from heatwise.streaming.features import stream_features
-from heatwise.streaming.ingest import decoded_stream, file_stream, ingest, parquet_sink, run_to_end
+from heatwise.schemas import DECODED_MESSAGES
+from heatwise.streaming.ingest import decoded_stream, file_stream, ingest, parquet_sink, read_epochs, run_to_end
 
 ARROW = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
                    ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC"))])
@@ -79,8 +80,9 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, tmp):
         write_file(src, i, rows[i * 5:(i + 1) * 5])
     ingest(file_stream(spark, src, max_files_per_trigger=1), out, bad, ck)
     ingest(file_stream(spark, src, max_files_per_trigger=1), out, bad, ck)
-    got = spark.read.parquet(out)
+    got = read_epochs(spark, out)
     assert got.count() == 39 and got.select("offset").distinct().count() == 39
     assert [r["offset"] for r in spark.read.parquet(bad).collect()] == [7]
+    assert got.columns == DECODED_MESSAGES.fieldNames()
     expected = decode_messages(spark.read.parquet(src))
     assert sorted(got.collect()) == sorted(expected.select(got.columns).collect())
