@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heatwise.operators.summaries import temperature_summary
 
 # The batch name inside an archive path: the timestamp after one of these prefixes.
 BATCH_IN_PATH = r"(?:temperature_data_|temp_data_|batch=)(\d{8}_\d{6})"

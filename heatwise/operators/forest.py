@@ -22,7 +22,6 @@ Nodes are numbered as in a heap: the root is 1 and node k has children 2k and 2k
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -34,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from heatwise.operators.quantile import EXACT_ROWS, approx_quantile, exact_quantile
-from heatwise.operators.scaling import EmptyTrainingData, fit_scaler
+from heatwise.operators.scaling import fit_scaler
 from heatwise.schemas import FEATURES
 
 EULER_GAMMA = 0.5772156649
@@ -402,7 +401,3 @@ def score_offset(model: IsolationForestModel, matrix: DataFrame, exact: bool = T
         raw.write.parquet(path)
         raw = spark.read.parquet(path)
     return exact_quantile(raw, "raw_score", q, n=n, exact_rows=exact_rows)
-
-
-def info_json(model: IsolationForestModel) -> str:
-    return json.dumps(model.info())

@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from heatwise.functions.grading import DETECTION_METHOD, severity
 from heatwise.operators import archive as arch
 from heatwise.operators.alerts import alerts as flagged
 from heatwise.operators.alerts import anomaly_rate as rate
@@ -610,11 +611,11 @@ def stream_alert_job(spark: SparkSession, folder: str, model_path: str | None =
     checkpoint = checkpoint or work_path(spark, "stream-checkpoint")
     feats = complete_rows(stream_features(decoded_stream(_message_stream(spark, folder))))
     scored = model.transform(feats)
+    # Each micro-batch is one detector run, so its alerts share the batch's time.
     found = flagged(scored).withColumns(
         {
-            "severity": F.when(F.col("anomaly_score") < -0.2, "HIGH")
-            .when(F.col("anomaly_score") < -0.05, "MEDIUM").otherwise("LOW"),
-            "detection_method": F.lit("IsolationForest"),
+            "severity": severity("anomaly_score", "is_ml_anomaly"),
+            "detection_method": F.lit(DETECTION_METHOD),
             "alert_timestamp": F.current_timestamp(),
         }
     ).select(*MESSAGE_IDS, *FEATURES, *ALERT_TAIL)

@@ -5,7 +5,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from heatwise.operators.forest import IsolationForestModel, average_path_length, fit_forest
 from heatwise.operators.quantile import exact_quantile

@@ -7,7 +7,6 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from heatwise.operators.features import rolling_features
 from heatwise.operators.readings import valid_readings
