@@ -199,9 +199,11 @@ def detect(matrix: DataFrame, ids: list[str], at: dt.datetime | None = None, sto
     columns = [*ids, *FEATURES, *ALERT_TAIL]
     found = flagged(scored).select(*columns)
     if store:
-        found = materialize(found, "alerts")
-        write_alerts(found, store)
-    n_alerts = found.count()
+        found, seen = materialize(found, "alerts", observe=[F.count(F.lit(1)).alias("alerts")])
+        n_alerts = seen["alerts"]
+        write_alerts(found, store, rows=n_alerts)
+    else:
+        n_alerts = found.count()
     counts = {"training_rows": model.training_rows, "alerts": n_alerts, "offset": model.offset}
     log.info("detector: %s", counts)
     return Detection(model=model, scored=scored, alerts=found, counts=counts)

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def write_alerts(alerts: DataFrame, path: str) -> bool:
+def write_alerts(alerts: DataFrame, path: str, rows: int | None = None) -> bool:
     """Appends alerts partitioned by severity; writes nothing when there are none.
 
-    Returns whether anything was written. The emptiness check reads at most one row.
+    Returns whether anything was written. ``rows``, when the caller already knows the row
+    count, replaces the emptiness check, which otherwise reads at most one row.
     """
-    if alerts.isEmpty():
+    if (rows == 0) if rows is not None else alerts.isEmpty():
         return False
     alerts.write.mode("append").partitionBy("severity").parquet(path)
     return True
