@@ -86,3 +86,16 @@ def test_archive_batch_upsert(spark, folder, tmp):
     assert sum(1 for r in out if r["batch"] == "20250929_063000") == n_readings
     assert len(out) == existing + n_readings
     assert out == twice
+
+
+def test_training_on_no_rows_fails_and_saves_nothing(spark, folder, tmp):
+    import os
+
+    from heatwise.operators.scaling import EmptyTrainingData
+
+    # Keep only invalid readings, so the feature matrix is empty.
+    empty = f"{tmp}/tables"
+    jobs.readings(spark, folder).filter(F.col("temperature").isNull()).write.parquet(f"{empty}/sensor_readings.parquet")
+    with pytest.raises(EmptyTrainingData):
+        jobs.forest_train_job(spark, empty, model_path=f"{tmp}/model")
+    assert not os.path.exists(f"{tmp}/model")
