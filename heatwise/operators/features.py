@@ -16,9 +16,11 @@ the partitioning of its one shuffle into the join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from heatwise.schemas import FEATURES
 
@@ -35,30 +37,66 @@ def _order_columns(time: str | None, order: Sequence[str]) -> list[Column]:
     return cols
 
 
-def choose_bucket_width(df: DataFrame, key: str, time: str,
-                        bucket_rows: int = DEFAULT_BUCKET_ROWS) -> int | None:
-    """Bucket width in microseconds that keeps the densest sensor near ``bucket_rows`` rows
-    per bucket, or None when no sensor has more than ``bucket_rows`` rows.
+@dataclass
+class Buckets:
+    """How a sensor history is cut: ``width`` microseconds of event time per bucket, and,
+    for rows without a time, ``null_width`` units of the first ordering column counted from
+    ``null_origin`` (None where that part is not cut)."""
+
+    width: int | None = None
+    null_width: float | None = None
+    null_origin: float | None = None
+
+    def __bool__(self) -> bool:
+        return bool(self.width or self.null_width)
 
-    The first job counts rows per key and reads only the key column (the time column is
-    pruned away); only when a key exceeds ``bucket_rows`` does a second job measure each
-    key's time span. Partial aggregation keeps a hot sensor from landing in one task.
+
+def choose_buckets(df: DataFrame, key: str, time: str, first_order: str | None = None,
+                   bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Buckets:
+    """Bucket sizes that keep the densest sensor near ``bucket_rows`` rows per bucket.
+
+    The first job counts rows per key and reads only the key column; only when a key
+    exceeds ``bucket_rows`` does a second job measure, per key, the time span of its timed
+    rows and the span of ``first_order`` (when numeric) over its rows without a time.
+    Partial aggregation keeps a hot sensor from landing in one task.
     """
     largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
     if largest is None or largest <= bucket_rows:
-        return None
-    per_key = df.groupBy(key).agg(
-        F.count(F.lit(1)).alias("n"),
+        return Buckets()
+    timed = F.col(time).isNotNull()
+    numeric = first_order is not None and isinstance(
+        df.schema[first_order].dataType, (T.IntegerType, T.LongType, T.ShortType, T.DoubleType, T.FloatType))
+    aggs = [
+        F.count_if(timed).alias("n"),
         F.min(F.unix_micros(time)).alias("t0"),
         F.max(F.unix_micros(time)).alias("t1"),
-    )
-    density = per_key.agg(
-        F.max(F.try_divide(F.col("n").cast("double"),
-                           F.greatest(F.col("t1") - F.col("t0"), F.lit(1)).cast("double")))
-    ).first()[0]
-    if not density or density <= 0:
-        return None
-    return max(1, int(bucket_rows / density))
+    ]
+    if numeric:
+        untimed = F.when(~timed, F.col(first_order).cast("double"))
+        aggs += [F.count(untimed).alias("m"), F.min(untimed).alias("o0"), F.max(untimed).alias("o1")]
+    per_key = df.groupBy(key).agg(*aggs)
+
+    def density(n, lo, hi):
+        return F.max(F.when(F.col(n) > bucket_rows, F.try_divide(
+            F.col(n).cast("double"), F.greatest(F.col(hi) - F.col(lo), F.lit(1)).cast("double"))))
+
+    stats = [density("n", "t0", "t1").alias("d")]
+    if numeric:
+        stats += [density("m", "o0", "o1").alias("d0"), F.min("o0").alias("origin")]
+    row = per_key.agg(*stats).first()
+    out = Buckets()
+    if row["d"]:
+        out.width = max(1, int(bucket_rows / row["d"]))
+    if numeric and row["d0"]:
+        out.null_width = bucket_rows / row["d0"]
+        out.null_origin = float(row["origin"])
+    return out
+
+
+def choose_bucket_width(df: DataFrame, key: str, time: str,
+                        bucket_rows: int = DEFAULT_BUCKET_ROWS) -> int | None:
+    """The time-bucket width of :func:`choose_buckets`, or None."""
+    return choose_buckets(df, key, time, None, bucket_rows).width
 
 
 def rolling_features(
@@ -78,21 +116,23 @@ def rolling_features(
     with nulls first, then by ``order``. The input should already be filtered to valid
     readings: an invalid reading must leave no gap.
 
-    ``bucket_width`` is the time-bucket width in microseconds; True measures the data and
-    buckets only when a sensor has more than ``bucket_rows`` rows; False or None never
-    buckets.
+    ``bucket_width`` is the time-bucket width in microseconds or a :class:`Buckets`; True
+    measures the data and buckets only when a sensor has more than ``bucket_rows`` rows;
+    False or None never buckets. Rows without a time are cut by ranges of the first
+    ``order`` column when that column is numeric.
     """
     if size < 2:
         raise ValueError("size must be at least 2")
     k = size - 1
     if bucket_width is True:
-        width = choose_bucket_width(df, key, time, bucket_rows) if time is not None else None
-    elif bucket_width is False:
-        width = None
+        first = order[0] if order else None
+        buckets = choose_buckets(df, key, time, first, bucket_rows) if time is not None else Buckets()
+    elif isinstance(bucket_width, Buckets):
+        buckets = bucket_width
     else:
-        width = bucket_width
-    if width:
-        prevs, base = _bucketed_lags(df, key, time, order, value, k, int(width))
+        buckets = Buckets(width=int(bucket_width)) if bucket_width else Buckets()
+    if buckets:
+        prevs, base = _bucketed_lags(df, key, time, order, value, k, buckets)
     else:
         w = Window.partitionBy(key).orderBy(*_order_columns(time, order))
         base = df.select("*", *[F.lag(value, j).over(w).alias(f"_prev{j}") for j in range(1, k + 1)])
@@ -121,17 +161,30 @@ def _with_features(df: DataFrame, value: str, prevs: list[Column]) -> DataFrame:
     )
 
 
+def _bucket_column(time: str, order: Sequence[str], buckets: Buckets) -> Column:
+    """Bucket numbers increasing with the row order: rows without a time come first (cut
+    by the first ordering column when so planned), then time buckets."""
+    untimed = F.lit(_NULL_BUCKET).cast("bigint")
+    if buckets.null_width:
+        step = F.floor((F.col(order[0]).cast("double") - F.lit(buckets.null_origin)) / F.lit(buckets.null_width))
+        untimed = F.coalesce(F.lit(_NULL_BUCKET).cast("bigint") + step.cast("bigint"),
+                             F.lit(_NULL_BUCKET - 1).cast("bigint"))
+    timed = F.lit(0).cast("bigint")
+    if buckets.width:
+        timed = F.floor(F.unix_micros(time) / F.lit(buckets.width)).cast("bigint")
+    return F.when(F.col(time).isNull(), untimed).otherwise(timed)
+
+
 def _bucketed_lags(df: DataFrame, key: str, time: str, order: Sequence[str], value: str,
-                   k: int, width: int):
-    """Lags 1..k computed per (sensor, time bucket), with the rows before each bucket
-    carried over from the tails of earlier buckets."""
+                   k: int, buckets: Buckets):
+    """Lags 1..k computed per (sensor, bucket), with the rows before each bucket carried
+    over from the tails of earlier buckets."""
     kn, kv, b = "_key_null", "_key", "_bucket"
     keyed = df.withColumns(
         {
             kn: F.col(key).isNull(),
             kv: F.coalesce(F.col(key).cast("string"), F.lit("")),
-            b: F.coalesce(F.floor(F.unix_micros(time) / F.lit(width)).cast("bigint"),
-                          F.lit(_NULL_BUCKET).cast("bigint")),
+            b: _bucket_column(time, order, buckets),
         }
     )
     part = [kn, kv, b]
