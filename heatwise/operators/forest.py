@@ -151,7 +151,12 @@ class IsolationForestModel:
         return spark.createDataFrame([tuple(i[f.name] for f in INFO_SCHEMA.fields)], INFO_SCHEMA)
 
     def node_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.nodes, NODE_SCHEMA)
+        """The node table as a DataFrame; leaves have null feature and threshold."""
+        rows = [
+            (int(t), int(k), int(d), None if pd.isna(f) else int(f), None if pd.isna(th) else float(th), int(n))
+            for t, k, d, f, th, n in self.nodes[[f.name for f in NODE_SCHEMA.fields]].itertuples(index=False)
+        ]
+        return spark.createDataFrame(rows, NODE_SCHEMA)
 
     # ---- persistence -------------------------------------------------------------
     def save(self, spark: SparkSession, path: str) -> None:
