@@ -6,12 +6,13 @@ member, so one look at the union settles the whole group, and only groups that p
 opened and compared member by member.
 
 1. Texts with equal shingle sets become one node.
-2. Two sets of similarity t share a token among the ``n - ceil(t * n) + 1`` first of each, in
-   any order common to all. Tokens are ordered from rare to frequent by a fixed-size table of
-   counts over all texts, so passages that many texts share seldom lead anywhere.
-3. Nodes that share such a token are grouped by the most frequent one they share, and large
+2. Two sets of similarity t share k tokens or more among the ``n - ceil(t * n) + k`` first of
+   each, in any order common to all (a set of fewer has them all there). Tokens are ordered
+   from rare to frequent by a fixed-size table of counts over all texts, so passages that many
+   texts share seldom lead anywhere.
+3. Nodes that share such tokens are grouped by the most frequent one they share, and large
    groups are split to a bounded size.
-4. A node queries the groups whose leading tokens meet its own. Each group is opened in one
+4. A node queries the groups whose leading tokens hold k of its own. Each group is opened in one
    task, or several when many nodes query it, and returns a spanning forest of its links,
    never all pairs.
 5. Components of the links are the classes.
@@ -36,6 +37,7 @@ from heatwise.session import stored
 
 COUNT_BUCKETS = 1 << 21  # 8 MB of token counts, whatever the number of texts
 COUNT_BLOCK = 1 << 13
+LEAST_SHARED = 4  # leading tokens that similar sets have in common
 GROUP_NODES = 256  # members of a group, about
 GROUP_TOKENS = 1 << 20  # tokens of a group's members, and of the queries of one task, about
 
@@ -84,7 +86,7 @@ def token_counts(texts: DataFrame, size: int) -> np.ndarray:
 
 def leading_tokens(texts: DataFrame, size: int, similarity: Fraction) -> DataFrame:
     """Per text: ``id``, ``n`` (distinct shingles), ``digest`` of its set (null when empty) and
-    ``leading``, the rarest tokens of which any similar set must hold one."""
+    ``leading``, the rarest tokens, some of which any similar set must hold."""
     counts = texts.sparkSession.sparkContext.broadcast(token_counts(texts, size))
 
     def lead(batches):
@@ -92,7 +94,7 @@ def leading_tokens(texts: DataFrame, size: int, similarity: Fraction) -> DataFra
             sizes, digests, leading = [], [], []
             for tokens in _token_sets(batch.column(1), size):
                 n = len(tokens)
-                keep = n + 1 + (-n * similarity.numerator // similarity.denominator) if n else 0
+                keep = n + LEAST_SHARED + (-n * similarity.numerator // similarity.denominator) if n else 0
                 order = np.lexsort((tokens, counts.value[_buckets(tokens)]))[:keep]
                 sizes.append(n)
                 digests.append(_digest(tokens) if n else None)
@@ -117,10 +119,18 @@ def _parts(size) -> F.Column:
     return F.greatest(F.lit(1), F.ceil(size)).cast("int")
 
 
-def _assign_groups(shared: DataFrame) -> DataFrame:
-    """(node, group): by the most used leading token, split to a bounded size."""
-    home = shared.groupBy("node").agg(F.max(F.struct("uses", "token")).alias("top"), F.first("n").alias("n"))
-    home = home.select("node", "n", F.col("top.token").alias("home"))
+def _enough(similarity: float) -> F.Column:
+    """Whether ``tokens`` shared leading tokens leave a link possible for a set of ``n``."""
+    return F.col("tokens") >= F.least(F.lit(LEAST_SHARED), F.ceil(F.col("n") * similarity - 1e-6))
+
+
+def _assign_groups(shared: DataFrame, similarity: float) -> DataFrame:
+    """(node, group) for nodes that may have a link: by the most used leading token, split to a
+    bounded size."""
+    home = shared.groupBy("node").agg(
+        F.max(F.struct("uses", "token")).alias("top"), F.first("n").alias("n"), F.count("*").alias("tokens")
+    )
+    home = home.where(_enough(similarity)).select("node", "n", F.col("top.token").alias("home"))
     weight = home.groupBy("home").agg(
         _parts(F.greatest(F.count("*") / GROUP_NODES, F.sum("n") / GROUP_TOKENS)).alias("parts")
     )
@@ -139,9 +149,10 @@ def _visits(shared: DataFrame, groups: DataFrame, similarity: float) -> DataFram
         & (F.col("n") >= F.col("least") * (similarity - slack))
         & (F.col("most") >= F.col("n") * (similarity - slack))
     )
-    return near.groupBy("node", F.col("other").alias("group")).agg(
-        F.first("n").alias("n"), F.max(F.col("group") == F.col("other")).alias("member")
+    visits = near.groupBy("node", "other").agg(
+        F.first("n").alias("n"), F.count("*").alias("tokens"), F.max(F.col("group") == F.col("other")).alias("member")
     )
+    return visits.where(_enough(similarity)).select("node", "n", F.col("other").alias("group"), "member")
 
 
 def open_group(table: pa.Table, similarity: Fraction) -> pa.Table:
@@ -186,7 +197,8 @@ def open_group(table: pa.Table, similarity: Fraction) -> pa.Table:
 
 
 def _links(texts: DataFrame, nodes: DataFrame, visits: DataFrame, size: int, similarity: Fraction) -> DataFrame:
-    weight = visits.groupBy("group").agg(_parts(F.sum("n") / GROUP_TOKENS).alias("parts"))
+    weight = visits.groupBy("group").agg(_parts(F.sum("n") / GROUP_TOKENS).alias("parts"), F.count("*").alias("nodes"))
+    weight = weight.where("nodes > 1").drop("nodes")
     calls = visits.join(weight, "group").withColumn(
         "part",  # members are in every part of their group, queries in one
         F.explode(F.when(F.col("member"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(F.pmod(F.hash("node"), F.col("parts"))))),
@@ -236,7 +248,7 @@ def near_duplicates(
     )
     nodes = stored(nodes.withColumn("node", F.monotonically_increasing_id()), "shingle-nodes")
     shared = stored(_shared_tokens(nodes), "shared-tokens")
-    visits = stored(_visits(shared, _assign_groups(shared), float(ratio)), "group-visits")
+    visits = stored(_visits(shared, _assign_groups(shared, float(ratio)), float(ratio)), "group-visits")
     roots = connected_components(_links(texts, nodes, visits, shingle, ratio))
 
     ids = nodes.select("node", "digest", "id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
