@@ -184,4 +184,5 @@ def read_archives(archives: DataFrame, payload: bool = True) -> DataFrame:
                             rows, held = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("path").repartition("path").mapInArrow(read, RECORDS)
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # named, or Spark puts short lists into one
+    return archives.select("path").repartition(tasks, "path").mapInArrow(read, RECORDS)
