@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from heatwise.llm import bpe, mixing, quality, selection, toxicity, warc
 from heatwise.llm.main_text import extract_main_text
 from heatwise.llm.ngram_join import near_duplicates
-from heatwise.session import table_path, work_path
+from heatwise.session import stored, table_path, work_path
 
 VOCABULARY_FILE = "byte_bpe_50k.json"
 
@@ -54,10 +54,13 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 
-def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
-    """The classifier fitted on the labelled documents that aren't held out."""
-    labels = _labels(spark, folder).where(~held_out()).select("doc_id", "toxic")
-    return toxicity.fit_toxicity(_documents(spark, folder).select("doc_id", "text").join(labels, "doc_id"))
+def toxicity_model(spark: SparkSession, folder: str, max_labels: int = 20_000) -> toxicity.ToxicityModel:
+    """The classifier fitted on labelled documents that aren't held out, at most ``max_labels``,
+    chosen by a hash of their id."""
+    labels = _labels(spark, folder).where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    labels = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
+    docs = _documents(spark, folder).select("doc_id", "text").join(F.broadcast(labels), "doc_id")
+    return toxicity.fit_toxicity(stored(docs, "labelled-texts"), max_rows=max_labels)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,9 +90,8 @@ def token_digests(docs: DataFrame, vocabulary_path: str | None = None) -> DataFr
 
 def selection_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more each document reads like those labelled good than like all documents."""
-    good = _labels(spark, folder).where("quality = 1").select("doc_id", F.lit(True).alias("good"))
-    docs = _documents(spark, folder).select("doc_id", "text").join(good, "doc_id", "left")
-    return selection.cross_entropy_difference(docs, "good")
+    good = _labels(spark, folder).where("quality = 1").select("doc_id")
+    return selection.cross_entropy_difference(_documents(spark, folder), good)
 
 
 def page_archives(spark: SparkSession, folder: str, archives: str | None = None) -> DataFrame:

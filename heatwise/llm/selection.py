@@ -52,7 +52,7 @@ def _symbols(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.nd
     return symbols, before, words.bounds
 
 
-def _pair_counts(texts: DataFrame, vocabulary: np.ndarray, size: int) -> np.ndarray:
+def _pair_counts(texts: DataFrame, targets: DataFrame, vocabulary: np.ndarray, size: int) -> np.ndarray:
     """How often each symbol follows each other one, in all texts and in target texts."""
     shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
 
@@ -71,7 +71,8 @@ def _pair_counts(texts: DataFrame, vocabulary: np.ndarray, size: int) -> np.ndar
             seen = np.flatnonzero(total[0])
             yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[0][seen]), pa.array(total[1][seen])], ["pair", "all", "target"])
 
-    rows = texts.select("text", "wanted").mapInArrow(count, "pair bigint, all bigint, target bigint")
+    targets = targets.distinct().withColumn("wanted", F.lit(True)).hint("merge")  # one plan for any number of them
+    rows = texts.join(targets, "id", "left").select("text", "wanted").mapInArrow(count, "pair bigint, all bigint, target bigint")
     sums = rows.groupBy("pair").agg(F.sum("all").alias("all"), F.sum("target").alias("target")).toArrow()
     out = np.zeros((2, size * size))
     for i, name in enumerate(("all", "target")):
@@ -89,7 +90,7 @@ def _losses(counts: np.ndarray, weight: float) -> np.ndarray:
 
 def cross_entropy_difference(
     docs: DataFrame,
-    target_column: str,
+    targets: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
     vocabulary: int = VOCABULARY,
@@ -98,14 +99,15 @@ def cross_entropy_difference(
     """One row per input row: the id, ``n_words``, ``target_loss`` and ``background_loss`` in bits
     per word, and ``score``, their difference.
 
-    ``target_column`` is true for texts the target model learns from; null is false. All texts
-    train the background model. A null text or one without words has null losses and score.
+    ``targets`` has, in a column of the id's name, the ids of texts the target model learns
+    from. All texts train the background model. A null text or one without words has null losses and score.
     Without any target text both models know nothing but the vocabulary, and scores only tell
     how common a text's words are.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(target_column).alias("wanted"))
+    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    targets = targets.select(F.col(id_column).alias("id"))
     known = shared_vocabulary(texts, vocabulary)
-    background, target = (_losses(c, smoothing) for c in _pair_counts(texts, known, vocabulary))
+    background, target = (_losses(c, smoothing) for c in _pair_counts(texts, targets, known, vocabulary))
     shared = docs.sparkSession.sparkContext.broadcast((known, target.ravel(), background.ravel()))
 
     def score(batches):
