@@ -88,6 +88,7 @@ def license_scan(
     )
     notices = notices.withColumn("file", F.when(F.col("notice") != "", F.sha2("notice", 256)))
     own = match_templates(notices.where("file is not null").select("file", "notice").distinct(), templates, least)
+    notices = notices.withColumn("file", F.coalesce("file", F.concat(F.lit("none "), F.hash("path"))))  # spreads files without notice
     matched = notices.drop("notice").join(own, "file", "left").drop("file")
     matched = matched.withColumn("folder", F.regexp_replace("path", r"/?[^/]*$", ""))
 

@@ -61,18 +61,20 @@ def _digest(tokens: np.ndarray) -> bytes:
 
 
 def token_counts(texts: DataFrame, size: int) -> np.ndarray:
-    """Counts of distinct tokens over all texts in ``COUNT_BUCKETS`` hash buckets."""
+    """In how many texts the tokens of each of ``COUNT_BUCKETS`` hash buckets lie, about."""
 
     def count(batches):
         total = np.zeros(COUNT_BUCKETS, dtype=np.uint32)
         for batch in batches:
             for tokens in _token_sets(batch.column(0), size):
                 np.add.at(total, _buckets(tokens), 1)
-        blocks = total.reshape(-1, COUNT_BLOCK)
+        blocks = np.minimum(total, 255).astype(np.uint8).reshape(-1, COUNT_BLOCK)  # frequent in any case
         yield pa.RecordBatch.from_pydict({"block": pa.array(range(len(blocks)), pa.int32()), "counts": [b.tobytes() for b in blocks]})
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(b.as_py(), np.uint32).astype(np.int64) for b in table["counts"])
+        total = np.zeros(COUNT_BLOCK, dtype=np.int64)
+        for counts in table["counts"]:
+            total += np.frombuffer(counts.as_py(), np.uint8)
         counts = np.minimum(total, 2**32 - 1).astype(np.uint32).tobytes()
         return pa.table({"block": table["block"].slice(0, 1), "counts": [counts]})
 
@@ -155,16 +157,15 @@ def _visits(shared: DataFrame, groups: DataFrame, similarity: float) -> DataFram
     return visits.where(_enough(similarity)).select("node", "n", F.col("other").alias("group"), "member")
 
 
-def open_group(table: pa.Table, similarity: Fraction) -> pa.Table:
-    """Compares the nodes that visit a group with its members and returns a spanning forest
-    of the links found, as (a, b)."""
-    flat = table["tokens"].combine_chunks()
-    bounds = np.concatenate([[0], np.cumsum(flat.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
-    values = flat.flatten().to_numpy(zero_copy_only=False)
-    nodes = table["node"].to_numpy()
-    sizes = np.diff(bounds)
-    members = np.flatnonzero(table["member"].to_numpy(zero_copy_only=False))
-    tokens = np.concatenate([np.empty(0, np.int64), *(values[bounds[i] : bounds[i + 1]] for i in members)])
+def open_group(table: pa.Table, size: int, similarity: Fraction) -> pa.Table:
+    """Compares the texts that visit a group with its members and returns a spanning forest of
+    the links found, as (a, b)."""
+    sets = list(_token_sets(table["text"].combine_chunks(), size))
+    same = [_digest(s) == d.as_py() for s, d in zip(sets, table["digest"])]  # ids may be repeated
+    table, sets = table.filter(pa.array(same, pa.bool_())), [s for s, own in zip(sets, same) if own]
+    nodes, sizes = table["node"].to_numpy(), np.array([len(s) for s in sets], dtype=np.int64)
+    members = np.flatnonzero(table["member"].to_numpy())
+    tokens = np.concatenate([np.empty(0, np.uint64), *(sets[i] for i in members)])
     holders = np.repeat(np.arange(len(members)), sizes[members])
     order = np.argsort(tokens, kind="stable")
     holders = holders[order]
@@ -181,7 +182,7 @@ def open_group(table: pa.Table, similarity: Fraction) -> pa.Table:
 
     found = []
     for q in range(len(nodes)) if len(members) else ():
-        own = values[bounds[q] : bounds[q + 1]]
+        own = sets[q]
         at = np.minimum(np.searchsorted(union, own), len(union) - 1)
         at = at[union[at] == own]
         if len(at) * bottom < top * len(own):
@@ -205,24 +206,9 @@ def _links(texts: DataFrame, nodes: DataFrame, visits: DataFrame, size: int, sim
     )
     calls = calls.groupBy("node").agg(F.collect_list(F.struct("group", "part", "member")).alias("calls"))
     wanted = calls.join(nodes.select("node", "id", "digest"), "node")
-
-    def tokens(batches):
-        for batch in batches:
-            rows = {"group": [], "part": [], "member": [], "node": [], "tokens": []}
-            for own, node, digest, calls in zip(_token_sets(batch.column(0), size), *(c.to_pylist() for c in batch.columns[1:])):
-                if _digest(own) == digest:
-                    for call in calls:
-                        for name, value in {**call, "node": node, "tokens": own.view(np.int64)}.items():
-                            rows[name].append(value)
-            yield pa.RecordBatch.from_pydict(rows, schema=schema)
-
-    schema = pa.schema(
-        [("group", pa.int64()), ("part", pa.int32()), ("member", pa.bool_()), ("node", pa.int64()), ("tokens", pa.list_(pa.int64()))]
-    )
-    sets = texts.join(wanted, "id").select("text", "node", "digest", "calls").mapInArrow(
-        tokens, "group bigint, part int, member boolean, node bigint, tokens array<bigint>"
-    )
-    return sets.groupBy("group", "part").applyInArrow(lambda t: open_group(t, similarity), "a bigint, b bigint")
+    sent = texts.join(wanted, "id").select("text", "node", "digest", F.explode("calls").alias("call"))
+    groups = sent.select("text", "node", "digest", "call.*").groupBy("group", "part")
+    return groups.applyInArrow(lambda table: open_group(table, size, similarity), "a bigint, b bigint")
 
 
 def near_duplicates(

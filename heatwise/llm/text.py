@@ -31,6 +31,7 @@ _POWERS = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 def _powers(length: int) -> list[np.ndarray]:
     """Powers of the hash base and of its inverse, at least ``length`` of each."""
     if len(_POWERS[0]) < length:
+        length = max(length, 2 * len(_POWERS[0]), 1 << 16)
         for i, base in enumerate((_BASE, pow(_BASE, -1, 2**64))):
             steps = np.full(length, base, dtype=np.uint64)
             steps[0] = 1
