@@ -60,7 +60,7 @@ def json_number(x: Column) -> Column:
     )
     mantissa = F.when(nd > 1, F.concat(d0, F.lit("."), F.substring(digits, F.lit(2), F.lit(1_000)))).otherwise(d0)
     scientific = F.concat(mantissa, F.lit("e"), F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
-                          F.lpad(F.abs(e).cast("string"), 2, "0"))
+                          F.when(F.abs(e) < 10, F.lit("0")).otherwise(F.lit("")), F.abs(e).cast("string"))
     rewritten = F.concat(sign, F.when((e >= -4) & (e < 16), positional).otherwise(scientific))
     return (
         F.when(x.isNull(), F.lit("null"))

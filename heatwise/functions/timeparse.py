@@ -10,8 +10,8 @@ months, missing seconds, surrounding spaces, extra fraction digits).
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+HAS_ZONE = r"(Z|[+-]\d{2}:\d{2})\z"
 
 
 def parse_event_time(text: Column | str) -> Column:

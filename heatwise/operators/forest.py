@@ -3,15 +3,12 @@
 Fitting never gathers the training rows. Its steps:
 
 1. Scaler statistics come from one aggregation (see :mod:`heatwise.operators.scaling`).
-2. Sampling is by hash, so it does not depend on partitioning: every row gets a 64-bit
-   hash of its content and the seed. A pool of the ``n_trees * psi`` rows with the
-   smallest hashes is cut with a pre-filter and ``orderBy().limit()``; each tree then
-   keeps the ``psi`` pool rows with the smallest hash of (seed, tree, row). Each tree's
-   sample is therefore a uniform draw without replacement from all rows, and the pool,
-   at most ``n_trees * psi`` rows, does not grow with the data.
-3. Trees grow in parallel with ``mapInPandas`` over the tree ids, the pool broadcast to
-   every task, and come back as a node table of at most
-   ``n_trees * (2 ** (depth + 1) - 1)`` rows.
+2. Each tree draws its own ``psi`` rows from all rows, without replacement and by one rule at
+   every size. A row is known by a hash of its content and, where rows repeat, by the number
+   of the copy, so the draw does not depend on partitioning. A tree considers rows whose hash
+   for it is in the lowest ``3 * psi / n`` of the range and keeps the ``psi`` lowest.
+3. Trees grow in parallel, one group of about ``3 * psi`` rows each, and come back as a node
+   table of at most ``n_trees * (2 ** (depth + 1) - 1)`` rows.
 4. Scoring walks all trees for a whole Arrow batch at once with NumPy inside a pandas UDF;
    the node arrays travel as a broadcast variable.
 5. The offset is the exact, linearly interpolated ``contamination`` quantile of the
@@ -276,48 +273,19 @@ def score_matrix(x: np.ndarray, feat, thr, leaf, max_depth: int, norm: float) ->
     return -np.power(2.0, -(total / n_trees) / norm)
 
 
-def _row_hash(cols: Sequence[str], seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), *[F.col(c) for c in cols])
-
-
-def sample_pool(matrix: DataFrame, n: int, features: Sequence[str], ids: Sequence[str],
-                pool_size: int, seed: int) -> pd.DataFrame:
-    """The ``pool_size`` rows with the smallest content hash, as (h, f0..fk) on the driver.
-
-    The hash makes the draw independent of partitioning. Rows are pre-filtered to about 4x
-    the pool by hash before the bounded top-k, so each task's buffer stays small; the pool
-    is still exactly the smallest hashes. Its size is bounded by the tree count and
-    sample size, not by the data.
-    """
-    cols = [*ids, *features]
-    hashed = matrix.select(_row_hash(cols, seed).alias("h"), *[F.col(c).alias(f"f{i}") for i, c in enumerate(features)],
-                           *[F.col(c) for c in ids])
-    order = ["h", *[f"f{i}" for i in range(len(features))], *ids]
-    if n > pool_size:
-        keep = min(1.0, 4.0 * pool_size / n)
-        u01 = F.pmod(F.col("h"), F.lit(2**53)).cast("double") / float(2**53)
-        hashed = hashed.filter(u01 < F.lit(keep))
-    pool = hashed.orderBy(*order).limit(pool_size).select("h", *[f"f{i}" for i in range(len(features))])
-    return pool.toPandas()
-
-
-def tree_sample(pool: pd.DataFrame, tree_id: int, psi: int, seed: int) -> np.ndarray:
-    """The ``psi`` pool rows with the smallest hash of (seed, tree, row), in that order."""
-    h = pool["h"].to_numpy(dtype=np.int64).view(np.uint64)
-    with np.errstate(over="ignore"):
-        tree_key = _mix64(np.uint64(seed) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(tree_id))
-    mixed = _mix64(h ^ tree_key)
-    order = np.lexsort((h, mixed))[:psi]
-    return pool.drop(columns=["h"]).to_numpy(dtype=np.float64)[order]
-
-
-def _mix64(x):
-    """A 64-bit finalizer (splitmix64) to derive per-tree draws from a row hash."""
-    x = np.asarray(x, dtype=np.uint64)
-    with np.errstate(over="ignore"):
-        x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-        x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-        return x ^ (x >> np.uint64(31))
+def tree_samples(matrix: DataFrame, n: int, features: Sequence[str], ids: Sequence[str], n_trees: int,
+                 psi: int, seed: int) -> DataFrame:
+    """Rows that each tree may draw, as (tree_id, place, f0..fk). The ``psi`` lowest places of a
+    tree are its sample. With up to ``3 * psi`` rows every tree considers them all."""
+    rows = matrix.select(*ids, *[F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(features)])
+    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    each = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    names = [f"f{i}" for i in range(len(features))]
+    hashed = each.select(F.xxhash64(F.lit(seed), "copy", *rows.columns).alias("h"), *names)
+    share = min(1.0, 3 * psi / n)
+    limit = int((2 * share - 1) * 2**63) if share < 1 else 2**63 - 1
+    trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda t: F.xxhash64("h", t) <= F.lit(limit))
+    return hashed.withColumn("tree_id", F.explode(trees)).select("tree_id", F.xxhash64("h", "tree_id").alias("place"), *names)
 
 
 def fit_forest(
@@ -334,8 +302,9 @@ def fit_forest(
 ) -> IsolationForestModel:
     """Fits scaler, trees and offset on the rows of ``matrix``.
 
-    Runs a few small jobs: the scaler aggregation, the hash pool, the tree growth (one
-    task per group of trees, the bounded pool broadcast) and the threshold passes.
+    Runs a few jobs: the scaler aggregation, the draw and growth of the trees, and the
+    threshold passes. Columns of ``ids`` that ``matrix`` lacks are ignored; they only help to
+    tell rows apart.
     Raises :class:`EmptyTrainingData` on no rows or non-finite values.
     """
     features = list(features)
@@ -345,25 +314,17 @@ def fit_forest(
     n = scaler["rows"]
     psi = min(max_samples, n)
     max_depth = int(math.ceil(math.log2(max(psi, 2))))
-    spark = matrix.sparkSession
-    pool = sample_pool(matrix, n, features, ids, n_trees * psi, seed)
     mean = np.asarray(scaler["mean"])
     scale = np.asarray(scaler["scale"])
-    bc = spark.sparkContext.broadcast(pool)
-
-    def grow(batches):
-        pool_ = bc.value
-        for batch in batches:
-            out = []
-            for tree_id in batch["tree_id"].tolist():
-                x = (tree_sample(pool_, int(tree_id), psi, seed) - mean) / scale
-                out.extend(grow_tree(x, int(tree_id), seed, max_depth))
-            yield pd.DataFrame(out, columns=[f.name for f in NODE_SCHEMA.fields])
-
-    slots = max(1, min(n_trees, spark.sparkContext.defaultParallelism))
-    trees = spark.range(n_trees).select(F.col("id").cast("int").alias("tree_id")).repartition(slots)
-    nodes = trees.mapInPandas(grow, NODE_SCHEMA).toPandas()
-    bc.unpersist()
+
+    def grow(rows: pd.DataFrame) -> pd.DataFrame:
+        tree_id = int(rows["tree_id"].iloc[0])
+        sample = rows.sort_values(list(rows.columns[1:])).head(psi)
+        x = (sample.iloc[:, 2:].to_numpy(dtype=np.float64) - mean) / scale
+        return pd.DataFrame(grow_tree(x, tree_id, seed, max_depth), columns=[f.name for f in NODE_SCHEMA.fields])
+
+    samples = tree_samples(matrix, n, features, ids, n_trees, psi, seed)
+    nodes = samples.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()
     nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
     model = IsolationForestModel(
         features=features,

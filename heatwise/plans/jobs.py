@@ -33,11 +33,11 @@ from heatwise.operators.summaries import daily_sensor_summary as daily
 from heatwise.operators.summaries import stage_counts as counts_by_stage
 from heatwise.operators.summaries import temperature_summary as summarize
 from heatwise.schemas import EXPORT_FEATURE_TABLE, FEATURE_TABLE, FEATURES
-from heatwise.session import read_table, spread, work_path
+from heatwise.session import read_table, spread, table_path, work_path
 from heatwise.sources import archive as archive_src
 from heatwise.sources import exports
 from heatwise.sources import messages as msg
-from heatwise.sources.alert_store import write_alerts
+from heatwise.sources.alert_store import read_alerts, write_alerts
 from heatwise.sources.csv_io import read_features, write_features
 
 log = logging.getLogger("heatwise")
@@ -285,7 +285,9 @@ def forest_score_job(spark: SparkSession, folder: str, model_path: str | None =
 
 
 def anomaly_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Flagged rows, scored rows and their percentage."""
+    """Flagged rows, scored rows and their percentage, which is null without rows."""
+    if feature_matrix(spark, folder).isEmpty():
+        return spark.range(1).selectExpr("0L AS anomalies", "0L AS total", "CAST(NULL AS DOUBLE) AS anomaly_percent")
     return rate(_reading_detection(spark, folder).scored).select("anomalies", "total", "anomaly_percent")
 
 
@@ -533,7 +535,11 @@ def normalize_readings(spark: SparkSession, folder: str) -> DataFrame:
 def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
     from heatwise.streaming.ingest import file_stream
 
-    return file_stream(spark, folder, glob="sensor_messages.parquet")
+    table = table_path(folder, "sensor_messages")
+    files = spark.read.parquet(table).inputFiles()
+    if files and files[0].endswith("/sensor_messages.parquet"):  # the table is one file of the folder
+        return file_stream(spark, folder, glob="sensor_messages.parquet")
+    return file_stream(spark, table)
 
 
 def stream_ingest_job(spark: SparkSession, folder: str, out: str | None = None,
@@ -595,7 +601,7 @@ def stream_feature_job(spark: SparkSession, folder: str, out: str | None = None,
     checkpoint = checkpoint or work_path(spark, "stream-checkpoint")
     feats = stream_features(decoded_stream(_message_stream(spark, folder)))
     run_to_end(parquet_sink(feats, out, f"{checkpoint}/features"))
-    return spark.read.parquet(out)
+    return spark.read.schema(feats.schema).parquet(out)
 
 
 def stream_alert_job(spark: SparkSession, folder: str, model_path: str | None = None,
@@ -622,4 +628,4 @@ def stream_alert_job(spark: SparkSession, folder: str, model_path: str | None =
         }
     ).select(*MESSAGE_IDS, *FEATURES, *ALERT_TAIL)
     run_to_end(parquet_sink(found, store, f"{checkpoint}/alerts", partition_by=["severity"]))
-    return spark.read.parquet(store).select(*MESSAGE_IDS, *FEATURES, *ALERT_TAIL)
+    return read_alerts(spark, store, found.schema).select(*MESSAGE_IDS, *FEATURES, *ALERT_TAIL)

@@ -18,6 +18,8 @@ from heatwise.functions.validity import is_valid_temperature
 BOM = "\ufeff"  # byte-order mark, dropped from the start of a file
 READING_FIELDS = ["sensor_id", "temperature", "timestamp", "humidity"]
 
+DECIMAL = r"^\s*([+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN)\s*\z"
+
 
 def _unquote(c: Column) -> Column:
     return F.regexp_replace(c, r'^"(.*)"$', "$1")
@@ -72,7 +74,13 @@ def _classified(files: DataFrame) -> DataFrame:
 
 def _field(name: str) -> Column:
     pos = F.col(f"pos_{name}")
-    return F.when(pos > 0, _unquote(F.element_at(F.col("_fields"), pos.cast("int"))))
+    return F.when(pos > 0, _unquote(F.try_element_at(F.col("_fields"), pos.cast("int"))))
+
+
+def _number(name: str) -> Column:
+    """A field as a double where it spells a decimal number or NaN, else null."""
+    text = _field(name)
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
 def csv_scan(files: DataFrame) -> DataFrame:
@@ -84,9 +92,9 @@ def csv_scan(files: DataFrame) -> DataFrame:
         "path",
         "line_number",
         _field("sensor_id").alias("sensor_id"),
-        _field("temperature").try_cast("double").alias("temperature"),
+        _number("temperature").alias("temperature"),
         _field("timestamp").alias("timestamp"),
-        _field("humidity").try_cast("double").alias("humidity"),
+        _number("humidity").alias("humidity"),
     )
 
 
@@ -104,7 +112,7 @@ def export_file_summary(files: DataFrame) -> DataFrame:
     without lines still appear through a join with the listing.
     """
     c = _classified(files)
-    temp = _field("temperature").try_cast("double")
+    temp = _number("temperature")
     ok = F.col("reason").isNull()
     event_time = F.when(ok, parse_event_time(_field("timestamp")))
     per_file = c.groupBy("path").agg(

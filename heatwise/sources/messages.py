@@ -22,6 +22,17 @@ _BARE_NUMBER_TOKEN = r"([:\[,]\s*)-?(NaN|Infinity)(\s*[,\]}])"
 _BARE_NAN_TEMPERATURE = r'"temperature"\s*:\s*-?(NaN|Infinity)'
 
 
+_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether the whole text is a single JSON object: nothing may follow it, and only double
+    quotes make strings."""
+    outside = F.regexp_replace(text, _JSON_STRING, "")
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & ~outside.contains("'"), F.lit(False))
+
+
 def decode_reason(value: Column | str = "value") -> Column:
     """Why a message value cannot be decoded, or null when it can."""
     v = F.col(value) if isinstance(value, str) else value
@@ -30,7 +41,7 @@ def decode_reason(value: Column | str = "value") -> Column:
     return (
         F.when(v.isNull(), F.lit("null_value"))
         .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-        .when(F.json_object_keys(masked).isNull(), F.lit("not_json_object"))
+        .when(~is_one_object(masked), F.lit("not_json_object"))
     )
 
 
