@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -99,6 +100,16 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(STORED_RECORD).json(path)
 
 
+def holds_records(spark: SparkSession, path: str) -> bool:
+    """Whether an archive folder is there and holds a record."""
+    try:
+        return not read_stored(spark, path).isEmpty()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return False
+
+
 def archive_usage(files: DataFrame) -> DataFrame:
     """File count, total bytes and last update of a listing; 0, 0 and null when empty."""
     return files.agg(

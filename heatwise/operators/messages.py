@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from heatwise.functions.json_fields import text_field
 from heatwise.operators.features import DEFAULT_BUCKET_ROWS, choose_bucket_width
-from heatwise.schemas import MESSAGE_VALUE
-from heatwise.sources.messages import decode_reason
+from heatwise.sources.messages import message_record
 
 
 def redelivered_messages(messages: DataFrame) -> DataFrame:
@@ -17,9 +17,9 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
 
     One hash aggregation keyed by (key, value); partial aggregation combines copies map-side.
     """
-    joined = messages.filter(decode_reason("value").isNull()).select(
+    joined = messages.withColumn("record", message_record(F.col("value"))).filter("record is not null").select(
         "key", "value", "timestamp", "partition", "offset",
-        F.from_json(F.col("value").cast("string"), MESSAGE_VALUE)["sensor_id"].alias("sensor_id"),
+        text_field(F.col("record"), "sensor_id").alias("sensor_id"),
     )
     first = F.min(F.struct("timestamp", "partition", "offset"))
     return (

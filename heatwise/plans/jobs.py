@@ -446,16 +446,17 @@ def reading_archive_job(spark: SparkSession, folder: str, archive: str | None =
 
 def archive_batch_upsert(spark: SparkSession, folder: str, archive: str | None = None,
                          batch_time: dt.datetime | None = None) -> DataFrame:
-    """Loads the existing archive's records into an archive folder, one batch per name,
-    then writes all readings as batch B, replacing only an earlier batch of that name,
-    and returns the archive as read back."""
+    """Writes all readings as batch B of an archive folder, replacing only an earlier batch of
+    that name, and returns the archive as read back. A folder without records is first filled
+    from the archive files, one batch per name; the files of other batches stay as they are."""
     archive = archive or work_path(spark, "archive")
-    existing = json_archive_scan(spark, folder).select(
-        "record_id", "sensor_id", F.col("temperature").alias("temperature_celsius"),
-        F.col("humidity").alias("humidity_percent"), "pressure_hpa", "timestamp", "location",
-        "device_status", archive_src_batch().alias("batch"),
-    )
-    arch.write_records_by_batch(existing, archive)
+    if not arch.holds_records(spark, archive):
+        existing = json_archive_scan(spark, folder).select(
+            "record_id", "sensor_id", F.col("temperature").alias("temperature_celsius"),
+            F.col("humidity").alias("humidity_percent"), "pressure_hpa", "timestamp", "location",
+            "device_status", archive_src_batch().alias("batch"),
+        )
+        arch.write_records_by_batch(existing, archive)
     arch.write_batch(readings(spark, folder), archive, batch_time)
     return arch.read_stored(spark, archive).select(
         "batch", "record_id", "sensor_id", F.col("temperature_celsius").alias("temperature"), "timestamp"

@@ -15,27 +15,6 @@ FEATURES = [
 VALID_LOW = 0.0
 VALID_HIGH = 400.0
 
-READINGS = T.StructType(
-    [
-        T.StructField("record_id", T.LongType()),
-        T.StructField("sensor_id", T.StringType()),
-        T.StructField("temperature", T.DoubleType()),
-        T.StructField("humidity", T.DoubleType()),
-        T.StructField("timestamp", T.StringType()),
-        T.StructField("unit", T.StringType()),
-    ]
-)
-
-# One message of the readings topic, as the message producer encodes it.
-MESSAGE_VALUE = T.StructType(
-    [
-        T.StructField("sensor_id", T.StringType()),
-        T.StructField("temperature", T.DoubleType()),
-        T.StructField("timestamp", T.StringType()),
-        T.StructField("unit", T.StringType()),
-    ]
-)
-
 # Raw topic records, in the shape a message-stream source delivers them.
 MESSAGES = T.StructType(
     [
@@ -48,32 +27,6 @@ MESSAGES = T.StructType(
     ]
 )
 
-# A file listing with bytes, as the binary-file source gives it.
-FILES = T.StructType(
-    [
-        T.StructField("path", T.StringType()),
-        T.StructField("modification_time", T.TimestampType()),
-        T.StructField("length", T.LongType()),
-        T.StructField("content", T.BinaryType()),
-    ]
-)
-
-# One archived record, in either of the two archive shapes; absent keys stay null.
-ARCHIVE_RECORD = T.StructType(
-    [
-        T.StructField("record_id", T.LongType()),
-        T.StructField("sensor_id", T.StringType()),
-        T.StructField("temperature_celsius", T.DoubleType()),
-        T.StructField("temperature", T.DoubleType()),
-        T.StructField("humidity_percent", T.DoubleType()),
-        T.StructField("humidity", T.DoubleType()),
-        T.StructField("pressure_hpa", T.DoubleType()),
-        T.StructField("timestamp", T.StringType()),
-        T.StructField("location", T.StringType()),
-        T.StructField("device_status", T.StringType()),
-    ]
-)
-
 # Decoded message stream rows.
 DECODED_MESSAGES = T.StructType(
     [
@@ -122,12 +75,3 @@ EXPORT_FEATURE_TABLE = T.StructType(
         T.StructField("min_recent_temp", T.DoubleType()),
     ]
 )
-
-ALERT_COLUMNS = [
-    "ml_prediction",
-    "anomaly_score",
-    "is_ml_anomaly",
-    "severity",
-    "detection_method",
-    "alert_timestamp",
-]

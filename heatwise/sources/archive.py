@@ -6,9 +6,8 @@ or JSON Lines (Spark's JSON writer). Batch records name temperature and humidity
 ``humidity``. A file that is empty, truncated or otherwise not one of the two forms
 yields no records and is listed by :func:`archive_corrupt_files` instead.
 
-Parsing uses ``from_json`` per file: the array (or line list) is split into raw object
-texts, each checked with ``json_object_keys`` and parsed with a declared schema. Files are
-parsed where they are read; no stage gathers a file's records elsewhere.
+Parsing is strict: nothing may follow the array, and every value is taken by its JSON kind.
+Files are parsed where they are read; no stage gathers a file's records elsewhere.
 """
 
 from __future__ import annotations
@@ -16,27 +15,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwise.schemas import ARCHIVE_RECORD
+from heatwise.functions.json_fields import (
+    WHITE_SPACE, has_field, integer_field, json_object, json_objects, number_field, text_field,
+)
 
 RECORD_COLUMNS = ["path", "position", "record_id", "sensor_id", "temperature", "humidity",
                   "pressure_hpa", "timestamp", "location", "device_status"]
 
 
 def _objects(files: DataFrame) -> DataFrame:
-    """Adds ``_objects``: the raw JSON text of every record, or null when the file does
-    not parse."""
+    """Adds ``_objects``: every record as a variant, or null when the file does not parse."""
     text = F.col("content").cast("string")
-    is_array = F.ltrim(text).startswith("[")
-    array_items = F.from_json(text, "array<string>")
-    lines = F.filter(F.split(F.regexp_replace(text, "\r", ""), "\n", -1), lambda l: F.trim(l) != "")
-
-    def all_objects(items):
-        return F.forall(items, lambda o: F.json_object_keys(o).isNotNull())
-
+    is_array = F.btrim(text, F.lit(WHITE_SPACE)).startswith("[")
+    lines = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
+    records = F.transform(lines, json_object)
     objects = (
         F.when((F.col("length") == 0) | ~F.is_valid_utf8(text), F.lit(None))
-        .when(is_array, F.when(all_objects(array_items), array_items))
-        .when(all_objects(lines), lines)
+        .when(is_array, json_objects(text))
+        .when(F.forall(records, lambda record: record.isNotNull()), records)
     )
     return files.withColumn("_objects", objects)
 
@@ -45,24 +41,22 @@ def json_archive_scan(files: DataFrame) -> DataFrame:
     """One canonical record per archived reading: path, position (1-based within the
     file), record_id, sensor_id, temperature, humidity, pressure_hpa, timestamp, location,
     device_status. A missing key, JSON null or a value of the wrong kind gives null."""
-    exploded = _objects(files).select("path", F.posexplode("_objects").alias("pos", "obj"))
-    rec = F.from_json("obj", ARCHIVE_RECORD)
-    keys = F.json_object_keys("obj")
+    record = F.col("record")
 
     def either(primary: str, fallback: str):
-        return F.when(F.array_contains(keys, primary), rec[primary]).otherwise(rec[fallback])
+        return F.when(has_field(record, primary), number_field(record, primary)).otherwise(number_field(record, fallback))
 
-    return exploded.select(
+    return _objects(files).select("path", F.posexplode("_objects").alias("pos", "record")).select(
         "path",
         (F.col("pos") + 1).cast("bigint").alias("position"),
-        rec["record_id"].alias("record_id"),
-        rec["sensor_id"].alias("sensor_id"),
+        integer_field(record, "record_id").alias("record_id"),
+        text_field(record, "sensor_id").alias("sensor_id"),
         either("temperature_celsius", "temperature").alias("temperature"),
         either("humidity_percent", "humidity").alias("humidity"),
-        rec["pressure_hpa"].alias("pressure_hpa"),
-        rec["timestamp"].alias("timestamp"),
-        rec["location"].alias("location"),
-        rec["device_status"].alias("device_status"),
+        number_field(record, "pressure_hpa").alias("pressure_hpa"),
+        text_field(record, "timestamp").alias("timestamp"),
+        text_field(record, "location").alias("location"),
+        text_field(record, "device_status").alias("device_status"),
     )
 
 

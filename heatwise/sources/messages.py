@@ -2,10 +2,8 @@
 
 A record has ``key`` and ``value`` bytes plus ``topic``, ``partition``, ``offset`` and the
 broker ``timestamp``. The value is UTF-8 JSON ``{"sensor_id", "temperature", "timestamp",
-"unit"}``; extra fields are ignored. Decoding uses ``from_json`` with a declared schema;
-whether the value is one JSON object is decided by ``json_object_keys``, after bare
-``NaN``/``Infinity`` number tokens (which the producer may write) are masked, since the
-strict check would reject them.
+"unit"}``; extra fields are ignored. A value must be one strict JSON object as a whole, but for
+the bare tokens ``NaN`` and ``Infinity``, which the producer may write and which are numbers.
 """
 
 from __future__ import annotations
@@ -14,61 +12,42 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatwise.functions.encoding import reading_message
+from heatwise.functions.json_fields import json_object, number_field, text_field
 from heatwise.functions.timeparse import parse_event_time
-from heatwise.schemas import MESSAGE_VALUE
 
 TOPIC = "temp-data"
-_BARE_NUMBER_TOKEN = r"([:\[,]\s*)-?(NaN|Infinity)(\s*[,\]}])"
-_BARE_NAN_TEMPERATURE = r'"temperature"\s*:\s*-?(NaN|Infinity)'
 
 
-_JSON_STRING = r'"(?:[^"\\]++|\\.)*+"'
-
-
-def is_one_object(text: Column) -> Column:
-    """Whether the whole text is a single JSON object: nothing may follow it, and only double
-    quotes make strings."""
-    outside = F.regexp_replace(text, _JSON_STRING, "")
-    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(F.json_object_keys(text).isNotNull() & alone & ~outside.contains("'"), F.lit(False))
+def message_record(value: Column) -> Column:
+    """The value's JSON object as a variant, or null when the message cannot be decoded."""
+    text = value.cast("string")
+    return F.when(F.is_valid_utf8(text), json_object(text))
 
 
 def decode_reason(value: Column | str = "value") -> Column:
     """Why a message value cannot be decoded, or null when it can."""
     v = F.col(value) if isinstance(value, str) else value
-    text = v.cast("string")
-    masked = F.regexp_replace(text, _BARE_NUMBER_TOKEN, "$1null$3")
     return (
         F.when(v.isNull(), F.lit("null_value"))
-        .when(~F.is_valid_utf8(text), F.lit("invalid_utf8"))
-        .when(~is_one_object(masked), F.lit("not_json_object"))
+        .when(~F.is_valid_utf8(v.cast("string")), F.lit("invalid_utf8"))
+        .when(message_record(v).isNull(), F.lit("not_json_object"))
     )
 
 
-def _decoded_columns(value: Column) -> list[Column]:
-    text = value.cast("string")
-    j = F.from_json(text, MESSAGE_VALUE)
-    t = j["temperature"]
-    # from_json also reads a quoted "NaN" as NaN; only the bare token counts as a number.
-    temp = F.when(F.isnan(t) & ~text.rlike(_BARE_NAN_TEMPERATURE), F.lit(None).cast("double")).otherwise(t)
-    return [
-        j["sensor_id"].alias("sensor_id"),
-        temp.alias("temperature"),
-        j["timestamp"].alias("timestamp"),
-        j["unit"].alias("unit"),
-    ]
-
-
 def decode_messages(messages: DataFrame) -> DataFrame:
     """One canonical reading per decodable message, redeliveries included: partition,
     offset, append_time, sensor_id, temperature, timestamp, unit, event_time. A field of
     the wrong JSON kind is null; no validity filter is applied."""
-    decodable = messages.filter(decode_reason("value").isNull())
-    return decodable.select(
+    decoded = messages.withColumn("record", message_record(F.col("value")))
+    record = F.col("record")
+    return decoded.where(record.isNotNull()).select(
         "partition",
         "offset",
         F.col("timestamp").alias("append_time"),
-        *_decoded_columns(F.col("value")),
+        text_field(record, "sensor_id").alias("sensor_id"),
+        number_field(record, "temperature").alias("temperature"),
+        text_field(record, "timestamp").alias("timestamp"),
+        text_field(record, "unit").alias("unit"),
     ).withColumn("event_time", parse_event_time("timestamp"))
 
 

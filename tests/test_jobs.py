@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,7 +81,9 @@ def test_reading_archive_job_round_trip(spark, folder, tmp):
 def test_archive_batch_upsert(spark, folder, tmp):
     path = f"{tmp}/archive"
     out = sorted(jobs.archive_batch_upsert(spark, folder, archive=path, batch_time=B).collect(), key=repr)
+    others = {p: p.stat().st_mtime_ns for p in Path(path).glob("batch=*/part-*") if "20250929_063000" not in str(p)}
     twice = sorted(jobs.archive_batch_upsert(spark, folder, archive=path, batch_time=B).collect(), key=repr)
+    assert others and all(p.stat().st_mtime_ns == written for p, written in others.items())
     n_readings = jobs.readings(spark, folder).count()
     existing = jobs.json_archive_scan(spark, folder).count()
     assert sum(1 for r in out if r["batch"] == "20250929_063000") == n_readings

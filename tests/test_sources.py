@@ -64,6 +64,25 @@ def test_archive_scan_and_corrupt_files(spark):
     assert bad == {"/a/_SUCCESS": "empty", "/a/trunc.json": "unparseable", "/a/bad.jsonl": "unparseable"}
 
 
+def test_archive_takes_whole_files_and_values_of_their_kind(spark):
+    # Damaged and unusual files made up for the test.
+    df = files(spark, [
+        ("/a/kinds.json", b'\n[{"record_id": 1.5, "sensor_id": 77, "temperature": "NaN", "humidity": NaN}]\r\n'),
+        ("/a/null.json", b'[{"temperature_celsius": null, "temperature": 20.0}]'),
+        ("/a/after.json", b'[{"record_id": 1}] junk'), ("/a/two.json", b'[{"record_id": 1}][{"record_id": 2}]'),
+        ("/a/line.json", b'{"record_id": 1} junk'), ("/a/quotes.json", b"{'record_id': 1}"),
+        ("/a/numbers.json", b"[1, 2]"),
+    ])
+    recs = {r["path"]: r for r in archive.json_archive_scan(df).collect()}
+    assert set(recs) == {"/a/kinds.json", "/a/null.json"}
+    kinds = recs["/a/kinds.json"]
+    assert (kinds["record_id"], kinds["sensor_id"], kinds["temperature"]) == (None, None, None)
+    assert kinds["humidity"] != kinds["humidity"]
+    assert recs["/a/null.json"]["temperature"] is None
+    bad = {r["path"] for r in archive.archive_corrupt_files(df).collect()}
+    assert bad == {f"/a/{name}.json" for name in ("after", "two", "line", "quotes", "numbers")}
+
+
 # Topic records made up for the test, including undecodable values.
 VALUES = [
     b'{"sensor_id": "A", "temperature": 20.5, "timestamp": "2025-09-01T00:00:00", "unit": "Celsius"}',
@@ -92,6 +111,31 @@ def test_decode_and_quarantine(spark):
                       7: ("invalid_utf8", 4), 8: ("null_value", None)}
 
 
+# Message values made up for the test, with the sensor id and temperature to read from each, or
+# None where the value is not one JSON object.
+@pytest.mark.parametrize("value,expected", [
+    ('{"sensor_id": 123, "temperature": 20}', (None, 20.0)),
+    ('{"sensor_id": {"a": 1}, "temperature": "Infinity"}', (None, None)),
+    ('{"sensor_id": "a: NaN, b", "temperature": -Infinity}', ("a: NaN, b", float("-inf"))),
+    ('{"sensor_id": "it\'s"}\n', ("it's", None)),
+    ("{}", (None, None)),
+    ('{"sensor_id": "A"} x', None),
+    ('{"sensor_id": "A"}{"sensor_id": "B"}', None),
+    ('{"sensor_id": "A"}, {"sensor_id": "B"}', None),
+    ('{"sensor_id": "A"}]{}', None),
+    ('{"sensor_id": "A", "sensor_id": "B"}', None),
+    ('{"sensor_id": "A\tB"}', None),
+    ("{'sensor_id': 'A'}", None),
+    ("[1]", None),
+])
+def test_messages_are_read_strictly(spark, value, expected):
+    df = spark.createDataFrame([(None, value.encode(), "temp-data", 0, 1, T0)],
+                               "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    got = [(r["sensor_id"], r["temperature"]) for r in messages.decode_messages(df).collect()]
+    assert got == ([] if expected is None else [expected])
+    assert messages.message_decode_errors(df).count() == (expected is None)
+
+
 @pytest.mark.parametrize("sensor,temp,ts", [
     ("KILN-00100012", 23.4, "2025-09-03T14:22:05.123456"),
     (None, None, None),
