@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from heatwise.sources import archive, exports, messages
+from heatwise.sources import archive, csv_io, exports, messages
 
 T0 = dt.datetime(2025, 9, 1)
 
@@ -150,3 +150,12 @@ def test_message_encoding_matches_python_json(spark, sensor, temp, ts):
     assert out["value"].decode() == expected
     assert out["topic"] == "temp-data"
     assert out["key"] == (sensor.encode() if sensor is not None else None)
+
+
+def test_feature_text_reads_back_as_written(spark, tmp):
+    texts = [None, "", "\\N", "\\n", "\\\\sr", "a\nb", "a\r\nb", "\n", " a ", 'say "x", y', "\\", "\\\n"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "record_id bigint, sensor_id string")
+    csv_io.write_features(rows, f"{tmp}/features")
+    got = csv_io.read_features(spark, f"{tmp}/features", rows.schema).orderBy("record_id").collect()
+    assert [r["sensor_id"] for r in got] == texts
+    assert [r["record_id"] for r in got] == list(range(len(texts)))
