@@ -57,6 +57,29 @@ def scaler_table(spark, scaler: dict) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, position int, mean double, scale double")
 
 
+def feature_drift(df: DataFrame, scaler: dict) -> DataFrame:
+    """New rows against a fitted scaler, one row per feature: feature, position (1-based),
+    saved_mean, saved_scale, new_rows, new_mean, new_deviation (population), mean_shift (in
+    saved scales) and deviation_ratio. Without new rows the last four are null.
+
+    One aggregation over the new rows; values near 0 and 1 mean that the detector still fits.
+    """
+    features = scaler["features"]
+    per_feature = F.array(*[
+        F.struct(
+            F.lit(name).alias("feature"), F.lit(i + 1).alias("position"),
+            F.lit(mean).alias("saved_mean"), F.lit(scale).alias("saved_scale"), F.col("_n").alias("new_rows"),
+            F.col(f"m{i}").alias("new_mean"), F.col(f"s{i}").alias("new_deviation"),
+        )
+        for i, (name, mean, scale) in enumerate(zip(features, scaler["mean"], scaler["scale"]))
+    ])
+    return df.agg(*scaler_aggregates(features)).select(F.inline(per_feature)).select(
+        "*",
+        ((F.col("new_mean") - F.col("saved_mean")) / F.col("saved_scale")).alias("mean_shift"),
+        (F.col("new_deviation") / F.col("saved_scale")).alias("deviation_ratio"),
+    )
+
+
 def standardize(df: DataFrame, scaler: dict, prefix: str = "z_", keep: Sequence[str] | None = None) -> DataFrame:
     """Adds ``prefix + feature`` = (value - mean) / scale for every scaler feature; with
     ``keep`` given, returns those columns followed by the standardized ones."""

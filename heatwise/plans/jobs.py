@@ -28,7 +28,9 @@ from heatwise.operators.messages import redelivered_messages as redelivered
 from heatwise.operators.quantile import approx_quantile, exact_quantile
 from heatwise.operators.readings import invalid_reading_report as invalid_report
 from heatwise.operators.readings import invalid_readings, valid_readings as keep_valid, with_event_time
-from heatwise.operators.scaling import fit_scaler, scaler_aggregates, scaler_from_row, scaler_table, standardize
+from heatwise.operators.scaling import (
+    feature_drift, fit_scaler, scaler_aggregates, scaler_from_row, scaler_table, standardize,
+)
 from heatwise.operators.summaries import daily_sensor_summary as daily
 from heatwise.operators.summaries import stage_counts as counts_by_stage
 from heatwise.operators.summaries import temperature_summary as summarize
@@ -508,6 +510,17 @@ def features_from_messages(spark: SparkSession, folder: str) -> DataFrame:
                         "temp_change", "moving_avg_temp", "max_recent_temp", "min_recent_temp")
 
 
+def feature_drift_report(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """How far the features of the message log have moved from those a saved detector was
+    trained on (trained on the readings first when no path is given), to tell when to refit."""
+    if model_path is None:
+        model_path = work_path(spark, "model")
+        forest_train_job(spark, folder, model_path)
+    model = IsolationForestModel.load(spark, model_path)
+    scaler = {"features": model.features, "mean": model.scaler_mean, "scale": model.scaler_scale}
+    return feature_drift(to_matrix(features_from_messages(spark, folder), ids=MESSAGE_IDS), scaler)
+
+
 def message_publish_job(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
     """Every reading encoded as a UTF-8 JSON message keyed by sensor for topic temp-data;
     sent to the brokers when ``servers`` is given."""

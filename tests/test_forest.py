@@ -8,7 +8,7 @@ import pytest
 
 from heatwise.operators.forest import IsolationForestModel, average_path_length, fit_forest
 from heatwise.operators.quantile import exact_quantile
-from heatwise.operators.scaling import EmptyTrainingData, fit_scaler, standardize
+from heatwise.operators.scaling import EmptyTrainingData, feature_drift, fit_scaler, standardize
 
 FEATS = ["a", "b"]
 
@@ -38,6 +38,17 @@ def test_scaler_population_deviation(spark):
     assert {r[0] for r in z} == {0.0}
 
 
+def test_feature_drift(spark):
+    scaler = {"features": ["a", "b"], "mean": [10.0, 1.0], "scale": [2.0, 1.0]}
+    rows = spark.createDataFrame([(12.0, 1.0), (16.0, 1.0)], "a double, b double")
+    assert [tuple(r) for r in feature_drift(rows, scaler).orderBy("position").collect()] == [
+        ("a", 1, 10.0, 2.0, 2, 14.0, 2.0, 2.0, 1.0),
+        ("b", 2, 1.0, 1.0, 2, 1.0, 0.0, 0.0, 0.0),
+    ]
+    none = feature_drift(rows.where("a < 0"), scaler).orderBy("position").collect()
+    assert [tuple(r)[4:] for r in none] == [(0, None, None, None, None)] * 2
+
+
 def test_empty_training_set_is_rejected(spark):
     with pytest.raises(EmptyTrainingData):
         fit_forest(frame(spark, []), features=FEATS, ids=["rid"])
