@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -132,7 +132,10 @@ def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_col
         for batch in batches:
             at = 0
             for part in text_slices(batch.column(1), 4 << 20):
-                ids = [np.fromiter(pairs.encode(t or ""), np.int32) for t in part.to_pylist()]
+                ids = []
+                for text, copies in groupby(part.to_pylist()):  # a mix holds repeats side by side
+                    found = np.fromiter(pairs.encode(text or ""), np.int32)
+                    ids.extend(found for _ in copies)
                 bounds = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
                 tokens = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), tokens], ["id", "ids"])
