@@ -5,29 +5,23 @@ the mean, maximum and minimum of this reading and up to ``size - 1`` readings be
 
 The frame counts rows, not time, so each reading depends on the rows just before it in
 its sensor's order. A plain window partitioned by sensor would sort a sensor's whole
-history in one task, and one sensor may carry a large share of all readings. When a
-sensor is dense enough for that to matter, the history is cut into time buckets: the
-window runs per (sensor, bucket), and the ``size - 1`` rows each bucket needs from before
-its start are carried over from the tails of the earlier buckets. The tails are a small
-table, two rows per bucket, so the extra shuffles move little data, and the big side keeps
-the partitioning of its one shuffle into the join.
+history in one task, and one sensor may carry a large share of all readings. When a sensor
+is dense enough for that to matter, its history is cut into consecutive parts: the window
+runs per (sensor, part), and the ``size - 1`` rows each part needs from before its start
+are carried over from the tails of the earlier parts. The tails are a small table, two rows
+per part, so they add little to the one shuffle of the readings.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from heatwise.operators.history import PART, PART_ROWS, split_history
 from heatwise.schemas import FEATURES
 
-# Target for the largest (sensor, bucket) window partition, in rows.
-DEFAULT_BUCKET_ROWS = 2_000_000
-_NULL_BUCKET = -(2**62)  # bucket of rows without a time; sorts before every real bucket
-
 
 def _order_columns(time: str | None, order: Sequence[str]) -> list[Column]:
     cols = []
@@ -37,68 +31,6 @@ def _order_columns(time: str | None, order: Sequence[str]) -> list[Column]:
     return cols
 
 
-@dataclass
-class Buckets:
-    """How a sensor history is cut: ``width`` microseconds of event time per bucket, and,
-    for rows without a time, ``null_width`` units of the first ordering column counted from
-    ``null_origin`` (None where that part is not cut)."""
-
-    width: int | None = None
-    null_width: float | None = None
-    null_origin: float | None = None
-
-    def __bool__(self) -> bool:
-        return bool(self.width or self.null_width)
-
-
-def choose_buckets(df: DataFrame, key: str, time: str, first_order: str | None = None,
-                   bucket_rows: int = DEFAULT_BUCKET_ROWS) -> Buckets:
-    """Bucket sizes that keep the densest sensor near ``bucket_rows`` rows per bucket.
-
-    The first job counts rows per key and reads only the key column; only when a key
-    exceeds ``bucket_rows`` does a second job measure, per key, the time span of its timed
-    rows and the span of ``first_order`` (when numeric) over its rows without a time.
-    Partial aggregation keeps a hot sensor from landing in one task.
-    """
-    largest = df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-    if largest is None or largest <= bucket_rows:
-        return Buckets()
-    timed = F.col(time).isNotNull()
-    numeric = first_order is not None and isinstance(
-        df.schema[first_order].dataType, (T.IntegerType, T.LongType, T.ShortType, T.DoubleType, T.FloatType))
-    aggs = [
-        F.count_if(timed).alias("n"),
-        F.min(F.unix_micros(time)).alias("t0"),
-        F.max(F.unix_micros(time)).alias("t1"),
-    ]
-    if numeric:
-        untimed = F.when(~timed, F.col(first_order).cast("double"))
-        aggs += [F.count(untimed).alias("m"), F.min(untimed).alias("o0"), F.max(untimed).alias("o1")]
-    per_key = df.groupBy(key).agg(*aggs)
-
-    def density(n, lo, hi):
-        return F.max(F.when(F.col(n) > bucket_rows, F.try_divide(
-            F.col(n).cast("double"), F.greatest(F.col(hi) - F.col(lo), F.lit(1)).cast("double"))))
-
-    stats = [density("n", "t0", "t1").alias("d")]
-    if numeric:
-        stats += [density("m", "o0", "o1").alias("d0"), F.min("o0").alias("origin")]
-    row = per_key.agg(*stats).first()
-    out = Buckets()
-    if row["d"]:
-        out.width = max(1, int(bucket_rows / row["d"]))
-    if numeric and row["d0"]:
-        out.null_width = bucket_rows / row["d0"]
-        out.null_origin = float(row["origin"])
-    return out
-
-
-def choose_bucket_width(df: DataFrame, key: str, time: str,
-                        bucket_rows: int = DEFAULT_BUCKET_ROWS) -> int | None:
-    """The time-bucket width of :func:`choose_buckets`, or None."""
-    return choose_buckets(df, key, time, None, bucket_rows).width
-
-
 def rolling_features(
     df: DataFrame,
     key: str = "sensor_id",
@@ -106,8 +38,7 @@ def rolling_features(
     order: Sequence[str] = ("record_id", "temperature"),
     value: str = "temperature",
     size: int = 3,
-    bucket_width: int | None | bool = True,
-    bucket_rows: int = DEFAULT_BUCKET_ROWS,
+    part_rows: int | None = PART_ROWS,
 ) -> DataFrame:
     """Adds ``prev_temp``, ``temp_change``, ``moving_avg_temp``, ``max_recent_temp`` and
     ``min_recent_temp`` to every row.
@@ -116,23 +47,16 @@ def rolling_features(
     with nulls first, then by ``order``. The input should already be filtered to valid
     readings: an invalid reading must leave no gap.
 
-    ``bucket_width`` is the time-bucket width in microseconds or a :class:`Buckets`; True
-    measures the data and buckets only when a sensor has more than ``bucket_rows`` rows;
-    False or None never buckets. Rows without a time are cut by ranges of the first
-    ``order`` column when that column is numeric.
+    When a sensor has more than ``part_rows`` rows, histories are cut into parts of about that
+    size; None never cuts. The features don't depend on it.
     """
     if size < 2:
         raise ValueError("size must be at least 2")
     k = size - 1
-    if bucket_width is True:
-        first = order[0] if order else None
-        buckets = choose_buckets(df, key, time, first, bucket_rows) if time is not None else Buckets()
-    elif isinstance(bucket_width, Buckets):
-        buckets = bucket_width
-    else:
-        buckets = Buckets(width=int(bucket_width)) if bucket_width else Buckets()
-    if buckets:
-        prevs, base = _bucketed_lags(df, key, time, order, value, k, buckets)
+    by = [c for c in (time, *order) if c is not None]
+    parts = split_history(df, key, by, part_rows) if part_rows else None
+    if parts is not None:
+        prevs, base = _lags_of_parts(parts, df.columns, key, time, order, value, k)
     else:
         w = Window.partitionBy(key).orderBy(*_order_columns(time, order))
         base = df.select("*", *[F.lag(value, j).over(w).alias(f"_prev{j}") for j in range(1, k + 1)])
@@ -161,32 +85,12 @@ def _with_features(df: DataFrame, value: str, prevs: list[Column]) -> DataFrame:
     )
 
 
-def _bucket_column(time: str, order: Sequence[str], buckets: Buckets) -> Column:
-    """Bucket numbers increasing with the row order: rows without a time come first (cut
-    by the first ordering column when so planned), then time buckets."""
-    untimed = F.lit(_NULL_BUCKET).cast("bigint")
-    if buckets.null_width:
-        step = F.floor((F.col(order[0]).cast("double") - F.lit(buckets.null_origin)) / F.lit(buckets.null_width))
-        untimed = F.coalesce(F.lit(_NULL_BUCKET).cast("bigint") + step.cast("bigint"),
-                             F.lit(_NULL_BUCKET - 1).cast("bigint"))
-    timed = F.lit(0).cast("bigint")
-    if buckets.width:
-        timed = F.floor(F.unix_micros(time) / F.lit(buckets.width)).cast("bigint")
-    return F.when(F.col(time).isNull(), untimed).otherwise(timed)
-
-
-def _bucketed_lags(df: DataFrame, key: str, time: str, order: Sequence[str], value: str,
-                   k: int, buckets: Buckets):
-    """Lags 1..k computed per (sensor, bucket), with the rows before each bucket carried
-    over from the tails of earlier buckets."""
-    kn, kv, b = "_key_null", "_key", "_bucket"
-    keyed = df.withColumns(
-        {
-            kn: F.col(key).isNull(),
-            kv: F.coalesce(F.col(key).cast("string"), F.lit("")),
-            b: _bucket_column(time, order, buckets),
-        }
-    )
+def _lags_of_parts(df: DataFrame, columns: Sequence[str], key: str, time: str | None, order: Sequence[str],
+                   value: str, k: int):
+    """Lags 1..k computed per (sensor, part), with the rows before each part carried over from
+    the tails of earlier parts."""
+    kn, kv, b = "_key_null", "_key", PART
+    keyed = df.withColumns({kn: F.col(key).isNull(), kv: F.coalesce(F.col(key).cast("string"), F.lit(""))})
     part = [kn, kv, b]
     w = Window.partitionBy(*part).orderBy(*_order_columns(time, order))
     x = keyed.select(
@@ -195,7 +99,7 @@ def _bucketed_lags(df: DataFrame, key: str, time: str, order: Sequence[str], val
         F.count(F.lit(1)).over(Window.partitionBy(*part)).alias("_cnt"),
         *[F.lag(value, j).over(w).alias(f"_lag{j}") for j in range(1, k + 1)],
     )
-    # The last k rows of every bucket, then for each bucket the k rows before its start.
+    # The last k rows of every part, then for each part the k rows before its start.
     tails = x.filter(F.col("_rn") > F.col("_cnt") - k).select(kn, kv, b, "_rn", "_cnt", value)
     tw = Window.partitionBy(kn, kv).orderBy(b, "_rn")
     carry = (
@@ -210,10 +114,10 @@ def _bucketed_lags(df: DataFrame, key: str, time: str, order: Sequence[str], val
     for j in range(1, k + 1):
         expr = F.when(rn > j, F.col(f"_lag{j}"))
         for r in range(1, j + 1):
-            # Row r of a bucket takes its lag j from carried row j - r + 1.
+            # Row r of a part takes its lag j from carried row j - r + 1.
             expr = expr.when(rn == r, F.col(f"_carry{j - r + 1}"))
         prevs.append(expr.alias(f"_prev{j}"))
-    base = joined.select(*df.columns, *prevs)
+    base = joined.select(*columns, *prevs)
     return [F.col(f"_prev{j}") for j in range(1, k + 1)], base
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwise.functions.json_fields import text_field
-from heatwise.operators.features import DEFAULT_BUCKET_ROWS, choose_bucket_width
+from heatwise.operators.history import PART, PART_ROWS, split_history
 from heatwise.sources.messages import message_record
 
 
@@ -41,40 +41,28 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def late_message_report(decoded: DataFrame, bucket_rows: int = DEFAULT_BUCKET_ROWS,
-                        bucket_width: int | None | bool = True) -> DataFrame:
+def late_message_report(decoded: DataFrame, part_rows: int | None = PART_ROWS) -> DataFrame:
     """Per sensor: messages considered (non-null sensor and event time), late messages
     (event time earlier than the largest event time among the sensor's earlier messages in
     append order) and the largest such gap in seconds.
 
-    The running maximum is computed per (sensor, append-time bucket) with a window, and
-    the maximum of all earlier buckets comes from a small per-bucket table, so a hot
-    sensor's log is split across tasks. Buckets are used only when a sensor has more than
-    ``bucket_rows`` messages.
+    The running maximum is computed per sensor with a window. When a sensor has more than
+    ``part_rows`` messages, the window runs per part of its log, and the maximum of all earlier
+    parts comes from a small table with a row per part.
     """
     rows = decoded.filter(F.col("sensor_id").isNotNull() & F.col("event_time").isNotNull()).select(
         "sensor_id", "event_time", F.col("append_time"), "partition", "offset"
     )
-    order = [F.col("append_time"), F.col("partition"), F.col("offset")]
-    if bucket_width is True:
-        width = choose_bucket_width(rows, "sensor_id", "append_time", bucket_rows)
-    else:
-        width = bucket_width or None
-    if width:
-        rows = rows.withColumn("_b", F.floor(F.unix_micros("append_time") / F.lit(int(width))).cast("bigint"))
-        part = ["sensor_id", "_b"]
-    else:
-        rows = rows.withColumn("_b", F.lit(0).cast("bigint"))
-        part = ["sensor_id"]
+    order = ["append_time", "partition", "offset"]
+    parts = split_history(rows, "sensor_id", order, part_rows) if part_rows else None
+    part = ["sensor_id"] if parts is None else ["sensor_id", PART]
     before = Window.partitionBy(*part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    seen = rows.withColumn("_seen", F.max("event_time").over(before))
-    if width:
-        per_bucket = rows.groupBy("sensor_id", "_b").agg(F.max("event_time").alias("_bmax"))
-        earlier = Window.partitionBy("sensor_id").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-        carry = per_bucket.select("sensor_id", "_b", F.max("_bmax").over(earlier).alias("_carry"))
-        seen = seen.join(carry, ["sensor_id", "_b"], "left").withColumn(
-            "_seen", F.greatest("_seen", "_carry")
-        )
+    seen = (rows if parts is None else parts).withColumn("_seen", F.max("event_time").over(before))
+    if parts is not None:
+        latest = parts.groupBy(*part).agg(F.max("event_time").alias("_latest"))
+        earlier = Window.partitionBy("sensor_id").orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
+        carry = latest.select(*part, F.max("_latest").over(earlier).alias("_carry"))
+        seen = seen.join(carry, part, "left").withColumn("_seen", F.greatest("_seen", "_carry"))
     lateness = F.when(
         F.col("event_time") < F.col("_seen"),
         (F.unix_micros("_seen") - F.unix_micros("event_time")) / F.lit(1_000_000.0),

@@ -1,4 +1,4 @@
-"""Rolling features: the hand-computed cases, the bucketed plan against the plain window,
+"""Rolling features: the hand-computed cases, cut histories against the plain window,
 and the per-sensor state snapshot."""
 
 import datetime as dt
@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from heatwise.operators.features import feature_matrix, rolling_features, sensor_state_snapshot
+from heatwise.operators.history import PART, split_history
+from heatwise.operators.messages import late_message_report
 from heatwise.operators.readings import valid_readings, with_event_time
 from heatwise.plans import jobs
 
@@ -39,9 +41,9 @@ def _features(spark, **kw):
     return rolling_features(df, **kw)
 
 
-@pytest.mark.parametrize("bucket_width", [False, 60_000_000, 1])
-def test_edge_cases(spark, bucket_width):
-    got = {r["record_id"]: r for r in _features(spark, bucket_width=bucket_width).collect()}
+@pytest.mark.parametrize("part_rows", [None, 2, 1])
+def test_edge_cases(spark, part_rows):
+    got = {r["record_id"]: r for r in _features(spark, part_rows=part_rows).collect()}
     expected = {r[0]: r[4:] for r in EDGE if r[4:] != ("drop",)}
     assert set(got) == set(expected)
     for rid, (prev, change, mean, hi, lo) in expected.items():
@@ -86,20 +88,40 @@ def test_snapshot_repeated_last_row(spark):
     assert snap["valid_readings"] == 3 and snap["previous_temperature"] == 20.0
 
 
-def test_bucketed_equals_plain_on_readings(spark, sf001):
+@pytest.mark.parametrize("part_rows", [20, 200])
+def test_cut_histories_equal_plain_on_readings(spark, sf001, part_rows):
     valid = jobs.valid_readings(spark, sf001)
     cols = ["record_id", "sensor_id", "event_time", "temperature", "prev_temp", "temp_change",
             "max_recent_temp", "min_recent_temp"]
-    plain = rolling_features(valid, bucket_width=False).select(*cols, F.round("moving_avg_temp", 9).alias("m"))
-    # Buckets of one hour force many bucket boundaries per sensor.
-    bucketed = rolling_features(valid, bucket_width=3_600_000_000).select(*cols, F.round("moving_avg_temp", 9).alias("m"))
-    assert plain.count() == bucketed.count()
-    assert plain.exceptAll(bucketed).count() == 0
-
-
-def test_automatic_buckets_for_a_dense_sensor(spark, sf001):
-    valid = jobs.valid_readings(spark, sf001)
-    cols = ["record_id", "sensor_id", "event_time", "prev_temp", "max_recent_temp", "min_recent_temp"]
-    plain = rolling_features(valid, bucket_width=False).select(*cols)
-    auto = rolling_features(valid, bucket_rows=200).select(*cols)
-    assert plain.exceptAll(auto).count() == 0 and auto.exceptAll(plain).count() == 0
+    plain = rolling_features(valid, part_rows=None).select(*cols, F.round("moving_avg_temp", 9).alias("m"))
+    cut = rolling_features(valid, part_rows=part_rows).select(*cols, F.round("moving_avg_temp", 9).alias("m"))
+    assert plain.exceptAll(cut).count() == 0 and cut.exceptAll(plain).count() == 0
+
+
+# Seconds after the start of 20,000 readings of one sensor: 95 % in one second, all at one time,
+# and none with a time. Ties are broken by a text.
+HISTORIES = {"burst": "if(id < 19000, 500 + id / 19000, id)", "one time": "7", "no time": "null"}
+
+
+@pytest.mark.parametrize("seconds", HISTORIES.values(), ids=HISTORIES.keys())
+def test_dense_histories_are_cut_evenly(spark, seconds):
+    df = spark.range(20_000, numPartitions=4).selectExpr(
+        "'HOT' as sensor_id", f"timestamp_micros(cast(1e6 * ({seconds}) as bigint)) as event_time",
+        "concat('file-', lpad(id * 7919 % 20000, 5, '0')) as path", "cast(id % 300 + 1 as double) as temperature")
+    parts = split_history(df, "sensor_id", ["event_time", "path"], part_rows=2_000)
+    sizes = [r["count"] for r in parts.groupBy(PART).count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) <= 4_000
+    plain = rolling_features(df, order=["path"], part_rows=None)
+    cut = rolling_features(df, order=["path"], part_rows=2_000)
+    assert plain.exceptAll(cut).count() == 0 and cut.exceptAll(plain).count() == 0
+
+
+@pytest.mark.parametrize("part_rows", [None, 2])
+def test_late_messages_by_hand(spark, part_rows):
+    # Sensor, event minute, append minute; made up for the test.
+    sent = [("A", 10, 11), ("A", 5, 12), ("A", 20, 21), ("A", 12, 22), ("A", 20, 23), ("B", 3, 4), ("B", None, 5), (None, 1, 2)]
+    rows = [(s, e, a, 0, i) for i, (s, e, a) in enumerate(sent)]
+    df = spark.createDataFrame(rows, "sensor_id string, e int, a int, partition int, offset bigint").selectExpr(
+        "*", "timestamp_seconds(60 * e) as event_time", "timestamp_seconds(60 * a) as append_time")
+    got = {tuple(r) for r in late_message_report(df, part_rows=part_rows).collect()}
+    assert got == {("A", 5, 2, 480.0), ("B", 1, 0, None)}

@@ -1,5 +1,5 @@
-"""Property: the time-bucketed plan gives exactly the window's features on random
-readings, whatever the bucket width, including null sensors, null times and repeats."""
+"""Property: cut histories give exactly the window's features on random readings, whatever the
+size of the parts, including null sensors, null times and repeats."""
 
 import datetime as dt
 
@@ -19,39 +19,13 @@ reading = st.tuples(
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=st.lists(reading, min_size=1, max_size=60), width_minutes=st.sampled_from([1, 7, 60, 100000]))
-def test_bucketed_matches_window(spark, rows, width_minutes):
-    data = [(rid, s, None if m is None else T0 + dt.timedelta(minutes=m), t) for rid, s, m, t in rows]
-    df = spark.createDataFrame(data, "record_id bigint, sensor_id string, event_time timestamp, temperature double")
-    cols = ["record_id", "sensor_id", "event_time", "temperature", "prev_temp", "temp_change", "moving_avg_temp",
-            "max_recent_temp", "min_recent_temp"]
-    plain = sorted(rolling_features(df, bucket_width=False).select(cols).collect(), key=repr)
-    bucketed = sorted(rolling_features(df, bucket_width=width_minutes * 60_000_000).select(cols).collect(), key=repr)
-    assert plain == bucketed
-
-
-@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(rows=st.lists(reading, min_size=5, max_size=80), bucket_rows=st.sampled_from([2, 3, 5]))
-def test_measured_buckets_match_window(spark, rows, bucket_rows):
-    # Small bucket targets force both cuts: by time, and by record id for rows without one.
+@given(rows=st.lists(reading, min_size=1, max_size=80), part_rows=st.sampled_from([1, 2, 3, 5, 20]))
+def test_cut_histories_match_window(spark, rows, part_rows):
     data = [(rid, s, None if m is None or rid % 3 == 0 else T0 + dt.timedelta(minutes=m), t)
             for rid, s, m, t in rows]
     df = spark.createDataFrame(data, "record_id bigint, sensor_id string, event_time timestamp, temperature double")
     cols = ["record_id", "sensor_id", "event_time", "temperature", "prev_temp", "temp_change", "moving_avg_temp",
             "max_recent_temp", "min_recent_temp"]
-    plain = sorted(rolling_features(df, bucket_width=False).select(cols).collect(), key=repr)
-    measured = sorted(rolling_features(df, bucket_rows=bucket_rows).select(cols).collect(), key=repr)
-    assert plain == measured
-
-
-def test_rows_without_time_are_cut_for_a_hot_sensor(spark):
-    from heatwise.operators.features import choose_buckets
-
-    rows = [(i, "HOT", None, float(i % 50) + 1.0) for i in range(400)]
-    rows += [(1000 + i, "HOT", T0 + dt.timedelta(minutes=i), 20.0) for i in range(100)]
-    df = spark.createDataFrame(rows, "record_id bigint, sensor_id string, event_time timestamp, temperature double")
-    plan = choose_buckets(df, "sensor_id", "event_time", "record_id", bucket_rows=50)
-    assert plan.null_width and plan.width
-    cols = ["record_id", "prev_temp", "moving_avg_temp", "max_recent_temp", "min_recent_temp"]
-    plain = sorted(rolling_features(df, bucket_width=False).select(cols).collect())
-    assert sorted(rolling_features(df, bucket_width=plan).select(cols).collect()) == plain
+    plain = sorted(rolling_features(df, part_rows=None).select(cols).collect(), key=repr)
+    cut = sorted(rolling_features(df, part_rows=part_rows).select(cols).collect(), key=repr)
+    assert plain == cut
