@@ -608,22 +608,20 @@ def stream_feature_job(spark: SparkSession, folder: str, out: str | None = None,
                        checkpoint: str | None = None) -> DataFrame:
     """Rolling features per sensor over the stream, with state carried across
     micro-batches and late readings flagged."""
-    from heatwise.streaming.features import stream_features
-    from heatwise.streaming.ingest import decoded_stream, parquet_sink, run_to_end
+    from heatwise.streaming.features import FEATURE_STREAM, stream_features
+    from heatwise.streaming.ingest import read_epochs
 
     out = out or work_path(spark, "stream-features")
-    checkpoint = checkpoint or work_path(spark, "stream-checkpoint")
-    feats = stream_features(decoded_stream(_message_stream(spark, folder)))
-    run_to_end(parquet_sink(feats, out, f"{checkpoint}/features"))
-    return spark.read.schema(feats.schema).parquet(out)
+    stream_features(_message_stream(spark, folder), out, checkpoint or work_path(spark, "stream-checkpoint"))
+    return read_epochs(spark, out, FEATURE_STREAM)
 
 
 def stream_alert_job(spark: SparkSession, folder: str, model_path: str | None = None,
                      store: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Scores streamed feature rows with a saved model (trained on the readings table when
     no path is given) and appends graded alerts to the alert store."""
-    from heatwise.streaming.features import complete_rows, stream_features
-    from heatwise.streaming.ingest import decoded_stream, parquet_sink, run_to_end
+    from heatwise.streaming.features import FEATURE_STREAM, complete_rows, stream_features
+    from heatwise.streaming.ingest import epoch_dir
 
     if model_path is None:
         model_path = work_path(spark, "model")
@@ -631,15 +629,20 @@ def stream_alert_job(spark: SparkSession, folder: str, model_path: str | None =
     model = IsolationForestModel.load(spark, model_path)
     store = store or work_path(spark, "stream-alert-store")
     checkpoint = checkpoint or work_path(spark, "stream-checkpoint")
-    feats = complete_rows(stream_features(decoded_stream(_message_stream(spark, folder))))
-    scored = model.transform(feats)
-    # Each micro-batch is one detector run, so its alerts share the batch's time.
-    found = flagged(scored).withColumns(
-        {
-            "severity": severity("anomaly_score", "is_ml_anomaly"),
-            "detection_method": F.lit(DETECTION_METHOD),
-            "alert_timestamp": F.current_timestamp(),
-        }
-    ).select(*MESSAGE_IDS, *FEATURES, *ALERT_TAIL)
-    run_to_end(parquet_sink(found, store, f"{checkpoint}/alerts", partition_by=["severity"]))
-    return read_alerts(spark, store, found.schema).select(*MESSAGE_IDS, *FEATURES, *ALERT_TAIL)
+
+    def graded(features: DataFrame) -> DataFrame:
+        # Each micro-batch is one detector run, so its alerts share the batch's time.
+        return flagged(model.transform(complete_rows(features))).withColumns(
+            {
+                "severity": severity("anomaly_score", "is_ml_anomaly"),
+                "detection_method": F.lit(DETECTION_METHOD),
+                "alert_timestamp": F.current_timestamp(),
+            }
+        ).select(*MESSAGE_IDS, *FEATURES, *ALERT_TAIL)
+
+    def append(features: DataFrame, epoch: int) -> None:
+        graded(features).write.mode("overwrite").partitionBy("severity").parquet(epoch_dir(store, epoch))
+
+    stream_features(_message_stream(spark, folder), work_path(spark, "stream-features"), checkpoint, append)
+    schema = graded(spark.createDataFrame([], FEATURE_STREAM)).schema
+    return read_alerts(spark, store, schema).select(*MESSAGE_IDS, *FEATURES, *ALERT_TAIL)

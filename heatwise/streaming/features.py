@@ -1,29 +1,30 @@
-"""Rolling features on a stream and scoring of streamed features.
-
-Spark's row-frame window functions are not available on streams, so each sensor's last
-``size - 1`` valid temperatures and the ordering key of its last reading are kept in
-``applyInPandasWithState`` state. Within a micro-batch a sensor's readings are sorted by
-(event_time, partition, offset) and continue from the stored ones. A reading that sorts
-before the stored key (a missing time sorts first, so a reading without a time after
-timed ones is late) cannot be placed: it is emitted with ``is_late`` set and null features, and the state is left
-unchanged. When readings arrive in order across micro-batches, the stream gives the same
-features as the batch job over the whole log.
+"""Rolling features on a stream.
+
+Row-frame windows don't run on streams, so each micro-batch is a batch job: the last two valid
+readings of each sensor come from a small state table, the window continues from them, and the
+next state is written beside the features. Dense sensors are split as in the batch job, so no
+task holds all of a sensor's readings.
+
+A reading that sorts before its sensor's last one by (event_time, partition, offset) can't be
+placed: it is written with ``is_late`` set and null features and leaves the state as it is. A
+missing time sorts first. When readings arrive in order, the stream gives the same features as
+the batch job over the whole log.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from heatwise.functions.validity import is_valid_temperature
+from heatwise.operators.features import rolling_features
+from heatwise.streaming.ingest import decoded_stream, epoch_dir, per_epoch
 
-FEATURE_STREAM = T.StructType(
+COMPUTED = ["prev_temp", "temp_change", "moving_avg_temp", "max_recent_temp", "min_recent_temp"]
+STATE = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
@@ -31,104 +32,59 @@ FEATURE_STREAM = T.StructType(
         T.StructField("event_time", T.TimestampType()),
         T.StructField("temperature", T.DoubleType()),
         T.StructField("prev_temp", T.DoubleType()),
-        T.StructField("temp_change", T.DoubleType()),
-        T.StructField("moving_avg_temp", T.DoubleType()),
-        T.StructField("max_recent_temp", T.DoubleType()),
-        T.StructField("min_recent_temp", T.DoubleType()),
-        T.StructField("is_late", T.BooleanType()),
     ]
 )
-
-STATE = T.StructType(
-    [
-        T.StructField("temps", T.ArrayType(T.DoubleType())),
-        T.StructField("has_key", T.BooleanType()),
-        T.StructField("time_us", T.LongType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-    ]
+FEATURE_STREAM = T.StructType(
+    [*STATE.fields[:5], *[T.StructField(c, T.DoubleType()) for c in COMPUTED], T.StructField("is_late", T.BooleanType())]
 )
-
-
-
-def _continue_features(key, batches: Iterator[pd.DataFrame], state: GroupState, size: int) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(batches), ignore_index=True)
-    k = size - 1
-    if state.exists:
-        temps, has_key, time_us, part, off = state.get
-        temps = list(temps or [])
-        last = (time_us, part, off) if has_key else None
-    else:
-        temps, last = [], None
-    # Microseconds since the epoch; a missing time becomes the smallest integer (NaT),
-    # so it sorts first, as in the batch order.
-    pdf["_t"] = pd.to_datetime(pdf["event_time"]).to_numpy().astype("datetime64[us]").astype(np.int64)
-    pdf = pdf.sort_values(["_t", "partition", "offset"], kind="mergesort").reset_index(drop=True)
-    n = len(pdf)
-    t = pdf["_t"].to_numpy()
-    p = pdf["partition"].to_numpy(dtype=np.int64)
-    o = pdf["offset"].to_numpy(dtype=np.int64)
-    if last is None:
-        late = np.zeros(n, dtype=bool)
-    else:
-        lt, lp, lo = last
-        late = (t < lt) | ((t == lt) & ((p < lp) | ((p == lp) & (o < lo))))
-    # The batch is sorted, so the late rows are a prefix and the rest continue in order.
-    placed = ~late
-    v = pdf["temperature"].to_numpy(dtype=np.float64)[placed]
-    carried = np.asarray(temps[-k:] if k else [], dtype=np.float64)
-    series = np.concatenate([carried, v])
-    c = len(carried)
-    m = len(v)
-    prevs = []
-    for j in range(1, k + 1):
-        idx = np.arange(c, c + m) - j
-        prevs.append(np.where(idx >= 0, series[np.clip(idx, 0, None)], np.nan))
-    frame = np.vstack([*reversed(prevs), v]) if prevs else v[None, :]
-    present = ~np.isnan(frame)
-    total = np.zeros(m)
-    for row in frame:
-        total = total + np.where(np.isnan(row), 0.0, row)
-    out = {
-        "prev_temp": prevs[0] if prevs else np.full(m, np.nan),
-        "temp_change": v - prevs[0] if prevs else np.full(m, np.nan),
-        "moving_avg_temp": total / present.sum(axis=0),
-        "max_recent_temp": np.nanmax(frame, axis=0) if m else np.zeros(0),
-        "min_recent_temp": np.nanmin(frame, axis=0) if m else np.zeros(0),
-    }
-    if m:
-        state.update((series[-k:].tolist() if k else [], True, int(t[placed][-1]), int(p[placed][-1]),
-                      int(o[placed][-1])))
-    full = {name: np.full(n, np.nan) for name in out}
-    for name, values in out.items():
-        full[name][placed] = values
-    result = pd.DataFrame(
-        {
-            "partition": pdf["partition"].astype("int32"),
-            "offset": pdf["offset"].astype("int64"),
-            "sensor_id": pdf["sensor_id"],
-            "event_time": pdf["event_time"],
-            "temperature": pdf["temperature"].astype("float64"),
-            **full,
-            "is_late": late,
-        }
-    )
-    yield result
-
-
-def stream_features(decoded: DataFrame, size: int = 3) -> DataFrame:
-    """Valid decoded readings of a stream with the rolling features of each sensor and an
-    ``is_late`` flag; state is kept per sensor id (null is one group)."""
-    valid = decoded.filter(is_valid_temperature("temperature")).select(
-        "partition", "offset", "sensor_id", "event_time", "temperature"
-    )
-
-    def step(key, batches, state):
-        return _continue_features(key, batches, state, size)
-
-    return valid.groupBy("sensor_id").applyInPandasWithState(
-        step, FEATURE_STREAM, STATE, "append", GroupStateTimeout.NoTimeout
-    )
+PLACE = ["event_time", "partition", "offset"]
+
+
+def continue_features(readings: DataFrame, state: DataFrame) -> DataFrame:
+    """Features of a micro-batch of valid readings after the readings in ``state``."""
+    last = state.select(F.col("sensor_id").alias("of"), F.struct(*PLACE).alias("last"))
+    rows = readings.join(last, F.col("sensor_id").eqNullSafe(F.col("of")), "left").withColumn(
+        "is_late", F.coalesce(F.struct(*PLACE) < F.col("last"), F.lit(False))
+    ).select(*readings.columns, "is_late")
+    earlier = state.select("*", F.posexplode(F.array("prev_temp", "temperature")).alias("step", "value")).where("value is not null")
+    earlier = earlier.select("partition", "offset", "sensor_id", "event_time", F.col("value").alias("temperature"), "step")
+    placed = rows.where("not is_late").drop("is_late").withColumn("step", F.lit(2))
+    features = rolling_features(earlier.unionByName(placed), order=("partition", "offset", "step")).where("step = 2")
+    late = rows.where("is_late").select("*", *[F.lit(None).cast("double").alias(c) for c in COMPUTED])
+    return features.withColumn("is_late", F.lit(False)).select(FEATURE_STREAM.names).unionByName(late.select(FEATURE_STREAM.names))
+
+
+def next_state(features: DataFrame, state: DataFrame) -> DataFrame:
+    """The last placed reading of each sensor, with the temperature before it."""
+    rows = state.unionByName(features.where("not is_late").select(STATE.names))
+    last = F.max_by(F.struct(*[c for c in STATE.names if c != "sensor_id"]), F.struct(*PLACE))
+    return rows.groupBy("sensor_id").agg(last.alias("last")).select("sensor_id", "last.*").select(STATE.names)
+
+
+def stream_features(records: DataFrame, out: str, checkpoint: str, then: Callable[[DataFrame, int], None] | None = None) -> None:
+    """Writes the features of all valid readings of a stream of topic records to ``out``, a
+    folder per micro-batch, and hands each micro-batch's rows and number to ``then``.
+
+    The state is kept under ``checkpoint``, also a folder per micro-batch: one that is replayed
+    after a failure starts from the same state and replaces its own output.
+    """
+    states = f"{checkpoint}/sensor-state"
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        if epoch:
+            state = spark.read.schema(STATE).parquet(epoch_dir(states, epoch - 1))
+        else:
+            state = spark.createDataFrame([], STATE)
+        readings = decoded_stream(batch).where(is_valid_temperature("temperature"))
+        readings = readings.select("partition", "offset", "sensor_id", "event_time", "temperature")
+        continue_features(readings, state).write.mode("overwrite").parquet(epoch_dir(out, epoch))
+        features = spark.read.schema(FEATURE_STREAM).parquet(epoch_dir(out, epoch))
+        next_state(features, state).write.mode("overwrite").parquet(epoch_dir(states, epoch))
+        if then:
+            then(features, epoch)
+
+    per_epoch(records, f"{checkpoint}/features", write)
 
 
 def complete_rows(features: DataFrame) -> DataFrame:

@@ -49,14 +49,7 @@ def decode_error_stream(records: DataFrame) -> DataFrame:
     return msg.message_decode_errors(records)
 
 
-def parquet_sink(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None) -> DataStreamWriter:
-    writer = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.outputMode("append")
-
-
-def _per_epoch(records: DataFrame, checkpoint: str, write) -> None:
+def per_epoch(records: DataFrame, checkpoint: str, write) -> None:
     """Runs one query whose every micro-batch is read once and handed to ``write(batch,
     epoch)``. The batch is persisted while its outputs are written, so one read of the
     source (one consumer of the topic) feeds every output. Outputs go to per-epoch folders
@@ -73,7 +66,7 @@ def _per_epoch(records: DataFrame, checkpoint: str, write) -> None:
     run_to_end(records.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step))
 
 
-def _epoch_dir(root: str, epoch: int) -> str:
+def epoch_dir(root: str, epoch: int) -> str:
     return f"{root.rstrip('/')}/epoch={epoch}"
 
 
@@ -90,10 +83,10 @@ def ingest(records: DataFrame, out: str, quarantine: str, checkpoint: str) -> No
     reason) to ``quarantine``, both from one read of each micro-batch."""
 
     def write(batch: DataFrame, epoch: int) -> None:
-        decoded_stream(batch).write.mode("overwrite").parquet(_epoch_dir(out, epoch))
-        decode_error_stream(batch).write.mode("overwrite").parquet(_epoch_dir(quarantine, epoch))
+        decoded_stream(batch).write.mode("overwrite").parquet(epoch_dir(out, epoch))
+        decode_error_stream(batch).write.mode("overwrite").parquet(epoch_dir(quarantine, epoch))
 
-    _per_epoch(records, f"{checkpoint}/ingest", write)
+    per_epoch(records, f"{checkpoint}/ingest", write)
 
 
 def archive(records: DataFrame, out: str, quarantine: str, checkpoint: str) -> None:
@@ -101,10 +94,10 @@ def archive(records: DataFrame, out: str, quarantine: str, checkpoint: str) -> N
     undecodable messages aside, from one read of each micro-batch."""
 
     def write(batch: DataFrame, epoch: int) -> None:
-        decoded_stream(batch).write.mode("overwrite").options(**JSON_OPTIONS).json(_epoch_dir(out, epoch))
-        decode_error_stream(batch).write.mode("overwrite").parquet(_epoch_dir(quarantine, epoch))
+        decoded_stream(batch).write.mode("overwrite").options(**JSON_OPTIONS).json(epoch_dir(out, epoch))
+        decode_error_stream(batch).write.mode("overwrite").parquet(epoch_dir(quarantine, epoch))
 
-    _per_epoch(records, f"{checkpoint}/archive", write)
+    per_epoch(records, f"{checkpoint}/archive", write)
 
 
 def read_json_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -119,17 +112,18 @@ def split_valid(records: DataFrame, out: str, quarantine: str, checkpoint: str)
         decoded = decoded_stream(batch).withColumn("reason", invalid_reason("temperature")).persist()
         try:
             decoded.filter(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(
-                _epoch_dir(out, epoch))
-            decoded.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(_epoch_dir(quarantine, epoch))
+                epoch_dir(out, epoch))
+            decoded.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(epoch_dir(quarantine, epoch))
         finally:
             decoded.unpersist()
 
-    _per_epoch(records, f"{checkpoint}/valid", write)
+    per_epoch(records, f"{checkpoint}/valid", write)
 
 
 def running_summary(records: DataFrame, out: str, checkpoint: str) -> None:
     """Per-sensor message count and temperature statistics kept in checkpointed state;
-    each micro-batch rewrites the current totals to ``out``."""
+    each micro-batch writes the current totals to a folder of its own in ``out``, so a reader
+    never finds them half written."""
     t = F.col("temperature")
     real = F.when(~F.isnan(t), t)
     totals = decoded_stream(records).groupBy("sensor_id").agg(
@@ -141,8 +135,7 @@ def running_summary(records: DataFrame, out: str, checkpoint: str) -> None:
     )
 
     def publish(batch: DataFrame, epoch: int) -> None:
-        # Complete mode hands every epoch the whole table, so overwriting is idempotent.
-        batch.write.mode("overwrite").parquet(out)
+        batch.write.mode("overwrite").parquet(epoch_dir(out, epoch))
 
     writer = (
         totals.writeStream.outputMode("complete")
@@ -153,7 +146,10 @@ def running_summary(records: DataFrame, out: str, checkpoint: str) -> None:
 
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(
+    """The totals after the last micro-batch that :func:`running_summary` wrote to ``path``."""
+    epochs = spark.read.parquet(path)
+    latest = epochs.agg(F.max("epoch")).first()[0]
+    return epochs.where(F.col("epoch") == F.lit(latest)).select(
         "sensor_id",
         F.col("messages").cast("bigint").alias("messages"),
         F.col("readings").cast("bigint").alias("readings"),

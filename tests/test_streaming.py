@@ -8,12 +8,14 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from heatwise.operators.features import rolling_features
+from heatwise.operators.features import feature_matrix, rolling_features
+from heatwise.operators.forest import fit_forest
 from heatwise.operators.readings import valid_readings
+from heatwise.plans import jobs
 from heatwise.sources.messages import decode_messages
 from heatwise.streaming.features import stream_features
 from heatwise.schemas import DECODED_MESSAGES
-from heatwise.streaming.ingest import decoded_stream, file_stream, ingest, parquet_sink, read_epochs, run_to_end
+from heatwise.streaming.ingest import file_stream, ingest, read_epochs, read_summary, running_summary
 
 ARROW = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
                    ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC"))])
@@ -36,8 +38,7 @@ def write_file(folder, index, rows):
 
 
 def run_features(spark, folder, out, checkpoint):
-    feats = stream_features(decoded_stream(file_stream(spark, folder, max_files_per_trigger=1)))
-    run_to_end(parquet_sink(feats, out, checkpoint))
+    stream_features(file_stream(spark, folder, max_files_per_trigger=1), out, checkpoint)
 
 
 def test_stream_features_equal_batch_across_restart(spark, tmp):
@@ -85,3 +86,27 @@ def test_ingest_restart_neither_loses_nor_repeats(spark, tmp):
     assert got.columns == DECODED_MESSAGES.fieldNames()
     expected = decode_messages(spark.read.parquet(src))
     assert sorted(got.collect()) == sorted(expected.select(got.columns).collect())
+
+
+def test_stream_jobs_read_part_files_and_write_alerts(spark, tmp):
+    # 300 steady readings and one far off; made up for the test.
+    rows = [message(i, i // 6, 20.0 + i % 3 / 10) for i in range(300)] + [message(300, 55, 390.0)]
+    for i in range(3):
+        write_file(f"{tmp}/sensor_messages.parquet", i, rows[i * 100 : i * 100 + 100 + i // 2])
+    features = jobs.stream_feature_job(spark, tmp)
+    assert features.count() == 301 and features.where("is_late").count() == 0
+    model = fit_forest(feature_matrix(features, ids=["partition", "offset"]), ids=["partition", "offset"])
+    model.save(spark, f"{tmp}/model")
+    alerts = jobs.stream_alert_job(spark, tmp, model_path=f"{tmp}/model", store=f"{tmp}/alerts").collect()
+    assert 300 in {a["offset"] for a in alerts} and len(alerts) <= 16
+    assert min(alerts, key=lambda a: a["anomaly_score"])["offset"] == 300
+    assert len({a["alert_timestamp"] for a in alerts}) == 1
+
+
+def test_running_summary_keeps_the_last_totals(spark, tmp):
+    rows = [message(0, 1, 10.0), message(1, 2, 30.0), message(2, 3, None), message(3, 4, 5.0, "B")]
+    source = f"{tmp}/src"
+    for restart in (rows[:2], rows[2:]):
+        write_file(source, restart[0]["offset"], restart)
+        running_summary(file_stream(spark, source), f"{tmp}/out", f"{tmp}/ck")
+    assert {tuple(r) for r in read_summary(spark, f"{tmp}/out").collect()} == {("A", 3, 2, 20.0, 30.0, 10.0), ("B", 1, 1, 5.0, 5.0, 5.0)}
