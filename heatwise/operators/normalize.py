@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatwise.functions.timeparse import parse_event_time
+from heatwise.functions.validity import invalid_reason
 
 CANONICAL = [
     ("source", "string"),
@@ -69,3 +70,23 @@ def normalize(readings: DataFrame | None = None, messages: DataFrame | None = No
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def unusable_readings(rows: DataFrame) -> DataFrame:
+    """Canonical rows without a valid temperature or a time, with the ``reason``."""
+    reason = F.coalesce(invalid_reason("temperature"), F.when(F.col("event_time").isNull(), F.lit("no_time")))
+    return rows.withColumn("reason", reason).where("reason is not null")
+
+
+def merged_readings(rows: DataFrame) -> DataFrame:
+    """One row per reading (sensor id as exact text, time and temperature) of canonical rows with
+    a valid temperature and a time: its UTC day, how many rows were merged, their sources in
+    alphabetical order, and any value that a copy has for the other columns."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros("event_time") / 86_400_000_000).cast("int"))
+    others = ["humidity", "pressure_hpa", "location", "device_status"]
+    usable = rows.where(invalid_reason("temperature").isNull() & F.col("event_time").isNotNull())
+    return usable.groupBy("sensor_id", "event_time", "temperature").agg(
+        F.count("*").alias("copies"),
+        F.sort_array(F.collect_set("source")).alias("sources"),
+        *[F.max(c).alias(c) for c in others],
+    ).select("sensor_id", "event_time", "temperature", day.alias("day"), "copies", "sources", *others)

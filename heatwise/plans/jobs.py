@@ -19,6 +19,8 @@ from heatwise.operators.alerts import alerts as flagged
 from heatwise.operators.alerts import anomaly_rate as rate
 from heatwise.operators.alerts import run_time, severity_counts, stamp
 from heatwise.operators.alerts import top_alerts as lowest_alerts
+from heatwise.operators.episodes import alert_episodes as episodes
+from heatwise.operators.episodes import sensor_silence
 from heatwise.operators.features import feature_matrix as to_matrix
 from heatwise.operators.features import rolling_features as rolling
 from heatwise.operators.features import sensor_state_snapshot as snapshot
@@ -310,6 +312,11 @@ def alert_severity_counts(spark: SparkSession, folder: str) -> DataFrame:
     return severity_counts(_reading_detection(spark, folder).alerts)
 
 
+def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive alerts of a sensor merged into incidents."""
+    return episodes(_reading_detection(spark, folder).scored)
+
+
 # ---- CSV exports --------------------------------------------------------------------
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -544,6 +551,27 @@ def normalize_readings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def reading_history_job(spark: SparkSession, folder: str, out: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """The readings of all four sources as one history without duplicates, stored by UTC day;
+    rows without a valid temperature or time go to ``quarantine`` with the reason. Running it
+    again replaces both."""
+    from heatwise.operators.normalize import merged_readings, unusable_readings
+
+    out = out or work_path(spark, "reading-history")
+    rows = materialize(normalize_readings(spark, folder), "normalized-readings")
+    unusable_readings(rows).write.mode("overwrite").parquet(quarantine or work_path(spark, "unusable-readings"))
+    history = merged_readings(rows)
+    by_day = history.repartitionByRange("day", "sensor_id", "event_time")  # few files a day, busy days split
+    by_day.write.mode("overwrite").partitionBy("day").parquet(out)
+    return spark.read.schema(history.schema).parquet(out).select(history.columns)
+
+
+def sensor_silence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, the time since its last reading by any source and its longest gap."""
+    rows = normalize_readings(spark, folder).select("sensor_id", "event_time")
+    return sensor_silence(materialize(rows, "reading-times"))
+
+
 # ---- streams ------------------------------------------------------------------------
 
 def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
