@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatwise.functions.json_fields import text_field
+from heatwise.functions.json_fields import computed_once, text_field
 from heatwise.operators.history import PART, PART_ROWS, split_history
 from heatwise.sources.messages import message_record
 
@@ -15,29 +15,19 @@ def redelivered_messages(messages: DataFrame) -> DataFrame:
     hold more than one message: first partition and offset in append order (timestamp,
     partition, offset), copies, latest append time and the decoded sensor id.
 
-    One hash aggregation keyed by (key, value); partial aggregation combines copies map-side.
+    One hash aggregation keyed by (key, value); only values that repeat are decoded.
     """
-    joined = messages.withColumn("record", message_record(F.col("value"))).filter("record is not null").select(
-        "key", "value", "timestamp", "partition", "offset",
-        text_field(F.col("record"), "sensor_id").alias("sensor_id"),
-    )
     first = F.min(F.struct("timestamp", "partition", "offset"))
-    return (
-        joined.groupBy("key", "value")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            first.alias("_first"),
-            F.max("timestamp").alias("last_append_time"),
-            F.first("sensor_id", ignorenulls=True).alias("sensor_id"),
-        )
-        .filter(F.col("copies") > 1)
-        .select(
-            F.col("_first.partition").alias("first_partition"),
-            F.col("_first.offset").alias("first_offset"),
-            F.col("copies").cast("bigint").alias("copies"),
-            "last_append_time",
-            "sensor_id",
-        )
+    groups = messages.groupBy("key", "value").agg(
+        F.count(F.lit(1)).cast("bigint").alias("copies"), first.alias("first"), F.max("timestamp").alias("last_append_time")
+    )
+    repeated = computed_once(groups.where("copies > 1"), "record", message_record(F.col("value")))
+    return repeated.where("record is not null").select(
+        F.col("first.partition").alias("first_partition"),
+        F.col("first.offset").alias("first_offset"),
+        "copies",
+        "last_append_time",
+        text_field(F.col("record.sensor_id")).alias("sensor_id"),
     )
 
 

@@ -16,25 +16,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwise.functions.json_fields import (
-    WHITE_SPACE, has_field, integer_field, json_object, json_objects, number_field, text_field,
+    WHITE_SPACE, computed_once, integer_field, json_object, json_objects, number_field, text_field,
 )
 
+FIELDS = ("record_id", "sensor_id", "temperature_celsius", "temperature", "humidity_percent", "humidity",
+          "pressure_hpa", "timestamp", "location", "device_status")
 RECORD_COLUMNS = ["path", "position", "record_id", "sensor_id", "temperature", "humidity",
                   "pressure_hpa", "timestamp", "location", "device_status"]
 
 
 def _objects(files: DataFrame) -> DataFrame:
-    """Adds ``_objects``: every record as a variant, or null when the file does not parse."""
+    """Adds ``_objects``: the fields of every record, or null when the file does not parse."""
     text = F.col("content").cast("string")
     is_array = F.btrim(text, F.lit(WHITE_SPACE)).startswith("[")
     lines = F.filter(F.split(text, "\n", -1), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
-    records = F.transform(lines, json_object)
+    records = F.transform(lines, lambda line: json_object(line, FIELDS))
     objects = (
         F.when((F.col("length") == 0) | ~F.is_valid_utf8(text), F.lit(None))
-        .when(is_array, json_objects(text))
-        .when(F.forall(records, lambda record: record.isNotNull()), records)
+        .when(is_array, json_objects(text, FIELDS))
+        .otherwise(F.get(F.filter(F.array(records), lambda found: F.forall(found, lambda record: record.isNotNull())), 0))
     )
-    return files.withColumn("_objects", objects)
+    return computed_once(files, "_objects", objects)
 
 
 def json_archive_scan(files: DataFrame) -> DataFrame:
@@ -44,19 +46,19 @@ def json_archive_scan(files: DataFrame) -> DataFrame:
     record = F.col("record")
 
     def either(primary: str, fallback: str):
-        return F.when(has_field(record, primary), number_field(record, primary)).otherwise(number_field(record, fallback))
+        return F.when(record[primary].isNotNull(), number_field(record[primary])).otherwise(number_field(record[fallback]))
 
     return _objects(files).select("path", F.posexplode("_objects").alias("pos", "record")).select(
         "path",
         (F.col("pos") + 1).cast("bigint").alias("position"),
-        integer_field(record, "record_id").alias("record_id"),
-        text_field(record, "sensor_id").alias("sensor_id"),
+        integer_field(record["record_id"]).alias("record_id"),
+        text_field(record["sensor_id"]).alias("sensor_id"),
         either("temperature_celsius", "temperature").alias("temperature"),
         either("humidity_percent", "humidity").alias("humidity"),
-        number_field(record, "pressure_hpa").alias("pressure_hpa"),
-        text_field(record, "timestamp").alias("timestamp"),
-        text_field(record, "location").alias("location"),
-        text_field(record, "device_status").alias("device_status"),
+        number_field(record["pressure_hpa"]).alias("pressure_hpa"),
+        text_field(record["timestamp"]).alias("timestamp"),
+        text_field(record["location"]).alias("location"),
+        text_field(record["device_status"]).alias("device_status"),
     )
 
 

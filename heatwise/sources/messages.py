@@ -12,16 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from heatwise.functions.encoding import reading_message
-from heatwise.functions.json_fields import json_object, number_field, text_field
+from heatwise.functions.json_fields import computed_once, json_object, number_field, text_field
 from heatwise.functions.timeparse import parse_event_time
 
 TOPIC = "temp-data"
+FIELDS = ("sensor_id", "temperature", "timestamp", "unit")
 
 
 def message_record(value: Column) -> Column:
-    """The value's JSON object as a variant, or null when the message cannot be decoded."""
+    """The fields of the value's JSON object, or null when the message cannot be decoded."""
     text = value.cast("string")
-    return F.when(F.is_valid_utf8(text), json_object(text))
+    return F.when(F.is_valid_utf8(text), json_object(text, FIELDS))
 
 
 def decode_reason(value: Column | str = "value") -> Column:
@@ -38,24 +39,25 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """One canonical reading per decodable message, redeliveries included: partition,
     offset, append_time, sensor_id, temperature, timestamp, unit, event_time. A field of
     the wrong JSON kind is null; no validity filter is applied."""
-    decoded = messages.withColumn("record", message_record(F.col("value")))
-    record = F.col("record")
-    return decoded.where(record.isNotNull()).select(
+    sent = messages.select("partition", "offset", F.col("timestamp").alias("append_time"), "value")
+    decoded = computed_once(sent, "record", message_record(F.col("value"))).where("record is not null")
+    fields = decoded.select(
         "partition",
         "offset",
-        F.col("timestamp").alias("append_time"),
-        text_field(record, "sensor_id").alias("sensor_id"),
-        number_field(record, "temperature").alias("temperature"),
-        text_field(record, "timestamp").alias("timestamp"),
-        text_field(record, "unit").alias("unit"),
-    ).withColumn("event_time", parse_event_time("timestamp"))
+        "append_time",
+        text_field(F.col("record.sensor_id")).alias("sensor_id"),
+        number_field(F.col("record.temperature")).alias("temperature"),
+        text_field(F.col("record.timestamp")).alias("timestamp"),
+        text_field(F.col("record.unit")).alias("unit"),
+    )
+    return fields.withColumn("event_time", parse_event_time("timestamp"))
 
 
 def message_decode_errors(messages: DataFrame) -> DataFrame:
     """The quarantine list: partition, offset, length of the value (null for null) and
     reason ``null_value``, ``invalid_utf8`` or ``not_json_object``."""
     return (
-        messages.select("partition", "offset", "value", decode_reason("value").alias("reason"))
+        computed_once(messages.select("partition", "offset", "value"), "reason", decode_reason("value"))
         .filter(F.col("reason").isNotNull())
         .select("partition", "offset", F.length("value").cast("bigint").alias("length"), "reason")
     )

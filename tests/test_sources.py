@@ -123,7 +123,8 @@ def test_decode_and_quarantine(spark):
     ('{"sensor_id": "A"}{"sensor_id": "B"}', None),
     ('{"sensor_id": "A"}, {"sensor_id": "B"}', None),
     ('{"sensor_id": "A"}]{}', None),
-    ('{"sensor_id": "A", "sensor_id": "B"}', None),
+    ('{"sensor_id": "A", "sensor_id": "B"}', ("B", None)),
+    ('{"note": {"a": 1, "a": 2}, "temperature": 1.5}', (None, 1.5)),
     ('{"sensor_id": "A\tB"}', None),
     ("{'sensor_id': 'A'}", None),
     ("[1]", None),
@@ -136,6 +137,21 @@ def test_messages_are_read_strictly(spark, value, expected):
     assert messages.message_decode_errors(df).count() == (expected is None)
 
 
+def parses(df):
+    """How often the optimized plan reads JSON."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("from_json")
+
+
+def test_each_message_and_file_is_parsed_once(spark, sf0001):
+    log = spark.read.parquet(f"{sf0001}/sensor_messages.parquet")
+    valid = messages.decode_messages(log).where("temperature > 0 and event_time is not null and sensor_id is not null")
+    assert parses(valid) == 1
+    assert parses(messages.message_decode_errors(log)) == 1
+    # A file is either an array or lines, hence two formulas of which one runs.
+    listing = spark.read.parquet(f"{sf0001}/archive_files.parquet")
+    assert parses(archive.json_archive_scan(listing).where("temperature > 0")) == 2
+
+
 @pytest.mark.parametrize("sensor,temp,ts", [
     ("KILN-00100012", 23.4, "2025-09-03T14:22:05.123456"),
     (None, None, None),
