@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwise.llm import bpe, mixing, quality, selection, toxicity, warc
+from heatwise.llm.common_lines import drop_common_lines
 from heatwise.llm.main_text import extract_main_text
 from heatwise.llm.ngram_join import near_duplicates
 from heatwise.session import stored, table_path, work_path
@@ -108,3 +109,10 @@ def page_archives(spark: SparkSession, folder: str, archives: str | None = None)
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document enter a mix of one and a half times all words."""
     return mixing.mixture(_documents(spark, folder))
+
+
+def line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that ten documents or more share; a digest stands for
+    what is left."""
+    rows = drop_common_lines(_documents(spark, folder))
+    return rows.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))

@@ -93,14 +93,15 @@ def text_slices(texts: pa.Array, limit: int = BLOCK) -> Iterator[pa.Array]:
         i = j
 
 
-def words_of(texts: pa.Array) -> Words:
-    """The words of every text of an Arrow string array; a null text has none."""
+def words_of(texts: pa.Array, separators: np.ndarray = _SPACE) -> Words:
+    """The words of every text of an Arrow string array; a null text has none. ``separators`` says
+    for each of the 256 bytes whether it lies between words."""
     texts = pa.concat_arrays([texts.fill_null("").cast(pa.large_string())])
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
     data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data and offsets[-1] else np.empty(0, np.uint8)
     offsets = offsets - offsets[0]
-    inside = ~_SPACE[data]
+    inside = ~separators[data]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
