@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from heatwise.llm import bpe, mixing, quality, selection, toxicity, warc
+from heatwise.llm import bpe, lexical_search, mixing, quality, selection, toxicity, warc
 from heatwise.llm.common_lines import drop_common_lines
 from heatwise.llm.main_text import extract_main_text
 from heatwise.llm.ngram_join import near_duplicates
@@ -116,3 +116,10 @@ def line_removal(spark: SparkSession, folder: str) -> DataFrame:
     what is left."""
     rows = drop_common_lines(_documents(spark, folder))
     return rows.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, which shows whether the corpus
+    holds it."""
+    items = spark.read.parquet(table_path(folder, "benchmark"))
+    return lexical_search.search(lexical_search.build_index(_documents(spark, folder)), items)
