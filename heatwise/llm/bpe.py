@@ -26,7 +26,7 @@ from heatwise.llm.text import text_slices, with_id
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 PAIR_BITS, PLACE_BITS = 20, 32
 PLACES = (1 << PLACE_BITS) - 1
-KEPT_PIECES = 1 << 19  # encoded pieces a task remembers
+KEPT_PIECES = 1 << 17  # encoded pieces a worker remembers, of about 250 bytes each
 LONG_TEXT = 1 << 20
 
 

@@ -41,7 +41,8 @@ def quality_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements and rule failures of every document, and whether the standard policy keeps
     it."""
     rows = quality.ledger(_documents(spark, folder))
-    return rows.withColumn("base_failed", ~quality.passes("base")).withColumn("kept", quality.passes("standard"))
+    verdicts = [(~quality.passes("base")).alias("base_failed"), quality.passes("standard").alias("kept")]
+    return rows.select("doc_id", *quality.MEASURES, *verdicts, "failures")
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

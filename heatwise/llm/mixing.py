@@ -128,7 +128,7 @@ def mixture(
 
     Sources in code point order, null last, weigh ``weights`` in turn. Returns one row per
     input row: the id, ``size`` (words of the text), ``source_size``, ``target`` (words wanted
-    of its source), ``copies`` and ``taken`` (size times copies). No row is taken more than
+    of its source), ``taken`` (size times copies) and ``copies``. No row is taken more than
     ``max_copies`` times. A null text has size 0. Rows that are wholly equal share a hash
     point, so they are taken alike. Other columns are ignored; an empty table gives no rows.
     """
@@ -139,7 +139,7 @@ def mixture(
     sizes = stored(sizes, "text-sizes")
     rows = with_plan(sizes, mixing_plan(sizes, weights, share, max_copies)).withColumn("copies", copies())
     return rows.select(
-        F.col("id").alias(id_column), "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken")
+        F.col("id").alias(id_column), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "copies"
     )
 
 

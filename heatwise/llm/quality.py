@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from heatwise.llm.text import Words, shingles, text_slices, with_id, words_of
+from heatwise.llm.text import Words, shingles, text_slices, words_of
 
 SYMBOLS = "#*$%&|<>"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -115,12 +116,13 @@ def ledger(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text"
     and null ids are measured like any other; other columns are ignored.
     """
 
-    def measured(batches):
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([batch.column(0), *map(pa.array, measure(batch.column(1)))], ["id", *MEASURES])
+    kinds = T.StructType([T.StructField(m, T.LongType()) for m in MEASURES])
 
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    rows = texts.mapInArrow(measured, with_id(texts, ", ".join(f"{m} bigint" for m in MEASURES)))
+    @F.arrow_udf(kinds)  # only the text goes to Python, and the row stays where it is
+    def measured(texts: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays([pa.array(column) for column in measure(texts)], list(MEASURES))
+
+    rows = docs.select(F.col(id_column).alias("id"), measured(F.col(text_column)).alias("found")).select("id", "found.*")
     bits = [F.when(F.expr(r.fails), F.lit(1 << r.bit)).otherwise(F.lit(0)).cast("bigint") for r in rules]
     return rows.select(F.col("id").alias(id_column), *MEASURES, sum(bits[1:], bits[0]).alias("failures"))
 
