@@ -81,7 +81,8 @@ def encoded_documents(spark: SparkSession, folder: str, vocabulary_path: str | N
 def token_digests(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     """Encodes and decodes the texts of ``docs``; digests tell whether two runs agree."""
     vocabulary = bpe.read_vocabulary(vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
-    rows = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
+    tokens = stored(bpe.encode(docs, vocabulary), "tokens")  # so that no task needs two Python workers
+    rows = bpe.decode(tokens, vocabulary)
     return rows.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
