@@ -9,6 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +22,13 @@ from heatwise.operators.alerts import run_time, severity_counts, stamp
 from heatwise.operators.alerts import top_alerts as lowest_alerts
 from heatwise.operators.episodes import alert_episodes as episodes
 from heatwise.operators.episodes import sensor_silence
+from heatwise.operators.feature_table import FEATURES as FEATURE_COLUMNS
+from heatwise.operators.feature_table import FeatureTable
 from heatwise.operators.features import feature_matrix as to_matrix
 from heatwise.operators.features import rolling_features as rolling
 from heatwise.operators.features import sensor_state_snapshot as snapshot
 from heatwise.operators.forest import IsolationForestModel, fit_forest, with_raw_scores
+from heatwise.operators.latest import with_latest
 from heatwise.operators.messages import late_message_report as late_report
 from heatwise.operators.messages import redelivered_messages as redelivered
 from heatwise.operators.quantile import approx_quantile, exact_quantile
@@ -317,6 +321,20 @@ def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return episodes(_reading_detection(spark, folder).scored)
 
 
+def alert_location_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each alert with the location and device status that the archive has for its sensor at that
+    time. Letter case and spaces around a sensor id don't matter."""
+    def sensor(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("sensor", F.translate(F.trim("sensor_id"), ascii_lowercase, ascii_uppercase))
+
+    found = readings_to_alerts_job(spark, folder)
+    records = with_event_time(json_archive_scan(spark, folder).where("location is not null"))
+    records = sensor(records).select("sensor", "event_time", "path", "position", "location", "device_status", F.col("event_time").alias("located_at"))
+    alerts = sensor(found.select(*READING_IDS, "temperature", "anomaly_score", "severity"))
+    take = ["location", "device_status", "located_at"]
+    return with_latest(alerts, records, "sensor", "event_time", ["path", "position"], take).drop("sensor")
+
+
 # ---- CSV exports --------------------------------------------------------------------
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -517,6 +535,21 @@ def features_from_messages(spark: SparkSession, folder: str) -> DataFrame:
                         "temp_change", "moving_avg_temp", "max_recent_temp", "min_recent_temp")
 
 
+def feature_table_refresh_job(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Keeps a stored feature table current: the messages of each day on which they arrived are a
+    batch of their own, and late ones also correct the stored rows that follow them. With a ``table``
+    folder of an earlier run, only days that it lacks are applied."""
+    columns = ["partition", "offset", "sensor_id", "event_time", "temperature"]
+    added = F.date_from_unix_date(F.floor(F.unix_micros("append_time") / 86_400_000_000).cast("int")).alias("added")
+    log = work_path(spark, "messages-by-day")
+    keep_valid(decoded_messages(spark, folder)).select(*columns, added, added.alias("day")).write.partitionBy("day").parquet(log)
+    messages = spark.read.parquet(log)
+    features = FeatureTable(spark, table or work_path(spark, "feature-table"))
+    for row in messages.select("day").distinct().orderBy("day").collect():
+        features.apply(messages.where(F.col("day") == F.lit(row["day"])), str(row["day"]))
+    return features.read().select(*columns, *FEATURE_COLUMNS, "changed_on")
+
+
 def feature_drift_report(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """How far the features of the message log have moved from those a saved detector was
     trained on (trained on the readings first when no path is given), to tell when to refit."""
