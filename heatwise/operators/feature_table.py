@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from heatwise.operators.features import rolling_features
+from heatwise.operators.history import PART_ROWS
 from heatwise.sources.commits import CommitLog
 
 SIZE = 3  # readings that a row is computed from
@@ -34,10 +35,11 @@ def day_of(time: str = "event_time"):
 def with_features(readings: DataFrame) -> DataFrame:
     """Readings with their features and ``changed_on``, the latest day on which one of the readings
     that a row is computed from was added."""
+    part_rows = PART_ROWS if readings.count() > PART_ROWS else None  # a small batch has no long history
     days = readings.withColumn("added_day", F.unix_date("added").cast("double"))
-    latest = rolling_features(days, order=ORDER, value="added_day", size=SIZE)
+    latest = rolling_features(days, order=ORDER, value="added_day", size=SIZE, part_rows=part_rows)
     changed = F.date_from_unix_date(F.col("max_recent_temp").cast("int")).alias("changed_on")
-    return rolling_features(latest.select(*readings.columns, changed), order=ORDER, size=SIZE)
+    return rolling_features(latest.select(*readings.columns, changed), order=ORDER, size=SIZE, part_rows=part_rows)
 
 
 class FeatureTable:

@@ -13,6 +13,7 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from heatwise.functions.grading import DETECTION_METHOD, severity
 from heatwise.operators import archive as arch
@@ -40,7 +41,7 @@ from heatwise.operators.scaling import (
 from heatwise.operators.summaries import daily_sensor_summary as daily
 from heatwise.operators.summaries import stage_counts as counts_by_stage
 from heatwise.operators.summaries import temperature_summary as summarize
-from heatwise.schemas import EXPORT_FEATURE_TABLE, FEATURE_TABLE, FEATURES
+from heatwise.schemas import ALERT_LIST, EXPORT_FEATURE_TABLE, FEATURE_TABLE, FEATURES
 from heatwise.session import read_table, spread, table_path, work_path
 from heatwise.sources import archive as archive_src
 from heatwise.sources import exports
@@ -680,9 +681,8 @@ def stream_feature_job(spark: SparkSession, folder: str, out: str | None = None,
 def stream_alert_job(spark: SparkSession, folder: str, model_path: str | None = None,
                      store: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Scores streamed feature rows with a saved model (trained on the readings table when
-    no path is given) and appends graded alerts to the alert store."""
+    no path is given) and adds graded alerts to the alert store, which batch jobs may share."""
     from heatwise.streaming.features import FEATURE_STREAM, complete_rows, stream_features
-    from heatwise.streaming.ingest import epoch_dir
 
     if model_path is None:
         model_path = work_path(spark, "model")
@@ -702,8 +702,24 @@ def stream_alert_job(spark: SparkSession, folder: str, model_path: str | None =
         ).select(*MESSAGE_IDS, *FEATURES, *ALERT_TAIL)
 
     def append(features: DataFrame, epoch: int) -> None:
-        graded(features).write.mode("overwrite").partitionBy("severity").parquet(epoch_dir(store, epoch))
+        # Named by its checkpoint, so a replayed micro-batch replaces itself and no other stream's.
+        write_alerts(graded(features), store, run="stream", batch=f"{checkpoint}/{epoch}")
 
     stream_features(_message_stream(spark, folder), work_path(spark, "stream-features"), checkpoint, append)
     schema = graded(spark.createDataFrame([], FEATURE_STREAM)).schema
-    return read_alerts(spark, store, schema).select(*MESSAGE_IDS, *FEATURES, *ALERT_TAIL)
+    stored = read_alerts(spark, store, T.StructType([*schema, T.StructField("run", T.StringType())]))
+    return stored.where("run = 'stream'").select(*MESSAGE_IDS, *FEATURES, *ALERT_TAIL)
+
+
+def alert_store_job(spark: SparkSession, folder: str, store: str | None = None, model_path: str | None = None,
+                    checkpoint: str | None = None) -> DataFrame:
+    """The alerts of the readings table and of the message stream in one store, both graded by one
+    saved model. Running it again on the same paths leaves each alert stored once."""
+    store, checkpoint = store or work_path(spark, "alert-store"), checkpoint or work_path(spark, "stream-checkpoint")
+    if model_path is None:
+        model_path = work_path(spark, "model")
+        forest_train_job(spark, folder, model_path)
+    scored = IsolationForestModel.load(spark, model_path).transform(feature_matrix(spark, folder))
+    write_alerts(flagged(stamp(scored)), store, run="batch", batch="readings")
+    stream_alert_job(spark, folder, model_path, store, checkpoint)
+    return read_alerts(spark, store, ALERT_LIST)

@@ -75,3 +75,20 @@ EXPORT_FEATURE_TABLE = T.StructType(
         T.StructField("min_recent_temp", T.DoubleType()),
     ]
 )
+
+# Alerts as the store lists them for all runs: readings have a record id, messages a place in the log.
+ALERT_LIST = T.StructType(
+    [
+        T.StructField("run", T.StringType()),
+        T.StructField("record_id", T.LongType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("sensor_id", T.StringType()),
+        T.StructField("event_time", T.TimestampType()),
+        T.StructField("temperature", T.DoubleType()),
+        T.StructField("anomaly_score", T.DoubleType()),
+        T.StructField("severity", T.StringType()),
+        T.StructField("detection_method", T.StringType()),
+        T.StructField("alert_timestamp", T.TimestampType()),
+    ]
+)

@@ -16,7 +16,6 @@ from collections.abc import Iterable, Mapping
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 ENTRY = "number bigint, name string, part string"
 
@@ -34,8 +33,11 @@ class CommitLog:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             return {}
-        last = entries.groupBy("name").agg(F.max(F.struct("number", "part")).alias("last")).select("name", "last.*")
-        return {row["name"]: (row["number"], row["part"]) for row in last.collect()}
+        latest: dict[str, tuple[int, str | None]] = {}
+        for row in entries.collect():  # a few short rows per commit
+            if row["name"] not in latest or row["number"] >= latest[row["name"]][0]:
+                latest[row["name"]] = (row["number"], row["part"])
+        return latest
 
     def parts(self) -> dict[str, str]:
         """The part that stands under each name."""

@@ -5,9 +5,11 @@ import os
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from heatwise.operators import archive as arch
 from heatwise.schemas import FEATURE_TABLE
-from heatwise.sources.alert_store import write_alerts
+from heatwise.sources.alert_store import read_alerts, write_alerts
 from heatwise.sources.archive import json_archive_scan, read_archive_folder
 from heatwise.sources.csv_io import read_features, write_features
 
@@ -66,7 +68,28 @@ def test_alert_store_appends_and_skips_empty(spark, tmp):
     some = spark.createDataFrame([(1, -0.3, "HIGH"), (2, -0.01, "LOW")], "record_id bigint, anomaly_score double, severity string")
     assert write_alerts(some, path) and write_alerts(some, path)
     assert sorted(d for d in os.listdir(path) if d.startswith("severity=")) == ["severity=HIGH", "severity=LOW"]
-    assert spark.read.parquet(path).count() == 4
+    assert read_alerts(spark, path, some.schema).count() == 4
+
+
+def test_batches_of_alerts_replace_themselves_only(spark, tmp, monkeypatch):
+    path, kind = f"{tmp}/alerts", "record_id bigint, anomaly_score double, severity string"
+    first, second = spark.createDataFrame([(1, -0.3, "HIGH")], kind), spark.createDataFrame([(2, -0.01, "LOW"), (3, -0.01, "LOW")], kind)
+
+    def stored():
+        return sorted(r.record_id for r in read_alerts(spark, path, first.schema).collect())
+
+    assert stored() == []
+    for _ in range(2):
+        write_alerts(first, path, run="stream", batch="a/0")
+        write_alerts(second, path, run="batch", batch="readings")
+    assert stored() == [1, 2, 3]
+    with monkeypatch.context() as patch:  # stopped between writing and committing
+        patch.setattr("heatwise.sources.commits.CommitLog.commit", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            write_alerts(first, path, run="stream", batch="a/1")
+    assert stored() == [1, 2, 3]
+    assert write_alerts(second.limit(0), path, run="batch", batch="readings") is False
+    assert stored() == [1]
 
 
 def test_feature_csv_round_trip(spark, tmp):

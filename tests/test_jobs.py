@@ -102,3 +102,15 @@ def test_training_on_no_rows_fails_and_saves_nothing(spark, folder, tmp):
     with pytest.raises(EmptyTrainingData):
         jobs.forest_train_job(spark, empty, model_path=f"{tmp}/model")
     assert not os.path.exists(f"{tmp}/model")
+
+
+def test_batch_and_stream_alerts_share_a_store(spark, sf0001, tmp):
+    paths = {"store": f"{tmp}/store", "model_path": f"{tmp}/model", "checkpoint": f"{tmp}/checkpoint"}
+    jobs.forest_train_job(spark, sf0001, paths["model_path"])
+    once = jobs.alert_store_job(spark, sf0001, **paths).drop("alert_timestamp").collect()
+    again = jobs.alert_store_job(spark, sf0001, **paths).drop("alert_timestamp").collect()
+    assert sorted(map(str, once)) == sorted(map(str, again))
+    flagged = jobs.forest_score_job(spark, sf0001, paths["model_path"]).where("is_ml_anomaly").count()
+    assert sum(r.run == "batch" and r.record_id is not None for r in once) == flagged
+    messages = [(r.partition, r.offset) for r in once if r.run == "stream"]
+    assert messages and len(messages) == len(set(messages)) == len(once) - flagged
