@@ -21,6 +21,7 @@ from heatwise.operators.alerts import alerts as flagged
 from heatwise.operators.alerts import anomaly_rate as rate
 from heatwise.operators.alerts import run_time, severity_counts, stamp
 from heatwise.operators.alerts import top_alerts as lowest_alerts
+from heatwise.operators.backtest import backtest
 from heatwise.operators.episodes import alert_episodes as episodes
 from heatwise.operators.episodes import sensor_silence
 from heatwise.operators.feature_table import FEATURES as FEATURE_COLUMNS
@@ -336,6 +337,11 @@ def alert_location_job(spark: SparkSession, folder: str) -> DataFrame:
     return with_latest(alerts, records, "sensor", "event_time", ["path", "position"], take).drop("sensor")
 
 
+def detector_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week, what a detector fitted on all earlier weeks flags in it."""
+    return backtest(materialize(feature_matrix(spark, folder), "feature-matrix"))
+
+
 # ---- CSV exports --------------------------------------------------------------------
 
 def export_files(spark: SparkSession, folder: str) -> DataFrame:
