@@ -7,12 +7,14 @@ article. The lowest density on the way from it up to the body is the threshold a
 neighbouring elements belong to the article too, for articles split over several containers.
 
 Parts that markup names as something else (menus, footers, adverts, comments and the like)
-are left out before densities are computed.
+are left out before densities are computed. Such words also occur in names of layouts, as in
+``content-sidebar-wrap``, so a part with a name like that stays if it has most of the page's text.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import pandas as pd
@@ -42,7 +44,7 @@ CLOSES = {  # a start tag closes an open element of these kinds, unless one of t
     "option": ("option", "select"),
 }
 CLOSES = {k: (frozenset(a.split()), frozenset(b.split())) for k, (a, b) in CLOSES.items()}
-NOT_ARTICLE = frozenset("nav aside footer form button select dialog menu".split())
+NOT_ARTICLE = frozenset("nav aside footer button select dialog menu".split())
 ROLES = frozenset("navigation banner contentinfo search complementary dialog alertdialog alert menu menubar toolbar".split())
 LABELS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner sidebar nav navbar navigation "
@@ -50,14 +52,15 @@ LABELS = frozenset(
     "overlay newsletter subscribe signup login share sharing social related recommended comment comments disqus replies "
     "respond widget pagination pager toolbar".split()
 )
+READERS = frozenset("comment comments disqus replies respond".split())  # may be longer than the article
 WHOLE = frozenset("html body main".split())  # their labels describe the page's layout
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "parts", "dropped", "in_link", "chars", "link_chars", "tags", "own", "own_tags", "sum")
+    __slots__ = ("tag", "parent", "parts", "dropped", "named", "in_link", "chars", "link_chars", "tags", "own", "own_tags", "sum")
 
-    def __init__(self, tag: str, parent: _Node | None, dropped: bool):
-        self.tag, self.parent, self.parts, self.dropped = tag, parent, [], dropped
+    def __init__(self, tag: str, parent: _Node | None, dropped: bool = False, named: bool = False):
+        self.tag, self.parent, self.parts, self.dropped, self.named = tag, parent, [], dropped, named
         self.in_link = tag == "a" or (parent is not None and parent.in_link)
         self.chars = self.link_chars = self.tags = self.own_tags = 0
         self.own = self.sum = 0.0
@@ -67,28 +70,59 @@ class _Node:
         return (self.chars - self.link_chars) / max(self.tags, 1)
 
 
-def _is_other(tag: str, attributes: str, parent: _Node) -> bool:
-    """Whether markup names the element as something other than the article."""
+def _is_other(tag: str, attributes: str, parent: _Node) -> tuple[bool, bool]:
+    """Whether markup names the element as something other than the article, for certain or by a
+    word that may also describe a layout."""
     if tag in NOT_ARTICLE or (attributes and HIDDEN.search(attributes)):
-        return True
+        return True, False
     if tag == "header":  # of the page; that of an article holds its title
         while parent is not None and parent.tag not in ("article", "main"):
             parent = parent.parent
-        return parent is None
+        return parent is None, False
+    named = tag == "form"  # some pages are one form
     if tag in WHOLE or not attributes:
-        return False
+        return False, named
     for name, *values in NAMES.findall(attributes):
-        words = re.split(r"[^a-z]+", "".join(values).lower())
-        if not (ROLES if name.lower() == "role" else LABELS).isdisjoint(words):
-            return True
-    return False
+        for value in "".join(values).lower().split():
+            words = set(re.findall(r"[a-z]+", value))
+            if not words.isdisjoint(READERS) or (words and words <= (ROLES if name.lower() == "role" else LABELS)):
+                return True, False
+            named = named or not words.isdisjoint(LABELS)
+    return False, named
+
+
+def _drop_named(nodes: list[_Node]) -> None:
+    """Settles which elements are dropped: those within dropped ones, and those with a telling name
+    unless they hold most of the page's text."""
+    sizes = {}
+    for node in nodes:
+        node.dropped = node.dropped or (node.parent is not None and node.parent.dropped)
+    if not any(node.named for node in nodes):
+        return
+    for node in reversed(nodes):
+        own = 0 if node.in_link or node.dropped else sum(len(p.strip()) for p in node.parts if type(p) is str)
+        sizes[id(node)] = own + sizes.get(id(node), 0)
+        if node.parent is not None:
+            sizes[id(node.parent)] = sizes.get(id(node.parent), 0) + sizes[id(node)]
+    for node in nodes:
+        inside = node.parent is not None and node.parent.dropped
+        node.dropped = node.dropped or inside or (node.named and 2 * sizes[id(node)] <= sizes[id(nodes[0])])
 
 
 def _parse(html: str) -> list[_Node]:
     """The elements of a page in page order; the first stands for the page."""
-    top = here = _Node("", None, False)
-    nodes = [top]
+    top = here = _Node("", None)
+    nodes, opened = [top], Counter()
     at = 0
+
+    def leave(node: _Node) -> _Node:
+        """Closes all open elements up to ``node`` and returns its parent."""
+        inner = here
+        while inner is not node.parent:
+            opened[inner.tag] -= 1
+            inner = inner.parent
+        return inner
+
     while found := TOKEN.search(html, at):
         if found.start() > at:
             here.parts.append(html[at : found.start()])
@@ -98,11 +132,11 @@ def _parse(html: str) -> list[_Node]:
             continue
         tag = tag.lower()
         if closing:
-            node = here
+            node = here if opened[tag] else top  # an end tag may have no start
             while node is not top and node.tag != tag and not (tag in INLINE and node.tag not in INLINE):
                 node = node.parent
             if node.tag == tag:
-                here = node.parent
+                here = leave(node)
             continue
         if tag not in INLINE:
             ends, stops = CLOSES.get(tag, (frozenset("p"), None))
@@ -110,8 +144,9 @@ def _parse(html: str) -> list[_Node]:
             while node is not top and node.tag not in ends and (node.tag not in stops if stops else node.tag in INLINE):
                 node = node.parent
             if node.tag in ends:
-                here = node.parent
-        node = _Node(tag, here, here.dropped or tag in RAW or _is_other(tag, attributes, here))
+                here = leave(node)
+        other, named = _is_other(tag, attributes, here)
+        node = _Node(tag, here, other or tag in RAW, named)
         here.parts.append(node)
         nodes.append(node)
         if tag in RAW and not attributes.endswith("/"):
@@ -119,7 +154,9 @@ def _parse(html: str) -> list[_Node]:
             at = end.end() if end else len(html)
         elif tag not in VOID:
             here = node
+            opened[tag] += 1
     here.parts.append(html[at:])
+    _drop_named(nodes)
     return nodes
 
 
@@ -155,10 +192,18 @@ def _article(nodes: list[_Node]) -> list[_Node]:
     threshold = min(n.density for n in path)
     chosen, on_path = {id(best)}, {id(n) for n in path}
     for above in path[1:]:
-        for part in above.parts:
-            if type(part) is not str and not part.dropped and id(part) not in on_path and part.tag not in INLINE:
-                if part.tag == "h1" or part.density >= threshold > 0:
-                    chosen.add(id(part))
+        beside = [p for p in above.parts if type(p) is not str and not p.dropped and p.tag not in INLINE]
+        belongs = [id(p) in on_path or p.tag == "h1" or p.density >= threshold > 0 for p in beside]
+        if above is path[1] and above.tag not in WHOLE and above.parent is not None:
+            # The rest of the article's own container, such as a short last paragraph.
+            belongs = [known or 2 * p.link_chars < p.chars for p, known in zip(beside, belongs)]
+        if True not in belongs:
+            continue
+        first, last = belongs.index(True), len(belongs) - belongs[::-1].index(True)
+        for i, part in enumerate(beside):
+            between = first < i < last and 2 * part.link_chars < part.chars
+            if id(part) not in on_path and (belongs[i] or between):
+                chosen.add(id(part))
     return [n for n in blocks if id(n) in chosen]
 
 
