@@ -3,10 +3,15 @@ from the nearest directory above that has a licence file.
 
 Only DataFrame functions run here. A file's vector is sparse: a row per word that one of the
 templates holds, so texts shrink to a few words before the first shuffle.
+
+``TEMPLATES`` has the notices by which licences are declared. To recognise full licence texts as well,
+add those from a folder with :func:`read_templates`.
 """
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,8 +33,22 @@ NOTICE_LINE = r"(?i)licen[cs]e|copyright|redistribut|permission is hereby|creati
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)([.-][\w.-]+)?$"
 
 
+# Words of any English text; they would make every long text resemble the wordiest notice.
+COMMON_WORDS = (
+    "a all an and any are as at be by can do each for from has have if in is it its may must no not of on or other shall such "
+    "that the their there these they this those to under use was which will with without would you your"
+).split()
+
+
+def read_templates(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The licence texts in a folder, one file each, by file name without the ending ``.txt``."""
+    files = spark.read.text(folder, wholetext=True).select(F.input_file_name().alias("path"), "value")
+    return {unquote(row["path"].rsplit("/", 1)[1]).removesuffix(".txt"): row["value"] for row in files.collect()}
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*)"), F.lit(1))
+    words = F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+(?:[.-][\p{L}\p{N}]+)*)"), F.lit(1))
+    return F.filter(words, lambda word: ~word.isin(COMMON_WORDS))
 
 
 def _template_vectors(spark: SparkSession, templates: dict[str, str]) -> DataFrame:
@@ -60,9 +79,8 @@ def match_templates(notices: DataFrame, templates: dict[str, str], least: float)
 def _nearest_above(folders: DataFrame, licensed: DataFrame) -> DataFrame:
     """(folder, license, inherited_from): by the deepest licence file at or above each folder."""
     steps = F.split("folder", "/")
-    above = folders.select(
-        "folder", F.explode(F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))).alias("at")
-    )
+    paths = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
+    above = folders.select("folder", F.explode(F.array_union(paths, F.array(F.lit("")))).alias("at"))  # "" is the root
     found = above.join(licensed, "at").groupBy("folder").agg(
         F.max(F.struct(F.length("at").alias("depth"), "license", "path")).alias("near")
     )
@@ -77,7 +95,7 @@ def license_scan(
 
     ``origin`` is "own" where the file's notice lines match a template (for a licence file, its
     whole text), "inherited" where the nearest licence file at or above its directory decides,
-    and null, with a null licence, where neither is found. Null texts have no notice, null
+    and null, with a null licence, where neither is found or that file matches no template. Null texts have no notice, null
     paths inherit nothing. Repeated rows stay, each with the result for itself.
     """
     files = files.select(F.col(path_column).alias("path"), F.col(text_column).alias("text"))
@@ -88,12 +106,14 @@ def license_scan(
     )
     notices = notices.withColumn("file", F.when(F.col("notice") != "", F.sha2("notice", 256)))
     own = match_templates(notices.where("file is not null").select("file", "notice").distinct(), templates, least)
+    notices = notices.withColumn("speaks", F.col("file").isNotNull())
     notices = notices.withColumn("file", F.coalesce("file", F.concat(F.lit("none "), F.hash("path"))))  # spreads files without notice
     matched = notices.drop("notice").join(own, "file", "left").drop("file")
     matched = matched.withColumn("folder", F.regexp_replace("path", r"/?[^/]*$", ""))
 
-    licensed = matched.where("is_licence and license is not null").groupBy(F.col("folder").alias("at")).agg(
-        F.min(F.struct("path", "license")).alias("first")
+    # A licence file of unknown terms keeps its folder from inheriting others.
+    licensed = matched.where("is_licence and speaks").groupBy(F.col("folder").alias("at")).agg(
+        F.min(F.struct(F.col("license").isNull().alias("unknown"), "path", "license")).alias("first")
     )
     licensed = licensed.select("at", "first.path", "first.license")
     open_folders = matched.where("license is null and folder is not null").select("folder").distinct()

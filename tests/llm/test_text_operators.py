@@ -191,3 +191,21 @@ def test_licences_are_matched_and_inherited_from_the_nearest_folder(spark):
         "a/LICENSE": ("MIT", None), "a/b/c/x.txt": ("Apache-2.0", "a/b/LICENSE.md"), "a/b/LICENSE.md": ("Apache-2.0", None),
         "a/y.txt": ("MIT", "a/LICENSE"), "z.txt": (None, None), "q/own.txt": ("CC-BY-NC-4.0", None), None: (None, None),
     }
+
+
+def test_full_licence_texts_match_themselves_and_the_root_licence_reaches_every_folder(spark, tmp):
+    os.makedirs(f"{tmp}/texts")
+    rng = random.Random(8)
+    common = "the of to any license software work copyright".split()
+    for name in ("One-1.0", "Two 2"):  # made-up licences that share most words
+        with open(f"{tmp}/texts/{name}.txt", "w") as file:
+            file.write(" ".join(rng.choice([*common, *(f"{name[:3].lower()}{i}" for i in range(9))]) for _ in range(900)))
+    own = licenses.read_templates(spark, f"{tmp}/texts")
+    assert sorted(own) == ["One-1.0", "Two 2"]
+    rows = [(f"{name}/COPYING", text + "\nCopyright 2024 somebody") for name, text in own.items()]
+    rows += [("LICENSE", "Released under the MIT License."), ("src/deep/x.py", None), ("y.py", ""), ("z/LICENSE", "Ask us first."), ("z/w/x.py", "")]
+    files = spark.createDataFrame(rows, "path string, text string")
+    found = {r.path: (r.license, r.inherited_from) for r in licenses.license_scan(files, templates=licenses.TEMPLATES | own).collect()}
+    assert found == {f"{name}/COPYING": (name, None) for name in own} | {
+        "LICENSE": ("MIT", None), "src/deep/x.py": ("MIT", "LICENSE"), "y.py": ("MIT", "LICENSE"), "z/LICENSE": (None, None), "z/w/x.py": (None, None)
+    }
