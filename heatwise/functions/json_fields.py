@@ -28,7 +28,8 @@ def _trimmed(text: Column) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def _record(fields: Sequence[str]) -> str:
+def record_type(fields: Sequence[str]) -> str:
+    """The type of a struct that keeps each of the fields as a variant."""
     return f"struct<{', '.join(f'`{name}` variant' for name in fields)}>"
 
 
@@ -36,7 +37,7 @@ def json_object(text: Column, fields: Sequence[str]) -> Column:
     """The given fields as a struct of variants when all of the text is one JSON object, else null."""
     body = _trimmed(text)
     # The added element shows that the parser came to the end of the text.
-    items = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), f"array<{_record(fields)}>", _STRICT)
+    items = F.from_json(F.concat(F.lit("["), body, F.lit(",{}]")), f"array<{record_type(fields)}>", _STRICT)
     whole = F.filter(F.array(items), lambda found: F.size(found) == 2)
     return F.when(body.startswith("{") & body.endswith("}"), F.get(F.get(whole, 0), 0))
 
@@ -44,7 +45,7 @@ def json_object(text: Column, fields: Sequence[str]) -> Column:
 def json_objects(text: Column, fields: Sequence[str]) -> Column:
     """The objects as structs of variants when all of the text is one JSON array of objects, else null."""
     body = _trimmed(text)
-    arrays = F.from_json(F.concat(F.lit("["), body, F.lit(",[]]")), f"array<array<{_record(fields)}>>", _STRICT)
+    arrays = F.from_json(F.concat(F.lit("["), body, F.lit(",[]]")), f"array<array<{record_type(fields)}>>", _STRICT)
     whole = F.filter(F.array(arrays), lambda found: (F.size(found) == 2) & F.forall(found[0], lambda item: item.isNotNull()))
     return F.when(body.startswith("[") & body.endswith("]"), F.get(F.get(whole, 0), 0))
 

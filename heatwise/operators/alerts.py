@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from heatwise.functions.grading import DETECTION_METHOD, GRADES, severity
+from heatwise.operators.forest import IsolationForestModel
 
 
 def run_time() -> dt.datetime:
@@ -72,3 +73,21 @@ def anomaly_rate(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return out.withColumn(
         "anomaly_percent", F.try_divide(F.col("anomalies") * F.lit(100.0), F.col("total").cast("double"))
     )
+
+
+def alert_causes(alerts: DataFrame, model: IsolationForestModel) -> DataFrame:
+    """Adds why the model flagged each alert: ``cause``, the feature whose replacement by its training
+    mean raises the score most (the first of equal ones), ``cause_value`` and ``usual_value``, the
+    row's value and that mean, and ``score_without_cause``. All four are null when no replacement
+    raises the score."""
+    replaced = []
+    for feature, mean in zip(model.features, model.scaler_mean):
+        columns = [F.lit(mean) if other == feature else F.col(other) for other in model.features]
+        replaced.append(model.raw_score_column(alerts.sparkSession, columns) - F.lit(model.offset))
+    scores = [f"_without_{feature}" for feature in model.features]
+    best = F.greatest(*scores)
+    options = [F.when(F.col(score) == best, F.struct(F.lit(feature).alias("cause"), F.col(feature).alias("cause_value"),
+                                                     F.lit(mean).alias("usual_value"), best.alias("score_without_cause")))
+               for score, feature, mean in zip(scores, model.features, model.scaler_mean)]
+    found = F.when(best > F.col("anomaly_score"), F.coalesce(*options))
+    return alerts.withColumns(dict(zip(scores, replaced))).withColumn("_found", found).select(*alerts.columns, "_found.*")

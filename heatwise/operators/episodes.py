@@ -1,8 +1,9 @@
-"""Reports on a sensor's time line: runs of alerts, and silence between readings."""
+"""Reports on a sensor's time line: runs of alerts, silence between readings, and stuck values."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -77,3 +78,40 @@ def sensor_silence(readings: DataFrame) -> DataFrame:
         F.timestamp_micros(start).alias("gap_start"),
         F.timestamp_micros(start + F.col("gap.length")).alias("gap_end"),
     )
+
+
+def stuck_sensors(readings: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
+    """Per sensor, written in any case and with any spaces around it, its longest series of readings
+    with the same temperature: temperature, start_time, end_time, readings and stuck_seconds. Of
+    equally many readings the series that lasts longest counts, then the first.
+
+    Readings equal in sensor, time and temperature are one. ``readings`` holds valid temperatures; rows
+    without a sensor or time are left out. Changes are counted per part of a dense sensor's history and
+    carried over from its earlier parts.
+    """
+    sensor = F.translate(F.trim("sensor_id"), ascii_lowercase, ascii_uppercase)
+    rows = readings.select(sensor.alias("sensor"), "event_time", "temperature").where("sensor <> '' and event_time is not null").distinct()
+    order = ("event_time", "temperature")
+    parts = split_history(rows, "sensor", order, part_rows)
+    rows = rows.withColumn(PART, F.lit(0)) if parts is None else parts
+    in_part = Window.partitionBy("sensor", PART).orderBy(*order)
+    changed = (F.col("temperature") != F.lag("temperature").over(in_part)).cast("int")
+    rows = rows.withColumn("changed", F.coalesce(changed, F.lit(0)))
+    place, by_part = F.struct(*order), Window.partitionBy("sensor").orderBy(PART)
+    edges = rows.groupBy("sensor", PART).agg(
+        F.sum("changed").alias("changes"), F.min_by("temperature", place).alias("first"), F.max_by("temperature", place).alias("last")
+    )
+    edges = edges.withColumn("at_start", F.coalesce((F.col("first") != F.lag("last").over(by_part)).cast("int"), F.lit(0)))
+    earlier = F.sum(F.col("at_start") + F.col("changes")).over(by_part.rowsBetween(Window.unboundedPreceding, 0)) - F.col("changes")
+    so_far = F.sum("changed").over(in_part.rowsBetween(Window.unboundedPreceding, 0))
+    numbered = rows.withColumn("so_far", so_far).join(edges.select("sensor", PART, earlier.alias("earlier")), ["sensor", PART])
+    runs = numbered.groupBy("sensor", (F.col("so_far") + F.col("earlier")).alias("run")).agg(
+        F.count("*").alias("readings"), F.min(F.unix_micros("event_time")).alias("start"),
+        F.max(F.unix_micros("event_time")).alias("end"), F.first("temperature").alias("temperature"),
+    )
+    longest = F.max(F.struct("readings", (F.col("end") - F.col("start")).alias("length"), (-F.col("run")).alias("before"), "start", "temperature"))
+    return runs.groupBy("sensor").agg(longest.alias("top")).select(
+        "sensor", "top.temperature", F.timestamp_micros("top.start").alias("start_time"),
+        F.timestamp_micros(F.col("top.start") + F.col("top.length")).alias("end_time"),
+        "top.readings", (F.col("top.length") / 1e6).alias("stuck_seconds"),
+    )

@@ -4,9 +4,10 @@ Fitting never gathers the training rows. Its steps:
 
 1. Scaler statistics come from one aggregation (see :mod:`heatwise.operators.scaling`).
 2. Each tree draws its own ``psi`` rows from all rows, without replacement and by one rule at
-   every size. A row is known by a hash of its content and, where rows repeat, by the number
-   of the copy, so the draw does not depend on partitioning. A tree considers rows whose hash
-   for it is in the lowest ``3 * psi / n`` of the range and keeps the ``psi`` lowest.
+   every size: those with the lowest hashes of content and tree, so the draw does not depend on
+   partitioning. Copies of a row, ids included, are drawn only once all other rows are. Rows that
+   are surely too high for every tree are left out where they are read, and copies are counted
+   before the shuffle, so only about ``3 * psi`` rows per tree leave their tasks.
 3. Trees grow in parallel, one group of about ``3 * psi`` rows each, and come back as a node
    table of at most ``n_trees * (2 ** (depth + 1) - 1)`` rows.
 4. Scoring walks all trees for a whole Arrow batch at once with NumPy inside a pandas UDF;
@@ -29,9 +30,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from heatwise.operators.quantile import EXACT_ROWS, approx_quantile, exact_quantile
+from heatwise.operators.quantile import exact_quantile
 from heatwise.operators.scaling import fit_scaler
 from heatwise.schemas import FEATURES
+from heatwise.session import stored
 
 EULER_GAMMA = 0.5772156649
 # A feature whose range in a node is at most this is treated as constant there.
@@ -273,19 +275,27 @@ def score_matrix(x: np.ndarray, feat, thr, leaf, max_depth: int, norm: float) ->
     return -np.power(2.0, -(total / n_trees) / norm)
 
 
-def tree_samples(matrix: DataFrame, n: int, features: Sequence[str], ids: Sequence[str], n_trees: int,
-                 psi: int, seed: int) -> DataFrame:
-    """Rows that each tree may draw, as (tree_id, place, f0..fk). The ``psi`` lowest places of a
-    tree are its sample. With up to ``3 * psi`` rows every tree considers them all."""
-    rows = matrix.select(*ids, *[F.col(c).cast("double").alias(f"f{i}") for i, c in enumerate(features)])
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-    each = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+def tree_samples(matrix: DataFrame, features: Sequence[str], ids: Sequence[str], n_trees: int, psi: int, seed: int) -> DataFrame:
+    """Rows that each tree may draw, as (tree_id, place, f0..fk, copies): at least its ``psi``
+    different rows with the lowest places, or all rows where there are fewer."""
     names = [f"f{i}" for i in range(len(features))]
-    hashed = each.select(F.xxhash64(F.lit(seed), "copy", *rows.columns).alias("h"), *names)
-    share = min(1.0, 3 * psi / n)
+    rows = matrix.select(*ids, *[F.col(c).cast("double").alias(name) for name, c in zip(names, features)])
+    hashed = rows.select(F.xxhash64(F.lit(seed), *rows.columns).alias("h"), *names)
+    different = hashed.agg(F.approx_count_distinct("h", 0.02)).first()[0]
+    # Far more than psi, so that neither chance nor the error of the estimate leaves a tree short.
+    share = (3 * psi + 50) / max(different, 1)
     limit = int((2 * share - 1) * 2**63) if share < 1 else 2**63 - 1
     trees = F.filter(F.sequence(F.lit(0), F.lit(n_trees - 1)), lambda t: F.xxhash64("h", t) <= F.lit(limit))
-    return hashed.withColumn("tree_id", F.explode(trees)).select("tree_id", F.xxhash64("h", "tree_id").alias("place"), *names)
+    drawn = hashed.withColumn("tree_id", F.explode(trees)).withColumn("place", F.xxhash64("h", "tree_id"))
+    return drawn.groupBy("tree_id", "place", *names).agg(F.count("*").alias("copies"))
+
+
+def draw(rows: pd.DataFrame, psi: int) -> pd.DataFrame:
+    """A tree's sample from :func:`tree_samples`: the lowest places first, further copies last."""
+    rows = rows.sort_values([c for c in rows.columns if c != "copies"]).head(psi)
+    copies = np.minimum(rows["copies"].to_numpy(), psi)
+    turn = np.concatenate([np.arange(n) for n in copies])
+    return rows.iloc[np.repeat(np.arange(len(rows)), copies)[np.argsort(turn, kind="stable")][:psi]]
 
 
 def fit_forest(
@@ -298,7 +308,6 @@ def fit_forest(
     seed: int = 42,
     scaler: dict | None = None,
     fit_offset: bool = True,
-    exact_rows: int = EXACT_ROWS,
 ) -> IsolationForestModel:
     """Fits scaler, trees and offset on the rows of ``matrix``.
 
@@ -319,11 +328,10 @@ def fit_forest(
 
     def grow(rows: pd.DataFrame) -> pd.DataFrame:
         tree_id = int(rows["tree_id"].iloc[0])
-        sample = rows.sort_values(list(rows.columns[1:])).head(psi)
-        x = (sample.iloc[:, 2:].to_numpy(dtype=np.float64) - mean) / scale
+        x = (draw(rows, psi).iloc[:, 2:-1].to_numpy(dtype=np.float64) - mean) / scale
         return pd.DataFrame(grow_tree(x, tree_id, seed, max_depth), columns=[f.name for f in NODE_SCHEMA.fields])
 
-    samples = tree_samples(matrix, n, features, ids, n_trees, psi, seed)
+    samples = tree_samples(matrix, features, ids, n_trees, psi, seed)
     nodes = samples.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()
     nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
     model = IsolationForestModel(
@@ -338,7 +346,7 @@ def fit_forest(
         random_state=seed,
     )
     if fit_offset:
-        model.offset = score_offset(model, matrix, exact_rows=exact_rows)
+        model.offset = score_offset(model, matrix)
     return model
 
 
@@ -346,24 +354,8 @@ def with_raw_scores(model: IsolationForestModel, df: DataFrame, name: str = "raw
     return df.withColumn(name, model.raw_score_column(df.sparkSession))
 
 
-def score_offset(model: IsolationForestModel, matrix: DataFrame, exact: bool = True,
-                 exact_rows: int = EXACT_ROWS, accuracy: int = 10_000) -> float:
-    """The ``contamination`` quantile of the training raw scores, linearly interpolated.
-
-    Below ``exact_rows`` rows Spark's exact percentile runs on the scores directly. Above
-    it the scores are written once to the shared work folder, so the refinement passes
-    read one column instead of re-scoring every row.
-    """
-    q = model.contamination
+def score_offset(model: IsolationForestModel, matrix: DataFrame) -> float:
+    """The ``contamination`` quantile of the training raw scores, linearly interpolated. The scores
+    are written once to the shared work folder, as the quantile reads them several times."""
     raw = with_raw_scores(model, matrix.select(*model.features)).select("raw_score")
-    if not exact:
-        return approx_quantile(raw, "raw_score", q, accuracy)
-    n = model.training_rows
-    if n > exact_rows:
-        from heatwise.session import work_path
-
-        spark = matrix.sparkSession
-        path = work_path(spark, "raw-scores")
-        raw.write.parquet(path)
-        raw = spark.read.parquet(path)
-    return exact_quantile(raw, "raw_score", q, n=n, exact_rows=exact_rows)
+    return exact_quantile(stored(raw, "raw-scores"), "raw_score", model.contamination)

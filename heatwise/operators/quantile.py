@@ -1,98 +1,82 @@
 """Exact and approximate quantiles of a numeric column at any scale.
 
-When the wanted rank lies within ``collect_rows`` of either end (a 5% quantile of up to
-four million rows), a bounded top-k gives it in one pass. Otherwise Spark's exact
-``percentile``, which keeps every distinct value of a group in one buffer, is used below a
-row limit, and above it the value at a rank is found by histogram refinement: each pass counts the rows per bin over the current value range (one small
-aggregation), keeps the bin that holds the rank, and stops once that bin is small enough
-to sort with a bounded ``limit`` or holds a single value. Only bin counts and at most
-``collect_rows`` values reach the driver.
+The exact one selects by digits. The bits of a double, read as an integer with the order of the
+numbers, are four digits of 16 bits. Each of four passes counts the values per digit among those that
+share the digits found so far. Every task counts its own values, so only counts leave the tasks, at
+most 65,536 per wanted rank, and the number of passes never changes.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-EXACT_ROWS = 2_000_000
-COLLECT_ROWS = 200_000
-BINS = 2048
-MAX_PASSES = 24
+DIGIT = 16  # bits
+_TOP = np.uint64(1 << 63)
 
 
-def exact_quantile(df: DataFrame, col: str, q: float, n: int | None = None,
-                   exact_rows: int = EXACT_ROWS, collect_rows: int = COLLECT_ROWS,
-                   bins: int = BINS) -> float | None:
-    """The linearly interpolated ``q`` quantile of the non-null values of ``col``.
+def ordered_bits(values: np.ndarray) -> np.ndarray:
+    """Integers in the order of the doubles, with -0 equal to 0 and NaN last."""
+    bits = np.where(np.isnan(values), np.nan, values + 0.0).view(np.uint64)
+    return np.where(bits & _TOP, ~bits, bits | _TOP)
 
-    Matches ``percentile`` (and NumPy's default method): with n values sorted ascending and
-    pos = q (n - 1), the result is v[floor(pos)] + frac(pos) (v[ceil(pos)] - v[floor(pos)]).
+
+def _double(bits: int) -> float:
+    bits = bits ^ (1 << 63) if bits >> 63 else bits ^ (2**64 - 1)
+    return float(np.array([bits], dtype=np.uint64).view(np.float64)[0])
+
+
+def values_at_ranks(values: DataFrame, ranks: list[int]) -> list[float]:
+    """The values at 0-based ``ranks`` in ascending order of the double column ``v`` (no nulls)."""
+    found = {rank: (0, rank) for rank in ranks}  # the digits so far, and the rank among values that share them
+    for shift in range(64 - DIGIT, -1, -DIGIT):
+        heads = sorted({head for head, _ in found.values()})
+
+        def count(batches, shift=shift, heads=heads):
+            for batch in batches:
+                bits = ordered_bits(batch.column(0).to_numpy(zero_copy_only=False)) >> np.uint64(shift)
+                if shift + DIGIT < 64:
+                    bits = bits[np.isin(bits >> np.uint64(DIGIT), np.array(heads, dtype=np.uint64))]
+                digits, n = np.unique(bits, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(digits.view(np.int64)), pa.array(n)], ["digits", "n"])
+
+        counted = values.select("v").mapInArrow(count, "digits bigint, n bigint").groupBy("digits").agg(F.sum("n").alias("n"))
+        table = sorted((row["digits"] % 2**64, row["n"]) for row in counted.collect())
+        for rank, (head, left) in found.items():
+            for digits, n in table:
+                if shift + DIGIT < 64 and digits >> DIGIT != head:
+                    continue
+                if left < n:
+                    found[rank] = (digits, left)
+                    break
+                left -= n
+            else:
+                raise IndexError(f"rank {rank} is beyond the last value")
+    return [_double(found[rank][0]) for rank in ranks]
+
+
+def exact_quantile(df: DataFrame, col: str, q: float, n: int | None = None) -> float | None:
+    """The linearly interpolated ``q`` quantile of the non-null values of ``col``; None without any.
+
+    With n values sorted ascending and pos = q (n - 1), the result lies between the values at
+    floor(pos) and ceil(pos), in proportion to the rest of pos. Give ``n`` if it is known.
     """
-    values = df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull())
-    if n is None:
-        n = values.count()
+    values = df.select(F.col(col).cast("double").alias("v")).where("v is not null")
+    n = values.count() if n is None else n
     if n == 0:
         return None
     pos = q * (n - 1)
-    lo, hi = math.floor(pos), math.ceil(pos)
-    if min(hi, n - 1 - lo) < collect_rows:
-        v_lo, v_hi = _ranks_from_end(values, lo, hi, n)
-    elif n <= exact_rows:
-        return values.agg(F.percentile("v", q)).first()[0]
-    else:
-        v_lo = value_at_rank(values, lo, collect_rows, bins)
-        v_hi = v_lo if hi == lo else value_at_rank(values, hi, collect_rows, bins)
-    return v_lo + (pos - lo) * (v_hi - v_lo)
-
-
-def _ranks_from_end(values: DataFrame, lo: int, hi: int, n: int) -> tuple[float, float]:
-    """Values at ranks ``lo`` and ``hi`` = lo or lo + 1 through a bounded top-k from the
-    nearer end: each task keeps at most k values, so only k values reach the driver."""
-    if hi < n - 1 - lo:
-        taken = [r["v"] for r in values.orderBy(F.col("v").asc()).limit(hi + 1).collect()]
-        return taken[lo], taken[hi]
-    k = n - lo
-    taken = [r["v"] for r in values.orderBy(F.col("v").desc()).limit(k).collect()]
-    return taken[n - 1 - lo], taken[n - 1 - hi]
-
-
-def value_at_rank(values: DataFrame, rank: int, collect_rows: int = COLLECT_ROWS,
-                  bins: int = BINS) -> float:
-    """The value at 0-based ``rank`` in ascending order of column ``v`` (no nulls)."""
-    stats = values.agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    n, lo, hi = stats["n"], stats["lo"], stats["hi"]
-    if not 0 <= rank < n:
-        raise IndexError(f"rank {rank} outside 0..{n - 1}")
-    below, inside = 0, n
-    for _ in range(MAX_PASSES):
-        if lo == hi:
-            return lo
-        if inside <= collect_rows:
-            break
-        span = hi - lo
-        v = F.col("v")
-        b = F.least(F.greatest(F.floor((v - F.lit(lo)) / F.lit(span) * bins), F.lit(0)), F.lit(bins - 1))
-        hist = (
-            values.filter((v >= F.lit(lo)) & (v <= F.lit(hi)))
-            .groupBy(b.cast("int").alias("b"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-            .orderBy("b")
-            .collect()
-        )
-        target = rank - below
-        for row in hist:
-            if target < row["n"]:
-                lo, hi, inside = row["lo"], row["hi"], row["n"]
-                break
-            target -= row["n"]
-            below += row["n"]
-        else:
-            raise RuntimeError("rank not found in histogram")
-    window = values.filter((F.col("v") >= F.lit(lo)) & (F.col("v") <= F.lit(hi)))
-    taken = window.orderBy("v").limit(rank - below + 1).collect()
-    return taken[-1]["v"]
+    low, high = values_at_ranks(values, [math.floor(pos), math.ceil(pos)])
+    rest = pos - math.floor(pos)
+    if low == high or rest == 0:
+        return low
+    if math.isinf(low) or math.isinf(high):
+        return low + high
+    return low + rest * (high - low)
 
 
 def approx_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10_000) -> float | None:

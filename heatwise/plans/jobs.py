@@ -17,13 +17,14 @@ from pyspark.sql import types as T
 
 from heatwise.functions.grading import DETECTION_METHOD, severity
 from heatwise.operators import archive as arch
+from heatwise.operators.alerts import alert_causes
 from heatwise.operators.alerts import alerts as flagged
 from heatwise.operators.alerts import anomaly_rate as rate
 from heatwise.operators.alerts import run_time, severity_counts, stamp
 from heatwise.operators.alerts import top_alerts as lowest_alerts
 from heatwise.operators.backtest import backtest
 from heatwise.operators.episodes import alert_episodes as episodes
-from heatwise.operators.episodes import sensor_silence
+from heatwise.operators.episodes import sensor_silence, stuck_sensors
 from heatwise.operators.feature_table import FEATURES as FEATURE_COLUMNS
 from heatwise.operators.feature_table import FeatureTable
 from heatwise.operators.features import feature_matrix as to_matrix
@@ -34,6 +35,8 @@ from heatwise.operators.latest import with_latest
 from heatwise.operators.messages import late_message_report as late_report
 from heatwise.operators.messages import redelivered_messages as redelivered
 from heatwise.operators.quantile import approx_quantile, exact_quantile
+from heatwise.operators.packing import PACKED_BYTES, PackedArchive
+from heatwise.operators.percentiles import daily_sketches, trailing_percentiles
 from heatwise.operators.readings import invalid_reading_report as invalid_report
 from heatwise.operators.readings import invalid_readings, valid_readings as keep_valid, with_event_time
 from heatwise.operators.scaling import (
@@ -125,6 +128,14 @@ def daily_sensor_summary(spark: SparkSession, folder: str) -> DataFrame:
     return daily(valid_readings(spark, folder))
 
 
+def temperature_percentile_job(spark: SparkSession, folder: str, summaries: str | None = None) -> DataFrame:
+    """Per sensor and UTC day, median and 95th percentile of the week that ends with that day, from
+    stored daily summaries (in ``summaries``, replaced by each run)."""
+    summaries = summaries or work_path(spark, "daily-sketches")
+    daily_sketches(valid_readings(spark, folder)).write.mode("overwrite").parquet(summaries)
+    return trailing_percentiles(spark.read.parquet(summaries), {"median_temperature": 0.5, "p95_temperature": 0.95})
+
+
 def hourly_sensor_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor and UTC hour: statistics of valid temperatures, for dashboards and
     long-range trends."""
@@ -337,6 +348,13 @@ def alert_location_job(spark: SparkSession, folder: str) -> DataFrame:
     return with_latest(alerts, records, "sensor", "event_time", ["path", "position"], take).drop("sensor")
 
 
+def alert_cause_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each alert with the model feature that contributes most to it, its value and its usual value."""
+    result = _reading_detection(spark, folder)
+    causes = alert_causes(result.alerts, result.model)
+    return causes.select(*READING_IDS, "anomaly_score", "severity", "cause", "cause_value", "usual_value", "score_without_cause")
+
+
 def detector_backtest_job(spark: SparkSession, folder: str) -> DataFrame:
     """Per week, what a detector fitted on all earlier weeks flags in it."""
     return backtest(materialize(feature_matrix(spark, folder), "feature-matrix"))
@@ -497,6 +515,15 @@ def archive_batch_upsert(spark: SparkSession, folder: str, archive: str | None =
     )
 
 
+def archive_compaction_job(spark: SparkSession, folder: str, packed: str | None = None, file_bytes: int = PACKED_BYTES) -> DataFrame:
+    """Packs the archive's batch files into files of at most ``file_bytes`` in the folder ``packed`` and
+    returns the records of the packed archive. Running it again packs only files that are new."""
+    files = archive_files(spark, folder)
+    archive = PackedArchive(spark, packed or work_path(spark, "packed-archive"), file_bytes)
+    archive.pack(files)
+    return archive.read(files)
+
+
 def archive_src_batch():
     return arch.batch_of_path("path")
 
@@ -612,6 +639,12 @@ def sensor_silence_report(spark: SparkSession, folder: str) -> DataFrame:
     return sensor_silence(materialize(rows, "reading-times"))
 
 
+def stuck_sensor_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, its longest series of readings with exactly the same temperature, by any source."""
+    rows = keep_valid(normalize_readings(spark, folder)).select("sensor_id", "event_time", "temperature")
+    return stuck_sensors(materialize(rows, "valid-temperatures"))
+
+
 # ---- streams ------------------------------------------------------------------------
 
 def _message_stream(spark: SparkSession, folder: str) -> DataFrame:

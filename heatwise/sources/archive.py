@@ -12,7 +12,7 @@ Files are parsed where they are read; no stage gathers a file's records elsewher
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from heatwise.functions.json_fields import (
@@ -25,7 +25,7 @@ RECORD_COLUMNS = ["path", "position", "record_id", "sensor_id", "temperature", "
                   "pressure_hpa", "timestamp", "location", "device_status"]
 
 
-def _objects(files: DataFrame) -> DataFrame:
+def parsed_files(files: DataFrame) -> DataFrame:
     """Adds ``_objects``: the fields of every record, or null when the file does not parse."""
     text = F.col("content").cast("string")
     is_array = F.btrim(text, F.lit(WHITE_SPACE)).startswith("[")
@@ -43,14 +43,18 @@ def json_archive_scan(files: DataFrame) -> DataFrame:
     """One canonical record per archived reading: path, position (1-based within the
     file), record_id, sensor_id, temperature, humidity, pressure_hpa, timestamp, location,
     device_status. A missing key, JSON null or a value of the wrong kind gives null."""
-    record = F.col("record")
+    return parsed_files(files).select("path", F.posexplode("_objects").alias("pos", "record")).select(
+        "path", (F.col("pos") + 1).cast("bigint").alias("position"), *record_columns(F.col("record"))
+    )
+
+
+def record_columns(record: Column) -> list[Column]:
+    """The canonical columns of a record, given as a struct of variants with :data:`FIELDS`."""
 
     def either(primary: str, fallback: str):
         return F.when(record[primary].isNotNull(), number_field(record[primary])).otherwise(number_field(record[fallback]))
 
-    return _objects(files).select("path", F.posexplode("_objects").alias("pos", "record")).select(
-        "path",
-        (F.col("pos") + 1).cast("bigint").alias("position"),
+    return [
         integer_field(record["record_id"]).alias("record_id"),
         text_field(record["sensor_id"]).alias("sensor_id"),
         either("temperature_celsius", "temperature").alias("temperature"),
@@ -59,14 +63,14 @@ def json_archive_scan(files: DataFrame) -> DataFrame:
         text_field(record["timestamp"]).alias("timestamp"),
         text_field(record["location"]).alias("location"),
         text_field(record["device_status"]).alias("device_status"),
-    )
+    ]
 
 
 def archive_corrupt_files(files: DataFrame) -> DataFrame:
     """Files that yield no records because they are empty or do not parse: path, length
     and reason (``empty`` or ``unparseable``)."""
     return (
-        _objects(files)
+        parsed_files(files)
         .filter(F.col("_objects").isNull())
         .select(
             "path",

@@ -4,9 +4,11 @@ persistence, degenerate inputs and the distributed quantile."""
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from heatwise.operators.forest import IsolationForestModel, average_path_length, fit_forest
+from heatwise.operators.alerts import alert_causes
+from heatwise.operators.forest import IsolationForestModel, average_path_length, draw, fit_forest, tree_samples
 from heatwise.operators.quantile import exact_quantile
 from heatwise.operators.scaling import EmptyTrainingData, feature_drift, fit_scaler, standardize
 
@@ -87,10 +89,9 @@ def test_flag_count_follows_contamination(spark):
     df = frame(spark, planted(3))
     model = fit_forest(df, features=FEATS, ids=["rid"])
     raw = model.transform(df, cols=FEATS)
-    distinct_scores = raw.select("anomaly_score").distinct().count()
-    flagged = raw.filter("is_ml_anomaly").count()
-    if distinct_scores == 1005:
-        assert flagged == math.ceil(0.05 * 1004)
+    scores = np.sort([r["anomaly_score"] for r in raw.collect()])
+    assert scores[50] < 0 <= scores[51] or scores[50] == scores[51]  # 5 % of 1,004 steps between scores is 50.2
+    assert raw.filter("is_ml_anomaly").count() == (scores < 0).sum() <= 51
 
 
 def test_partitioning_does_not_change_scores(spark):
@@ -114,20 +115,55 @@ def test_save_and_load(spark, tmp):
     assert sorted(a) == sorted(b)
 
 
+@pytest.mark.parametrize("copies", [1, 3])
+def test_every_tree_draws_the_lowest_places(spark, copies):
+    rows = frame(spark, planted(1), 3)
+    for _ in range(copies - 1):
+        rows = rows.union(frame(spark, planted(1), 2))
+    drawn = tree_samples(rows, FEATS, ["rid"], n_trees=5, psi=20, seed=1).toPandas()
+    every = tree_samples(rows, FEATS, ["rid"], n_trees=5, psi=1000, seed=1).toPandas()
+    assert len(every) == 5 * 1005 and set(every["copies"]) == {copies} and len(drawn) < 5 * 200
+    for tree in range(5):
+        sample, whole = (draw(t[t["tree_id"] == tree], 20) for t in (drawn, every))
+        assert len(sample) == 20 and sample["place"].tolist() == whole["place"].tolist() == sorted(set(whole["place"]))
+
+
+def test_copies_are_drawn_last():
+    rows = pd.DataFrame({"tree_id": 0, "place": [3, 1, 2], "f0": [3.0, 1.0, 2.0], "copies": [10**9, 1, 2]})
+    assert draw(rows, 2)["f0"].tolist() == [1, 2]
+    assert draw(rows, 6)["f0"].tolist() == [1, 2, 3, 2, 3, 3]
+
+
+def test_causes_of_alerts(spark):
+    rows = [(25.0 + i % 7 / 10, 25.0 + i % 5 / 10) for i in range(600)] + [(300.0, 25.2), (25.2, -300.0), (300.0, 25.2)]
+    df = frame(spark, rows)
+    model = fit_forest(df, features=FEATS, ids=["rid"])
+    alerts = model.transform(df).where("is_ml_anomaly")
+    found = {r["rid"]: r for r in alert_causes(alerts, model).collect()}
+    assert len(found) == alerts.count() and {600, 601, 602} <= found.keys()
+    means = dict(zip(FEATS, model.scaler_mean))
+    assert [(found[i]["cause"], found[i]["cause_value"]) for i in (600, 601, 602)] == [("a", 300), ("b", -300), ("a", 300)]
+    for row in found.values():
+        if row["cause"] is None:
+            assert row["usual_value"] is None and row["score_without_cause"] is None
+        else:
+            assert row["score_without_cause"] > row["anomaly_score"] and row["usual_value"] == means[row["cause"]]
+
+
 @pytest.mark.parametrize("q", [0.0, 0.05, 0.5, 0.97, 1.0])
-@pytest.mark.parametrize("limits", [dict(), dict(exact_rows=10, collect_rows=50, bins=8)])
-def test_exact_quantile_matches_numpy(spark, q, limits):
+def test_exact_quantile_matches_numpy(spark, q):
     rng = np.random.default_rng(1)
-    values = np.concatenate([rng.normal(size=3000), np.full(500, 0.25), rng.uniform(-1, 0, 400)])
+    values = np.concatenate([rng.normal(size=3000), np.full(500, 0.25), rng.uniform(-1, 0, 400), [0.0, -0.0, 1e-310, -1e300]])
     df = spark.createDataFrame([(float(v),) for v in values] + [(None,)], "v double")
-    got = exact_quantile(df, "v", q, **limits)
-    assert got == pytest.approx(float(np.quantile(values, q)), abs=1e-12)
+    assert exact_quantile(df, "v", q) == pytest.approx(float(np.quantile(values, q)), abs=1e-12)
+
+
+def test_exact_quantile_of_odd_columns(spark):
+    inf = float("inf")
 
+    def quantile(values, q):
+        return exact_quantile(spark.createDataFrame([(v,) for v in values], "v double"), "v", q)
 
-def test_exact_quantile_histogram_path(spark):
-    rng = np.random.default_rng(2)
-    values = rng.normal(size=5000)
-    df = spark.createDataFrame([(float(v),) for v in values], "v double")
-    # The rank is far from both ends and above the sort limit, so bins are refined.
-    got = exact_quantile(df, "v", 0.5, exact_rows=10, collect_rows=20, bins=4)
-    assert got == pytest.approx(float(np.quantile(values, 0.5)), abs=1e-12)
+    assert quantile([], 0.5) is None and quantile([None], 0.5) is None and quantile([7.5], 0.3) == 7.5
+    assert quantile([inf, -inf, 1.0], 0.5) == 1 and quantile([inf, inf, -inf], 0.75) == inf and quantile([-inf, 1.0], 0.5) == -inf
+    assert math.isnan(quantile([1.0, float("nan")], 1.0)) and quantile([1.0, float("nan")], 0.0) == 1
