@@ -1,12 +1,15 @@
 """Scores texts by cross-entropy difference between a target and a background language model.
 
-Both are bigram models over one vocabulary, the most frequent words of all texts and one
-symbol for the rest. The background model counts every text, the target model the texts that
-stand for what is wanted. A text's score is the mean over its words of the target loss less
-the background loss: the lower, the more it reads like the target and unlike the average.
-
-With the vocabulary fixed, a model is one table of ``size * size`` losses, whatever the
-number of texts, so texts are scored where they are read.
+Both are bigram models over one vocabulary. The background model counts every text, the target
+model the texts that stand for what is wanted. A text's score is the mean over its words of the
+target loss less the background loss: the lower, the more it reads like the target and unlike the
+average.
+
+The vocabulary has no list of words: a word is known by its hash, so rare words count like any
+others. A model is a table of fixed size with the counts of words, of words as context, and of word
+pairs, each found by hash. Few words share a place while there are fewer than places, and a pair
+never counts for more than either of its words. So the size of a model doesn't depend on the number of
+texts, and texts are scored where they are read.
 """
 
 from __future__ import annotations
@@ -16,76 +19,54 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from heatwise.llm.text import text_slices, with_id, words_of
-
-VOCABULARY = 2048  # symbols, the one for all other words included
-
-
-def shared_vocabulary(texts: DataFrame, size: int) -> np.ndarray:
-    """Sorted hashes of the ``size - 1`` most frequent words of all texts."""
-
-    def count(batches):
-        for batch in batches:
-            hashes = [words_of(part).hashes() for part in text_slices(batch.column(0))]
-            words, uses = np.unique(np.concatenate([np.empty(0, np.uint64), *hashes]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(uses)], ["word", "uses"])
+from heatwise.llm.text import mix, text_slices, with_id, words_of
 
-    counts = texts.select("text").mapInArrow(count, "word bigint, uses bigint").groupBy("word").agg(F.sum("uses").alias("uses"))
-    top = counts.orderBy(F.desc("uses"), "word").limit(size - 1).collect()
-    return np.sort(np.array([r.word for r in top], dtype=np.int64).view(np.uint64))
+WORD_BITS = 20  # 2**20 places for words
+PAIR_BITS = 22  # 2**22 places for word pairs
+ROWS = 1 << 16  # counts that leave a task in one batch
 
 
-def _symbols(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The symbol of every word, that of the word before it (0 at the start of a text), and the
-    bounds of each text. 0 stands for every other word."""
+def _places(texts: pa.Array, word_bits: int, pair_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every word, its places in a model: as a word, the word before it as context (the start of
+    a text is one too), and the pair; and the bounds of each text."""
     words = words_of(texts)
     hashes = words.hashes()
-    if len(vocabulary):
-        at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-        symbols = np.where(vocabulary[at] == hashes, at + 1, 0)
-    else:
-        symbols = np.zeros(len(hashes), dtype=np.int64)
-    before = np.zeros_like(symbols)
-    before[1:] = symbols[:-1]
+    before = np.zeros_like(hashes)
+    before[1:] = hashes[:-1]
     starts = words.bounds[:-1]
     before[starts[starts < len(before)]] = 0
-    return symbols, before, words.bounds
+    pairs = mix(before * np.uint64(3) + hashes)
+    word, context = (h >> np.uint64(64 - word_bits) for h in (hashes, before))
+    places = np.stack([word, context + np.uint64(1 << word_bits), (pairs >> np.uint64(64 - pair_bits)) + np.uint64(2 << word_bits)])
+    return places.astype(np.int64), words.bounds
 
 
-def _pair_counts(texts: DataFrame, targets: DataFrame, vocabulary: np.ndarray, size: int) -> np.ndarray:
-    """How often each symbol follows each other one, in all texts and in target texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+def _model(texts: DataFrame, word_bits: int, pair_bits: int) -> np.ndarray:
+    """The counts of every place in all ``texts``."""
+    size = (2 << word_bits) + (1 << pair_bits)
 
     def count(batches):
+        total = np.zeros(size, dtype=np.int64)
         for batch in batches:
-            total = np.zeros((2, size * size), dtype=np.int64)
-            wanted = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
-            done = 0
             for part in text_slices(batch.column(0)):
-                symbols, before, bounds = _symbols(part, shared.value)
-                pairs = before * size + symbols
-                target = np.repeat(wanted[done : done + len(part)], np.diff(bounds))
-                np.add.at(total[0], pairs, 1)
-                np.add.at(total[1], pairs[target], 1)
-                done += len(part)
-            seen = np.flatnonzero(total[0])
-            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[0][seen]), pa.array(total[1][seen])], ["pair", "all", "target"])
-
-    targets = targets.distinct().withColumn("wanted", F.lit(True)).hint("merge")  # one plan for any number of them
-    rows = texts.join(targets, "id", "left").select("text", "wanted").mapInArrow(count, "pair bigint, all bigint, target bigint")
-    sums = rows.groupBy("pair").agg(F.sum("all").alias("all"), F.sum("target").alias("target")).toArrow()
-    out = np.zeros((2, size * size))
-    for i, name in enumerate(("all", "target")):
-        out[i][sums["pair"].to_numpy()] = sums[name].to_numpy()
-    return out.reshape(2, size, size)
-
-
-def _losses(counts: np.ndarray, weight: float) -> np.ndarray:
-    """Bits to code each symbol after each other one; rare contexts lean on single symbols."""
-    size = len(counts)
-    single = (counts.sum(axis=0) + 1) / (counts.sum() + size)
-    share = (counts + weight * single) / (counts.sum(axis=1, keepdims=True) + weight)
-    return -np.log2(share).astype(np.float32)
+                places, n = np.unique(_places(part, word_bits, pair_bits)[0], return_counts=True)
+                total[places] += n
+        seen = np.flatnonzero(total)
+        for i in range(0, len(seen), ROWS):
+            some = seen[i : i + ROWS]
+            yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["place", "uses"])
+
+    sums = texts.select("text").mapInArrow(count, "place bigint, uses bigint").groupBy("place").agg(F.sum("uses").alias("uses")).toArrow()
+    model = np.zeros(size, dtype=np.float32)
+    model[sums["place"].to_numpy()] = sums["uses"].to_numpy()
+    return model
+
+
+def _losses(model: np.ndarray, places: np.ndarray, word_bits: int, weight: float, words: float) -> np.ndarray:
+    """Bits to code each word after the one before it; rare contexts lean on single words."""
+    word, context, pair = (model[p].astype(float) for p in places)
+    single = (word + 1) / (words + (1 << word_bits))
+    return -np.log2((np.minimum(pair, np.minimum(word, context)) + weight * single) / (context + weight))
 
 
 def cross_entropy_difference(
@@ -93,7 +74,8 @@ def cross_entropy_difference(
     targets: DataFrame,
     id_column: str = "doc_id",
     text_column: str = "text",
-    vocabulary: int = VOCABULARY,
+    word_bits: int = WORD_BITS,
+    pair_bits: int = PAIR_BITS,
     smoothing: float = 10.0,
 ) -> DataFrame:
     """One row per input row: the id, ``n_words``, ``target_loss`` and ``background_loss`` in bits
@@ -101,26 +83,25 @@ def cross_entropy_difference(
 
     ``targets`` has, in a column of the id's name, the ids of texts the target model learns
     from. All texts train the background model. A null text or one without words has null losses and score.
-    Without any target text both models know nothing but the vocabulary, and scores only tell
-    how common a text's words are.
+    Without any target text that model knows nothing, and scores only tell how common a text's words
+    are. Models have ``2**word_bits`` places for words and ``2**pair_bits`` for pairs.
     """
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    targets = targets.select(F.col(id_column).alias("id"))
-    known = shared_vocabulary(texts, vocabulary)
-    background, target = (_losses(c, smoothing) for c in _pair_counts(texts, targets, known, vocabulary))
-    shared = docs.sparkSession.sparkContext.broadcast((known, target.ravel(), background.ravel()))
+    wanted = targets.select(F.col(id_column).alias("id")).hint("merge")  # one plan for any number of them
+    models = [_model(rows, word_bits, pair_bits) for rows in (texts.join(wanted, "id", "left_semi"), texts)]
+    sizes = [float(model[: 1 << word_bits].sum(dtype=float)) for model in models]
+    shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def score(batches):
-        known, *models = shared.value
         for batch in batches:
             counts, sums = [], []
             for part in text_slices(batch.column(1)):
-                symbols, before, bounds = _symbols(part, known)
-                pairs, filled = before * vocabulary + symbols, np.diff(bounds) > 0
+                places, bounds = _places(part, word_bits, pair_bits)
+                filled = np.diff(bounds) > 0
                 total = np.full((2, len(part)), np.nan)
                 if filled.any():
-                    for i, model in enumerate(models):
-                        total[i, filled] = np.add.reduceat(model[pairs].astype(float), bounds[:-1][filled])
+                    for i, model in enumerate(shared.value):
+                        total[i, filled] = np.add.reduceat(_losses(model, places, word_bits, smoothing, sizes[i]), bounds[:-1][filled])
                 counts.append(np.diff(bounds))
                 sums.append(total / np.maximum(counts[-1], 1))
             counts = np.concatenate([np.empty(0, np.int64), *counts])

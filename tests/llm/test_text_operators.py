@@ -177,7 +177,7 @@ def test_neutral_mentions_of_a_group_are_not_toxic(spark):
 def test_selection_prefers_texts_like_the_target(spark):
     texts = ["good fine nice day " * 20] * 5 + ["bad poor grim night " * 20] * 5 + [None, "good fine nice day"]
     docs = table(spark, texts)
-    found = {r.doc_id: r.score for r in selection.cross_entropy_difference(docs, docs.where("doc_id < 4"), vocabulary=32).collect()}
+    found = {r.doc_id: r.score for r in selection.cross_entropy_difference(docs, docs.where("doc_id < 4")).collect()}
     assert found[4] < found[5] and found[11] < found[5] and found[10] is None
 
 
