@@ -252,8 +252,8 @@ def scaler_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """The feature matrix with each model feature centred and scaled."""
-    matrix = feature_matrix(spark, folder)
-    return standardize(matrix, fit_scaler(matrix), keep=READING_IDS)
+    matrix, stats = materialize(feature_matrix(spark, folder), "feature-matrix", observe=scaler_aggregates())
+    return standardize(matrix, scaler_from_row(stats), keep=READING_IDS)
 
 
 def forest_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -274,11 +274,12 @@ def approx_score_threshold(spark: SparkSession, folder: str, accuracy: int = 10_
     """The offset as an approximate 5th percentile of training raw scores, one pass with a
     bounded sketch per task, beside the exact one for comparison."""
     matrix = materialize(feature_matrix(spark, folder), "feature-matrix")
-    model = fit_forest(matrix)
+    model = fit_forest(matrix, fit_offset=False)
     raw = materialize(with_raw_scores(model, matrix.select(*FEATURES)).select("raw_score"), "raw-scores")
     approx = approx_quantile(raw, "raw_score", model.contamination, accuracy)
+    exact = exact_quantile(raw, "raw_score", model.contamination, n=model.training_rows)
     return spark.createDataFrame(
-        [(model.training_rows, model.contamination, accuracy, approx, model.offset)],
+        [(model.training_rows, model.contamination, accuracy, approx, exact)],
         "training_rows bigint, contamination double, accuracy int, approx_offset double, exact_offset double",
     )
 
@@ -485,12 +486,14 @@ def archive_to_alerts_job(spark: SparkSession, folder: str, store: str | None =
 
 
 def reading_archive_job(spark: SparkSession, folder: str, archive: str | None = None,
-                        batch_time: dt.datetime | None = None) -> DataFrame:
-    """Archives all readings as one named JSON batch (replacing a batch of that name),
-    reports the archive's size, and returns the batch as read back."""
-    archive = archive or work_path(spark, "archive")
+                        batch_time: dt.datetime | None = None, listing: str | None = None) -> DataFrame:
+    """Archives all readings as one named JSON batch (replacing a batch of that name), writes the
+    list of the archive's files with size and time to the table ``listing``, reports their total
+    size, and returns the batch as read back."""
+    archive, listing = archive or work_path(spark, "archive"), listing or work_path(spark, "archive-listing")
     name = arch.write_batch(readings(spark, folder), archive, batch_time)
-    usage = arch.archive_usage(archive_src.read_archive_folder(spark, archive)).first()
+    archive_src.archive_listing(archive_src.read_archive_folder(spark, archive)).write.mode("overwrite").parquet(listing)
+    usage = arch.archive_usage(spark.read.parquet(listing)).first()
     log.info("archive %s: %s", archive, usage.asDict() if usage else None)
     stored = arch.read_stored(spark, archive).filter(F.col("batch") == name)
     return stored.select("batch", "record_id", "sensor_id", "temperature_celsius", "humidity_percent", "timestamp")
