@@ -308,12 +308,14 @@ def fit_forest(
     seed: int = 42,
     scaler: dict | None = None,
     fit_offset: bool = True,
+    samples: DataFrame | None = None,
 ) -> IsolationForestModel:
     """Fits scaler, trees and offset on the rows of ``matrix``.
 
     Runs a few jobs: the scaler aggregation, the draw and growth of the trees, and the
     threshold passes. Columns of ``ids`` that ``matrix`` lacks are ignored; they only help to
-    tell rows apart.
+    tell rows apart. ``samples``, from :func:`tree_samples` with the same settings, spares the draw; the
+    samples of several parts of ``matrix`` together will do, as long as no row is in two parts.
     Raises :class:`EmptyTrainingData` on no rows or non-finite values.
     """
     features = list(features)
@@ -331,7 +333,8 @@ def fit_forest(
         x = (draw(rows, psi).iloc[:, 2:-1].to_numpy(dtype=np.float64) - mean) / scale
         return pd.DataFrame(grow_tree(x, tree_id, seed, max_depth), columns=[f.name for f in NODE_SCHEMA.fields])
 
-    samples = tree_samples(matrix, features, ids, n_trees, psi, seed)
+    if samples is None:
+        samples = tree_samples(matrix, features, ids, n_trees, psi, seed)
     nodes = samples.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA).toPandas()
     nodes = nodes.sort_values(["tree_id", "node_id"]).reset_index(drop=True)
     model = IsolationForestModel(

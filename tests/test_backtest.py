@@ -3,7 +3,7 @@
 import datetime as dt
 
 from heatwise.operators.backtest import backtest
-from heatwise.operators.forest import fit_forest
+from heatwise.operators.forest import fit_forest, tree_samples
 from heatwise.schemas import FEATURES
 
 
@@ -18,3 +18,11 @@ def test_each_week_is_scored_by_a_model_of_earlier_weeks(spark):
     later = earlier.transform(matrix.where("event_time >= '2025-09-15'"))
     assert found[1].anomalies == later.where("is_ml_anomaly").count() >= 1
     assert backtest(matrix.where("event_time < '2025-09-08'")).count() == 0
+
+
+def test_samples_of_parts_grow_the_same_trees(spark):
+    rows = spark.range(900).selectExpr("id rid", "id * 37 % 101 + 0.5 a", "id * id % 89 + 0.5 b")
+    whole = fit_forest(rows, ["a", "b"], ["rid"], n_trees=7, max_samples=16, fit_offset=False)
+    parts = [tree_samples(rows.where(part), ["a", "b"], ["rid"], 7, 16, 42) for part in ("rid < 5", "rid between 5 and 299", "rid >= 300")]
+    merged = fit_forest(rows, ["a", "b"], ["rid"], n_trees=7, max_samples=16, fit_offset=False, samples=parts[0].union(parts[1]).union(parts[2]))
+    assert len(whole.nodes) > 7 * 16 and merged.nodes.equals(whole.nodes)
