@@ -765,3 +765,14 @@ def alert_store_job(spark: SparkSession, folder: str, store: str | None = None,
     write_alerts(flagged(stamp(scored)), store, run="batch", batch="readings")
     stream_alert_job(spark, folder, model_path, store, checkpoint)
     return read_alerts(spark, store, ALERT_LIST)
+
+
+def stream_silence_alarm_job(spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None,
+                             hours: float = 24) -> DataFrame:
+    """One alarm per silence of a sensor of more than ``hours`` in the message stream, raised while it
+    lasts and closed by the sensor's next message."""
+    from heatwise.streaming.silence import read_alarms, silence_alarms
+
+    out = out or work_path(spark, "silence-alarms")
+    silence_alarms(_message_stream(spark, folder), out, checkpoint or work_path(spark, "stream-checkpoint"), hours)
+    return read_alarms(spark, out, hours)
