@@ -648,6 +648,25 @@ def stuck_sensor_report(spark: SparkSession, folder: str) -> DataFrame:
     return stuck_sensors(materialize(rows, "valid-temperatures"))
 
 
+def fault_prediction_job(spark: SparkSession, folder: str, model_path: str | None = None, refit: bool = True) -> DataFrame:
+    """Per sensor and UTC day with a valid reading, whether its device reports a fault within the next
+    seven days and the risk of that by a model fitted on all days whose outcome is known. The model is
+    saved to the new folder ``model_path``; without ``refit`` the one stored there is used."""
+    from pyspark.ml import PipelineModel
+
+    from heatwise.operators.fault_risk import device_days, fit_fault_model, with_fault_risk, with_known_outcome
+
+    records = with_event_time(json_archive_scan(spark, folder).select("sensor_id", "timestamp", "device_status"))
+    days = with_known_outcome(materialize(device_days(valid_readings(spark, folder), records), "device-days"))
+    if refit:
+        model = fit_fault_model(days)
+        if model is not None:
+            model.save(model_path or work_path(spark, "fault-model"))
+    else:
+        model = PipelineModel.load(model_path)
+    return with_fault_risk(days, model).select("sensor", "day", "fault_ahead", "fault_risk")
+
+
 # ---- streams ------------------------------------------------------------------------
 
 def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
