@@ -40,11 +40,27 @@ def json_string(s: Column) -> Column:
 
 def json_number(x: Column) -> Column:
     """A double as Python's ``repr`` writes it: ``NaN``, ``Infinity``, ``12.5``, ``20.0``,
-    ``1e+16``, ``1.5e-05``; ``null`` for null. Digits are those of Java's
-    ``Double.toString``, which on Java 17 can differ from the shortest form in the last
-    digit for a few rare values; only the layout of exponent forms is rewritten."""
+    ``1e+16``, ``1.5e-05``; ``null`` for null. The digits are the fewest that read back as the
+    same double; Java 17 writes more for a few values, such as 2e23."""
     s = x.cast("string")
-    parts = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
+    short = F.length(F.regexp_replace(s, "[-.]", "")) < 17
+    return (
+        F.when(x.isNull(), F.lit("null"))
+        .when(F.isnan(x), F.lit("NaN"))
+        .when(s.contains("Infinity") | (~s.contains("E") & short), s)
+        .otherwise(F.transform(F.array(_fewest_digits(x, s)), _number_layout)[0])  # the digits are sought once
+    )
+
+
+def _fewest_digits(x: Column, s: Column) -> Column:
+    """The shortest scientific form that reads back as ``x``, of which ``s`` is one form."""
+    forms = [F.format_string(f"%.{n}e", x) for n in range(17)]
+    return F.coalesce(*[F.when(f.cast("double") == x, f) for f in forms], s)
+
+
+def _number_layout(s: Column) -> Column:
+    """Scientific notation as ``repr`` lays it out: positional from 1e-4 up to 1e16."""
+    parts = r"^(-?)(\d)(?:\.(\d+))?[eE]\+?(-?\d+)$"
     sign = F.regexp_extract(s, parts, 1)
     d0 = F.regexp_extract(s, parts, 2)
     digits = F.concat(d0, F.regexp_replace(F.regexp_extract(s, parts, 3), "0+$", ""))
@@ -61,13 +77,8 @@ def json_number(x: Column) -> Column:
     mantissa = F.when(nd > 1, F.concat(d0, F.lit("."), F.substring(digits, F.lit(2), F.lit(1_000)))).otherwise(d0)
     scientific = F.concat(mantissa, F.lit("e"), F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
                           F.when(F.abs(e) < 10, F.lit("0")).otherwise(F.lit("")), F.abs(e).cast("string"))
-    rewritten = F.concat(sign, F.when((e >= -4) & (e < 16), positional).otherwise(scientific))
-    return (
-        F.when(x.isNull(), F.lit("null"))
-        .when(F.isnan(x), F.lit("NaN"))
-        .when(s.contains("E"), rewritten)
-        .otherwise(s)
-    )
+    plain = F.when((e >= -4) & (e < 16), positional).otherwise(scientific)
+    return F.when(s.rlike(parts), F.concat(sign, plain)).otherwise(s)
 
 
 def reading_message(sensor: Column, temperature: Column, timestamp: Column, unit: str = "Celsius") -> Column:

@@ -598,13 +598,16 @@ def feature_drift_report(spark: SparkSession, folder: str, model_path: str | Non
     return feature_drift(to_matrix(features_from_messages(spark, folder), ids=MESSAGE_IDS), scaler)
 
 
-def message_publish_job(spark: SparkSession, folder: str, servers: str | None = None) -> DataFrame:
-    """Every reading encoded as a UTF-8 JSON message keyed by sensor for topic temp-data;
-    sent to the brokers when ``servers`` is given."""
+def message_publish_job(spark: SparkSession, folder: str, servers: str | None = None, outbox: str | None = None) -> DataFrame:
+    """Sends every reading as a UTF-8 JSON message keyed by sensor to the topic temp-data of the brokers
+    ``servers``. Without brokers the messages go to the folder ``outbox``, for a later transfer."""
     out = msg.to_messages(readings(spark, folder))
     if servers:
         msg.publish(out, servers)
-    return out
+        return out
+    outbox = outbox or work_path(spark, "outbox")
+    out.write.mode("append").parquet(outbox)
+    return spark.read.schema(out.schema).parquet(outbox)
 
 
 # ---- all sources --------------------------------------------------------------------
@@ -669,9 +672,14 @@ def fault_prediction_job(spark: SparkSession, folder: str, model_path: str | Non
 
 # ---- streams ------------------------------------------------------------------------
 
-def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
+def _message_stream(spark: SparkSession, folder: str, records: DataFrame | None = None) -> DataFrame:
+    """The stream a job reads: ``records``, such as ``sources.messages.kafka_stream`` gives, or else the
+    messages stored in ``folder``."""
     from heatwise.streaming.ingest import file_stream
 
+    if records is not None:
+        return records
+
     table = table_path(folder, "sensor_messages")
     files = spark.read.parquet(table).inputFiles()
     if files and files[0].endswith("/sensor_messages.parquet"):  # the table is one file of the folder
@@ -680,7 +688,8 @@ def _message_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_ingest_job(spark: SparkSession, folder: str, out: str | None = None,
-                      quarantine: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                      quarantine: str | None = None, checkpoint: str | None = None,
+                      records: DataFrame | None = None) -> DataFrame:
     """Consumes the message log as a stream from the start, decoding each message into a
     canonical reading and setting undecodable ones aside; returns the decoded rows."""
     from heatwise.streaming.ingest import ingest, read_epochs
@@ -688,59 +697,64 @@ def stream_ingest_job(spark: SparkSession, folder: str, out: str | None = None,
     out = out or work_path(spark, "stream-decoded")
     quarantine = quarantine or work_path(spark, "stream-decode-errors")
     checkpoint = checkpoint or work_path(spark, "stream-checkpoint")
-    ingest(_message_stream(spark, folder), out, quarantine, checkpoint)
+    ingest(_message_stream(spark, folder, records), out, quarantine, checkpoint)
     return read_epochs(spark, out)
 
 
 def stream_archive_job(spark: SparkSession, folder: str, out: str | None = None,
-                       quarantine: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                       quarantine: str | None = None, checkpoint: str | None = None,
+                       records: DataFrame | None = None) -> DataFrame:
     """Persists the decoded message stream as an archive folder of JSON files."""
     from heatwise.streaming.ingest import archive, read_json_archive
 
     out = out or work_path(spark, "stream-archive")
     quarantine = quarantine or work_path(spark, "stream-decode-errors")
     checkpoint = checkpoint or work_path(spark, "stream-checkpoint")
-    archive(_message_stream(spark, folder), out, quarantine, checkpoint)
+    archive(_message_stream(spark, folder, records), out, quarantine, checkpoint)
     return read_json_archive(spark, out)
 
 
 def stream_valid_readings(spark: SparkSession, folder: str, out: str | None = None,
-                          quarantine: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                          quarantine: str | None = None, checkpoint: str | None = None,
+                          records: DataFrame | None = None) -> DataFrame:
     """Valid decoded readings of the stream; invalid ones go to a quarantine with reason."""
     from heatwise.streaming.ingest import read_epochs, split_valid
 
     out = out or work_path(spark, "stream-valid")
     quarantine = quarantine or work_path(spark, "stream-invalid")
     checkpoint = checkpoint or work_path(spark, "stream-checkpoint")
-    split_valid(_message_stream(spark, folder), out, quarantine, checkpoint)
+    split_valid(_message_stream(spark, folder, records), out, quarantine, checkpoint)
     return read_epochs(spark, out)
 
 
 def stream_temperature_summary(spark: SparkSession, folder: str, out: str | None = None,
-                               checkpoint: str | None = None) -> DataFrame:
+                               checkpoint: str | None = None,
+                               records: DataFrame | None = None) -> DataFrame:
     """Running per-sensor message count and temperature statistics of the stream."""
     from heatwise.streaming.ingest import read_summary, running_summary
 
     out = out or work_path(spark, "stream-summary")
     checkpoint = checkpoint or work_path(spark, "stream-checkpoint")
-    running_summary(_message_stream(spark, folder), out, checkpoint)
+    running_summary(_message_stream(spark, folder, records), out, checkpoint)
     return read_summary(spark, out)
 
 
 def stream_feature_job(spark: SparkSession, folder: str, out: str | None = None,
-                       checkpoint: str | None = None) -> DataFrame:
+                       checkpoint: str | None = None,
+                       records: DataFrame | None = None) -> DataFrame:
     """Rolling features per sensor over the stream, with state carried across
     micro-batches and late readings flagged."""
     from heatwise.streaming.features import FEATURE_STREAM, stream_features
     from heatwise.streaming.ingest import read_epochs
 
     out = out or work_path(spark, "stream-features")
-    stream_features(_message_stream(spark, folder), out, checkpoint or work_path(spark, "stream-checkpoint"))
+    stream_features(_message_stream(spark, folder, records), out, checkpoint or work_path(spark, "stream-checkpoint"))
     return read_epochs(spark, out, FEATURE_STREAM)
 
 
 def stream_alert_job(spark: SparkSession, folder: str, model_path: str | None = None,
-                     store: str | None = None, checkpoint: str | None = None) -> DataFrame:
+                     store: str | None = None, checkpoint: str | None = None,
+                     records: DataFrame | None = None) -> DataFrame:
     """Scores streamed feature rows with a saved model (trained on the readings table when
     no path is given) and adds graded alerts to the alert store, which batch jobs may share."""
     from heatwise.streaming.features import FEATURE_STREAM, complete_rows, stream_features
@@ -766,14 +780,15 @@ def stream_alert_job(spark: SparkSession, folder: str, model_path: str | None =
         # Named by its checkpoint, so a replayed micro-batch replaces itself and no other stream's.
         write_alerts(graded(features), store, run="stream", batch=f"{checkpoint}/{epoch}")
 
-    stream_features(_message_stream(spark, folder), work_path(spark, "stream-features"), checkpoint, append)
+    stream_features(_message_stream(spark, folder, records), work_path(spark, "stream-features"), checkpoint, append)
     schema = graded(spark.createDataFrame([], FEATURE_STREAM)).schema
     stored = read_alerts(spark, store, T.StructType([*schema, T.StructField("run", T.StringType())]))
     return stored.where("run = 'stream'").select(*MESSAGE_IDS, *FEATURES, *ALERT_TAIL)
 
 
 def alert_store_job(spark: SparkSession, folder: str, store: str | None = None, model_path: str | None = None,
-                    checkpoint: str | None = None) -> DataFrame:
+                    checkpoint: str | None = None,
+                    records: DataFrame | None = None) -> DataFrame:
     """The alerts of the readings table and of the message stream in one store, both graded by one
     saved model. Running it again on the same paths leaves each alert stored once."""
     store, checkpoint = store or work_path(spark, "alert-store"), checkpoint or work_path(spark, "stream-checkpoint")
@@ -782,16 +797,17 @@ def alert_store_job(spark: SparkSession, folder: str, store: str | None = None,
         forest_train_job(spark, folder, model_path)
     scored = IsolationForestModel.load(spark, model_path).transform(feature_matrix(spark, folder))
     write_alerts(flagged(stamp(scored)), store, run="batch", batch="readings")
-    stream_alert_job(spark, folder, model_path, store, checkpoint)
+    stream_alert_job(spark, folder, model_path, store, checkpoint, records)
     return read_alerts(spark, store, ALERT_LIST)
 
 
 def stream_silence_alarm_job(spark: SparkSession, folder: str, out: str | None = None, checkpoint: str | None = None,
-                             hours: float = 24) -> DataFrame:
+                             hours: float = 24,
+                             records: DataFrame | None = None) -> DataFrame:
     """One alarm per silence of a sensor of more than ``hours`` in the message stream, raised while it
     lasts and closed by the sensor's next message."""
     from heatwise.streaming.silence import read_alarms, silence_alarms
 
     out = out or work_path(spark, "silence-alarms")
-    silence_alarms(_message_stream(spark, folder), out, checkpoint or work_path(spark, "stream-checkpoint"), hours)
+    silence_alarms(_message_stream(spark, folder, records), out, checkpoint or work_path(spark, "stream-checkpoint"), hours)
     return read_alarms(spark, out, hours)
