@@ -741,14 +741,16 @@ def stream_temperature_summary(spark: SparkSession, folder: str, out: str | None
 
 def stream_feature_job(spark: SparkSession, folder: str, out: str | None = None,
                        checkpoint: str | None = None,
-                       records: DataFrame | None = None) -> DataFrame:
-    """Rolling features per sensor over the stream, with state carried across
-    micro-batches and late readings flagged."""
+                       records: DataFrame | None = None, delay_seconds: float | None = None) -> DataFrame:
+    """Rolling features per sensor over the stream, with state carried across micro-batches and
+    late readings flagged. With ``delay_seconds`` readings wait for late ones, and the last ones of the
+    stream for the next run."""
     from heatwise.streaming.features import FEATURE_STREAM, stream_features
     from heatwise.streaming.ingest import read_epochs
 
     out = out or work_path(spark, "stream-features")
-    stream_features(_message_stream(spark, folder, records), out, checkpoint or work_path(spark, "stream-checkpoint"))
+    checkpoint = checkpoint or work_path(spark, "stream-checkpoint")
+    stream_features(_message_stream(spark, folder, records), out, checkpoint, delay_seconds=delay_seconds)
     return read_epochs(spark, out, FEATURE_STREAM)
 
 

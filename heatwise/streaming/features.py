@@ -9,6 +9,10 @@ A reading that sorts before its sensor's last one by (event_time, partition, off
 placed: it is written with ``is_late`` set and null features and leaves the state as it is. A
 missing time sorts first. When readings arrive in order, the stream gives the same features as
 the batch job over the whole log.
+
+Given a delay, readings wait in a second table until the broker's clock has passed their own time by
+the delay, and then take their place in order. So readings that arrive within the delay also get the
+features of the batch job, and only those of the last ``delay`` are kept waiting.
 """
 
 from __future__ import annotations
@@ -61,14 +65,19 @@ def next_state(features: DataFrame, state: DataFrame) -> DataFrame:
     return rows.groupBy("sensor_id").agg(last.alias("last")).select("sensor_id", "last.*").select(STATE.names)
 
 
-def stream_features(records: DataFrame, out: str, checkpoint: str, then: Callable[[DataFrame, int], None] | None = None) -> None:
+def stream_features(records: DataFrame, out: str, checkpoint: str, then: Callable[[DataFrame, int], None] | None = None,
+                    delay_seconds: float | None = None) -> None:
     """Writes the features of all valid readings of a stream of topic records to ``out``, a
     folder per micro-batch, and hands each micro-batch's rows and number to ``then``.
 
+    With ``delay_seconds`` each reading waits that long for earlier ones that are still on their way. A
+    reading dated after its arrival waits until that time has come. A checkpoint that was started with a
+    delay must be continued with one, and one without a delay without.
+
     The state is kept under ``checkpoint``, also a folder per micro-batch: one that is replayed
     after a failure starts from the same state and replaces its own output.
     """
-    states = f"{checkpoint}/sensor-state"
+    states, waiting = f"{checkpoint}/sensor-state", f"{checkpoint}/waiting-readings"
 
     def write(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
@@ -78,6 +87,13 @@ def stream_features(records: DataFrame, out: str, checkpoint: str, then: Callabl
             state = spark.createDataFrame([], STATE)
         readings = decoded_stream(batch).where(is_valid_temperature("temperature"))
         readings = readings.select("partition", "offset", "sensor_id", "event_time", "temperature")
+        if delay_seconds is not None:
+            if epoch:
+                readings = readings.unionByName(spark.read.schema(readings.schema).parquet(epoch_dir(waiting, epoch - 1)))
+            clock = batch.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+            waits = F.coalesce(F.unix_micros("event_time") > F.lit(clock).cast("bigint") - int(delay_seconds * 1e6), F.lit(False))
+            readings.where(waits).write.mode("overwrite").parquet(epoch_dir(waiting, epoch))
+            readings = readings.where(~waits)
         continue_features(readings, state).write.mode("overwrite").parquet(epoch_dir(out, epoch))
         features = spark.read.schema(FEATURE_STREAM).parquet(epoch_dir(out, epoch))
         next_state(features, state).write.mode("overwrite").parquet(epoch_dir(states, epoch))

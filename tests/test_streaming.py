@@ -4,9 +4,11 @@ late readings are flagged, and ingestion neither loses nor repeats rows on resta
 import datetime as dt
 import json
 import os
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from heatwise.operators.features import feature_matrix, rolling_features
 from heatwise.operators.forest import fit_forest
@@ -69,6 +71,25 @@ def test_stream_features_equal_batch_across_restart(spark, tmp):
     assert rows[11]["max_recent_temp"] == 60.0
 
 
+def test_readings_within_the_delay_get_the_batch_features(spark, tmp):
+    # Readings of two sensors that arrive up to ten minutes late, in five files; made up for the test.
+    draw = random.Random(3)
+    sent = sorted((minute + draw.uniform(0, 10), minute, draw.choice("AB")) for minute in range(45) for _ in range(2))
+    rows = [message(i, minute, 20.0 + i, sensor) for i, (_, minute, sensor) in enumerate(sent)]
+    for row, (arrival, _, _) in zip(rows, sent):
+        row["timestamp"] = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=arrival)
+    source, out = f"{tmp}/src", f"{tmp}/out"
+    for i in range(5):
+        write_file(source, i, rows[i * 18 : i * 18 + 18])
+        stream_features(file_stream(spark, source), out, f"{tmp}/ck", delay_seconds=600)
+    columns = ["offset", "prev_temp", "temp_change", "moving_avg_temp", "max_recent_temp", "min_recent_temp"]
+    batch = rolling_features(valid_readings(decode_messages(spark.read.parquet(source))), order=("partition", "offset"))
+    released = F.col("event_time") <= F.lit(rows[-1]["timestamp"] - dt.timedelta(minutes=10))
+    streamed = spark.read.parquet(out)
+    assert streamed.where("is_late").isEmpty() and 60 < streamed.count() < 90
+    assert sorted(streamed.select(columns).collect()) == sorted(batch.where(released).select(columns).collect())
+
+
 def test_ingest_restart_neither_loses_nor_repeats(spark, tmp):
     src, out, bad, ck = f"{tmp}/src", f"{tmp}/out", f"{tmp}/bad", f"{tmp}/ck"
     rows = [message(i, i % 50, 20.0 + i) for i in range(40)]
