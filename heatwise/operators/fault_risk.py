@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwise.operators.summaries import utc_day
+from heatwise.session import work_path
 
 AHEAD_DAYS = 7
 FAULT = "Fault"
@@ -71,13 +72,19 @@ def with_known_outcome(days: DataFrame) -> DataFrame:
 
 
 def fit_fault_model(days: DataFrame) -> PipelineModel | None:
-    """Fits the model on the rows whose ``fault_ahead`` is known; None without such rows."""
+    """Fits the model on the rows whose ``fault_ahead`` is known; None without such rows.
+
+    A freshly fitted regression holds its training summary, and through it the session, which can't be
+    sent to tasks once the session has observed metrics. Saved and loaded, it holds its coefficients only.
+    """
     known = days.where("fault_ahead is not null").withColumn("label", F.col("fault_ahead").cast("double"))
     if known.isEmpty():
         return None
     # The intercept isn't regularised, so risks average to the share of days with a fault ahead.
     regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=200, tol=1e-9)
-    return Pipeline(stages=[VectorAssembler(inputCols=INPUTS, outputCol="features"), regression]).fit(known)
+    path = work_path(days.sparkSession, "fitted-fault-model")
+    Pipeline(stages=[VectorAssembler(inputCols=INPUTS, outputCol="features"), regression]).fit(known).save(path)
+    return PipelineModel.load(path)
 
 
 def with_fault_risk(days: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from heatwise.operators.fault_risk import device_days, fit_fault_model, with_fault_risk, with_known_outcome
@@ -60,3 +61,11 @@ def test_risks_fit_outcomes_and_a_saved_model_repeats_them(spark, sf001, tmp):
     assert isinstance(PipelineModel.load(f"{tmp}/model"), PipelineModel)
     again = jobs.fault_prediction_job(spark, sf001, f"{tmp}/model", refit=False)
     assert sorted(again.select("sensor", "day", "fault_risk").collect()) == sorted(rows.select("sensor", "day", "fault_risk").collect())
+
+
+def test_risks_after_the_session_has_observed_metrics(spark):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get["n"] == 3
+    days = days_of(spark, [("A", d) for d in range(40)], [("A", 12, "Fault")])
+    assert with_fault_risk(days, fit_fault_model(days)).where("fault_risk between 0 and 1").count() == 40
