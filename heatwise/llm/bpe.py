@@ -4,6 +4,10 @@ A piece of text starts as single bytes in a doubly linked list. Every neighbouri
 has a merge enters a priority queue by its rank; the lowest rank is merged first, its new
 neighbours enter the queue, and entries whose pair no longer stands there are skipped. A
 piece of n bytes takes O(n log n) steps. Decoding concatenates the vocabulary's strings.
+
+Some megabytes of text are split into pieces at once, by the kinds of their characters. The
+different pieces among them are merged side by side as arrays: each step does the next merge of
+every piece of one length, which then joins the pieces that are one symbol shorter.
 """
 
 from __future__ import annotations
@@ -11,10 +15,11 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 from heapq import heapify, heappop, heappush
-from itertools import chain, groupby
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +33,53 @@ PAIR_BITS, PLACE_BITS = 20, 32
 PLACES = (1 << PLACE_BITS) - 1
 KEPT_PIECES = 1 << 17  # encoded pieces a worker remembers, of about 250 bytes each
 LONG_TEXT = 1 << 20
+SLICE_BYTES = 4 << 20
+SHORT_PIECE = 64  # bytes; longer ones are merged one by one
+NO_RANK = np.iinfo(np.int32).max
+LETTER, NUMBER, SPACE, OTHER = range(4)
+
+
+def character_kinds() -> np.ndarray:
+    """For every code point what ``PIECES`` takes it for."""
+    points = "".join(map(chr, range(0x110000)))
+    kinds = np.full(len(points), OTHER, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        for found in regex.finditer(pattern, points):
+            kinds[found.start() : found.end()] = kind
+    return kinds
+
+
+def split_pieces(texts: pa.Array, kinds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All that ``PIECES`` finds in the texts, none of them null, as one array, and the bounds of
+    each text in it."""
+    texts = pa.concat_arrays([texts.cast(pa.large_string())])
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(texts) + 1, texts.offset * 8)
+    data = np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]] if data and offsets[-1] else np.empty(0, np.uint8)
+    offsets = offsets - offsets[0]
+    points, places = data, None
+    if len(data) and data.max() > 127:
+        places = np.flatnonzero((data & 0xC0) != 0x80)  # the first byte of each character
+        points, offsets = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32), np.searchsorted(places, offsets)
+    n, kind = len(points), kinds[points]
+    opens = np.zeros(n + 3, bool)  # where a text starts; no text goes on after the last character
+    opens[offsets] = opens[n:] = True
+    cut = opens.copy()
+    change = kind[1:] != kind[:-1]
+    cut[1:n] |= change & (points[:-1] != 32)  # a blank belongs to the word after it
+    cut[: max(n - 1, 0)] |= change & (kind[:-1] == SPACE) & ~opens[1:n]  # and to no white space before it
+    at = np.flatnonzero((points == 39) & cut[:n])  # 's 't 'm 'd 're 've 'll, where no piece holds the apostrophe yet
+    at = at[~opens[at + 1]]
+    after = points[at + 1]
+    short = at[np.isin(after, list(b"stmd"))]
+    pairs = at[np.isin(after, list(b"rvl")) & ~opens[at + 2]]
+    pairs = pairs[points[pairs + 2] == np.where(points[pairs + 1] == ord("l"), ord("l"), ord("e"))]
+    cut[short + 1] = cut[pairs + 1] = False
+    cut[short + 2] = cut[pairs + 3] = True
+    starts = np.flatnonzero(cut[:n])
+    ends = np.append(starts if places is None else places[starts], len(data)).astype(np.int64)
+    pieces = pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(data))])
+    return pieces, np.searchsorted(starts, offsets)
 
 
 def byte_letters() -> dict[str, int]:
@@ -60,6 +112,11 @@ class BytePairs(dict):
         self.added = added
         self.split_added = regex.compile("(" + "|".join(map(regex.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
         self.pieces = regex.compile(PIECES)
+        self.kinds = character_kinds()
+        pairs = np.fromiter(self.ranks, np.int64, len(self.ranks))
+        order = np.argsort(pairs)
+        self.pair_keys, self.pair_ranks = pairs[order], np.fromiter(self.ranks.values(), np.int32, len(pairs))[order]
+        self.merged_ids = np.array(self.merged, np.int32)
 
     def __missing__(self, piece: str) -> list[int]:
         found = self.merge(piece.encode())
@@ -112,6 +169,63 @@ class BytePairs(dict):
         found = self.pieces.findall(text) if len(text) < LONG_TEXT else (m[0] for m in self.pieces.finditer(text))
         return chain.from_iterable(map(self.__getitem__, found))
 
+    def encode_all(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of every text, for texts of some megabytes in all; none of them is null."""
+        special = any(pc.any(pc.match_substring(texts, t)).as_py() for t in self.added)
+        if special or texts.nbytes > 2 * SLICE_BYTES or None in self.byte_ids or not self.merged:
+            ids = [np.fromiter(self.encode(text), np.int32) for text in texts.to_pylist()]
+            bounds = np.cumsum([0, *map(len, ids)])
+            return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(np.concatenate([np.empty(0, np.int32), *ids])))
+        pieces, bounds = split_pieces(texts, self.kinds)
+        pieces = pieces.dictionary_encode()
+        lists = self.merge_all(pieces.dictionary)
+        ends = np.append(0, np.cumsum(lists.value_lengths().to_numpy()[pieces.indices.to_numpy()], dtype=np.int64))
+        return pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), lists.take(pieces.indices).flatten())
+
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = left.astype(np.int64) << PAIR_BITS | right
+        at = np.minimum(np.searchsorted(self.pair_keys, pairs), len(self.pair_keys) - 1)
+        return np.where(self.pair_keys[at] == pairs, self.pair_ranks[at], NO_RANK)
+
+    def merge_all(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of each of many pieces."""
+        _, offsets, data = pieces.buffers()
+        starts = np.frombuffer(offsets, np.int64, len(pieces) + 1, pieces.offset * 8)
+        starts, sizes = starts[:-1], np.diff(starts)
+        letters = np.array(self.byte_ids, np.int32)[np.frombuffer(data or b"", np.uint8)]
+        long = np.flatnonzero(sizes > SHORT_PIECE)
+        done = [(long[i : i + 1], np.array([self.merge(pieces[int(k)].as_py().encode())], np.int32)) for i, k in enumerate(long)]
+        order = np.argsort(sizes, kind="stable")
+        bounds = np.searchsorted(sizes[order], np.arange(SHORT_PIECE + 2))
+        own, symbols, ranks = np.empty(0, np.int64), np.empty((0, SHORT_PIECE), np.int32), np.empty((0, SHORT_PIECE - 1), np.int32)
+        for size in range(SHORT_PIECE, 0, -1):
+            new = order[bounds[size] : bounds[size + 1]]
+            spelled = letters[starts[new][:, None] + np.arange(size)]
+            own, symbols = np.concatenate([own, new]), np.concatenate([symbols, spelled])
+            if size == 1:
+                done.append((own, symbols))
+                break
+            ranks = np.concatenate([ranks, self.ranks_of(spelled[:, :-1], spelled[:, 1:])])
+            at = ranks.argmin(axis=1)  # of equal ranks the first
+            lowest = ranks[np.arange(len(at)), at]
+            ready = lowest == NO_RANK
+            done.append((own[ready], symbols[ready]))
+            own, symbols, ranks, at, lowest = (a[~ready] for a in (own, symbols, ranks, at, lowest))
+            kept, rows = np.arange(size - 1), np.arange(len(at))
+            symbols = np.take_along_axis(symbols, kept + (kept > at[:, None]), axis=1)
+            symbols[rows, at] = self.merged_ids[lowest]
+            ranks = np.take_along_axis(ranks, kept[:-1] + (kept[:-1] >= at[:, None]), axis=1)
+            for rows, left in ((rows[at > 0], at[at > 0] - 1), (rows[at < size - 2], at[at < size - 2])):
+                ranks[rows, left] = self.ranks_of(symbols[rows, left], symbols[rows, left + 1])
+        lengths = np.zeros(len(pieces), np.int64)
+        for own, symbols in done:
+            lengths[own] = symbols.shape[1]
+        ends = np.append(0, np.cumsum(lengths))
+        ids = np.empty(ends[-1], np.int32)
+        for own, symbols in done:
+            ids[ends[own][:, None] + np.arange(symbols.shape[1])] = symbols
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+
 
 def read_vocabulary(path: str) -> str:
     """The text of a vocabulary file in the JSON layout of the tokenizers library."""
@@ -131,13 +245,11 @@ def encode(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", text_col
         pairs = shared.value  # one per worker process, with the pieces its earlier tasks saw
         for batch in batches:
             at = 0
-            for part in text_slices(batch.column(1), 4 << 20):
-                ids = []
-                for text, copies in groupby(part.to_pylist()):  # a mix holds repeats side by side
-                    found = np.fromiter(pairs.encode(text or ""), np.int32)
-                    ids.extend(found for _ in copies)
-                bounds = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
-                tokens = pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(ids)))
+            for part in text_slices(batch.column(1), SLICE_BYTES):
+                texts = part.fill_null("")
+                new = np.ones(len(texts), bool)  # a mix holds repeats side by side
+                new[1:] = pc.not_equal(texts[1:], texts[:-1]).to_numpy(zero_copy_only=False)
+                tokens = pairs.encode_all(texts.filter(pa.array(new))).take(pa.array(np.cumsum(new) - 1))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(part)), tokens], ["id", "ids"])
                 at += len(part)
 
