@@ -37,6 +37,9 @@ from heatwise.llm.text import text_slices, words_of
 from heatwise.session import stored
 
 SHARD_BYTES = 8 << 20  # text of a shard, or one longer text
+# A row group per shard: otherwise a writer holds a hundred of them before it looks at their size, and a
+# reader all that were written together.
+SHARD_FILES = {"parquet.block.row.count.limit": 1}
 QUERY_BLOCK = 2_000  # queries that are searched together
 FIRST_DEPTH = 64
 NO_ID = np.iinfo(np.int64).min  # stands for a null id within tasks, and sorts first like it
@@ -90,7 +93,7 @@ def build_index(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     columns = [f"{name} array<{'bigint' if kind == pa.int64() else 'int'}>" for name, kind in LISTS.items()]
     texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    return stored(texts.mapInArrow(shards, ", ".join([*columns, "documents bigint, words bigint"])), "search-index")
+    return stored(texts.mapInArrow(shards, ", ".join([*columns, "documents bigint, words bigint"])), "search-index", **SHARD_FILES)
 
 
 def _arrays(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:

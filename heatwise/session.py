@@ -59,11 +59,12 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/heatwise/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, **options) -> DataFrame:
     """Writes ``df`` to the shared work folder and reads it back. Later steps start from the
-    files, so a lost executor costs no more than the tasks that were running."""
+    files, so a lost executor costs no more than the tasks that were running. ``options`` are those
+    of the Parquet writer."""
     path = work_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -4,7 +4,9 @@ import math
 import random
 import re
 from collections import Counter
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from heatwise.llm import lexical_search
@@ -60,3 +62,12 @@ def test_search_without_documents_or_queries_and_with_null_ids(spark):
     assert sorted((r.item_id, r.rank, r.doc_id) for r in found if r.doc_id) == [("q", 2, 2)] * 2 and len(found) == 4
     assert lexical_search.search(lexical_search.build_index(docs.limit(0)), queries).count() == 0
     assert lexical_search.search(lexical_search.build_index(docs), queries.limit(0)).count() == 0
+
+
+def test_shards_are_written_and_read_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(lexical_search, "SHARD_BYTES", 300)
+    docs = spark.createDataFrame([(i, f"made up text {i} " * 5) for i in range(40)], "doc_id long, text string").coalesce(1)
+    files = lexical_search.build_index(docs).inputFiles()
+    parts = [pq.ParquetFile(urlparse(file).path).metadata for file in files]
+    assert sum(part.num_rows for part in parts) > 5
+    assert all(part.num_row_groups == part.num_rows for part in parts)
