@@ -89,26 +89,17 @@ def _lags_of_parts(df: DataFrame, columns: Sequence[str], key: str, time: str |
                    value: str, k: int):
     """Lags 1..k computed per (sensor, part), with the rows before each part carried over from
     the tails of earlier parts."""
-    kn, kv, b = "_key_null", "_key", PART
-    keyed = df.withColumns({kn: F.col(key).isNull(), kv: F.coalesce(F.col(key).cast("string"), F.lit(""))})
-    part = [kn, kv, b]
-    w = Window.partitionBy(*part).orderBy(*_order_columns(time, order))
-    x = keyed.select(
-        "*",
-        F.row_number().over(w).alias("_rn"),
-        F.count(F.lit(1)).over(Window.partitionBy(*part)).alias("_cnt"),
-        *[F.lag(value, j).over(w).alias(f"_lag{j}") for j in range(1, k + 1)],
-    )
+    w = Window.partitionBy(key, PART).orderBy(*_order_columns(time, order))
+    x = df.select("*", F.row_number().over(w).alias("_rn"), *[F.lag(value, j).over(w).alias(f"_lag{j}") for j in range(1, k + 1)])
     # The last k rows of every part, then for each part the k rows before its start.
-    tails = x.filter(F.col("_rn") > F.col("_cnt") - k).select(kn, kv, b, "_rn", "_cnt", value)
-    tw = Window.partitionBy(kn, kv).orderBy(b, "_rn")
-    carry = (
-        tails.select(kn, kv, b, "_rn", "_cnt",
-                     *[F.lag(value, j).over(tw).alias(f"_carry{j}") for j in range(1, k + 1)])
-        .filter(F.col("_rn") == F.greatest(F.col("_cnt") - k + 1, F.lit(1)))
-        .drop("_rn", "_cnt")
-    )
-    joined = x.join(carry, part, "left")
+    last = Window.partitionBy(key, PART).orderBy(*[F.col(c).desc_nulls_last() for c in (time, *order) if c is not None])
+    tails = df.where(F.col(PART) > 0).select(F.col(key).alias("_of"), F.col(PART).alias("_at"), F.col(value).alias("_value"),
+                                             F.row_number().over(last).alias("_back")).where(F.col("_back") <= k)
+    tw = Window.partitionBy("_of").orderBy("_at", F.desc("_back"))
+    carry = tails.select("_of", "_at", F.lag("_at").over(tw).alias("_before"),
+                         *[F.lag("_value", j).over(tw).alias(f"_carry{j}") for j in range(1, k + 1)])
+    carry = carry.where("_before < _at").drop("_before")
+    joined = x.join(F.broadcast(carry), F.col(key).eqNullSafe(F.col("_of")) & (F.col(PART) == F.col("_at")), "left")
     prevs = []
     rn = F.col("_rn")
     for j in range(1, k + 1):

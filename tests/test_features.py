@@ -125,3 +125,10 @@ def test_late_messages_by_hand(spark, part_rows):
         "*", "timestamp_seconds(60 * e) as event_time", "timestamp_seconds(60 * a) as append_time")
     got = {tuple(r) for r in late_message_report(df, part_rows=part_rows).collect()}
     assert got == {("A", 5, 2, 480.0), ("B", 1, 0, None)}
+
+
+def test_only_dense_histories_are_cut(spark):
+    df = spark.range(5_100).selectExpr("if(id < 5000, 'HOT', 'calm') as sensor_id", "id % 700 as event_time", "id as record_id")
+    parts = split_history(df, "sensor_id", ["event_time", "record_id"], part_rows=1_000)
+    found = {r["sensor_id"]: r["parts"] for r in parts.groupBy("sensor_id").agg(F.collect_set(PART).alias("parts")).collect()}
+    assert found["calm"] == [0] and len(found["HOT"]) >= 4 and 0 not in found["HOT"]
