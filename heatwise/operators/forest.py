@@ -252,12 +252,20 @@ def score_matrix(x: np.ndarray, feat, thr, leaf, max_depth: int, norm: float) ->
     """Raw scores of the rows of ``x`` (already scaled).
 
     Trees are walked one at a time, all rows together, with flat ``take`` lookups into the
-    tree's small node arrays; path lengths are summed in tree order.
+    tree's small node arrays; path lengths are summed in tree order. Leaves are first carried down
+    to the full depth, so every row takes the same number of steps.
     """
     n = x.shape[0]
     if n == 0:
         return np.zeros(0)
     n_trees = feat.shape[0]
+    leaf = leaf.copy()
+    for depth in range(max_depth):
+        nodes = np.arange(2**depth, 2 ** (depth + 1))
+        ends = feat[:, nodes] < 0
+        for child in (2 * nodes, 2 * nodes + 1):
+            leaf[:, child] = np.where(ends, leaf[:, nodes], leaf[:, child])
+    thr, feat = np.where(feat < 0, np.inf, thr), np.maximum(feat, 0)
     flat = np.ascontiguousarray(x, dtype=np.float64).ravel()
     row_base = np.arange(n, dtype=np.int64) * x.shape[1]
     total = np.zeros(n)
@@ -265,10 +273,8 @@ def score_matrix(x: np.ndarray, feat, thr, leaf, max_depth: int, norm: float) ->
         ft, tt = feat[t], thr[t]
         idx = np.ones(n, dtype=np.int64)
         for _ in range(max_depth):
-            f = ft.take(idx)
-            internal = f >= 0
-            value = flat.take(row_base + np.where(internal, f, 0))
-            idx = np.where(internal, 2 * idx + (value > tt.take(idx)), idx)
+            value = flat.take(row_base + ft.take(idx))
+            idx = 2 * idx + (value > tt.take(idx))
         total += leaf[t].take(idx)
     if norm == 0:
         return np.full(n, -0.5)

@@ -288,21 +288,28 @@ def forest_train_job(spark: SparkSession, folder: str, model_path: str | None =
     """Fits scaler, trees and offset on all feature rows and saves the whole model; returns
     the saved model info as read back."""
     model_path = model_path or work_path(spark, "model")
-    matrix = materialize(feature_matrix(spark, folder), "feature-matrix")
-    model = fit_forest(matrix)
-    model.save(spark, model_path)
+    train(spark, folder, model_path)
     info = IsolationForestModel.load(spark, model_path)
     return info.info_frame(spark)
 
 
+def train(spark: SparkSession, folder: str, model_path: str) -> DataFrame:
+    """Fits the detector on all feature rows and saves it; returns these rows as stored."""
+    matrix = materialize(feature_matrix(spark, folder), "feature-matrix")
+    fit_forest(matrix).save(spark, model_path)
+    return matrix
+
+
 def forest_score_job(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
     """Scores every feature row with a saved model (trained first when no path is given),
     grading each row by severity."""
     if model_path is None:
         model_path = work_path(spark, "model")
-        forest_train_job(spark, folder, model_path)
+        matrix = train(spark, folder, model_path)
+    else:
+        matrix = feature_matrix(spark, folder)
     model = IsolationForestModel.load(spark, model_path)
-    scored = stamp(model.transform(feature_matrix(spark, folder)))
+    scored = stamp(model.transform(matrix))
     return scored.select(*READING_IDS, "anomaly_score", "ml_prediction", "is_ml_anomaly", "severity")
 
 
