@@ -803,9 +803,12 @@ def alert_store_job(spark: SparkSession, folder: str, store: str | None = None,
     store, checkpoint = store or work_path(spark, "alert-store"), checkpoint or work_path(spark, "stream-checkpoint")
     if model_path is None:
         model_path = work_path(spark, "model")
-        forest_train_job(spark, folder, model_path)
-    scored = IsolationForestModel.load(spark, model_path).transform(feature_matrix(spark, folder))
-    write_alerts(flagged(stamp(scored)), store, run="batch", batch="readings")
+        matrix = train(spark, folder, model_path)
+    else:
+        matrix = feature_matrix(spark, folder)
+    scored = IsolationForestModel.load(spark, model_path).transform(matrix)
+    found = materialize(flagged(stamp(scored)), "alerts")  # scored once, for the check for alerts and the write
+    write_alerts(found, store, run="batch", batch="readings")
     stream_alert_job(spark, folder, model_path, store, checkpoint, records)
     return read_alerts(spark, store, ALERT_LIST)
 
