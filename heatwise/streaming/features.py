@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from heatwise.functions.validity import is_valid_temperature
 from heatwise.operators.features import rolling_features
+from heatwise.session import stored
 from heatwise.streaming.ingest import decoded_stream, epoch_dir, per_epoch
 
 COMPUTED = ["prev_temp", "temp_change", "moving_avg_temp", "max_recent_temp", "min_recent_temp"]
@@ -94,6 +95,7 @@ def stream_features(records: DataFrame, out: str, checkpoint: str, then: Callabl
             waits = F.coalesce(F.unix_micros("event_time") > F.lit(clock).cast("bigint") - int(delay_seconds * 1e6), F.lit(False))
             readings.where(waits).write.mode("overwrite").parquet(epoch_dir(waiting, epoch))
             readings = readings.where(~waits)
+        readings = stored(readings, "batch-readings")  # decoded once, read several times
         continue_features(readings, state).write.mode("overwrite").parquet(epoch_dir(out, epoch))
         features = spark.read.schema(FEATURE_STREAM).parquet(epoch_dir(out, epoch))
         next_state(features, state).write.mode("overwrite").parquet(epoch_dir(states, epoch))
