@@ -40,7 +40,7 @@ from heatwise.operators.percentiles import daily_sketches, trailing_percentiles
 from heatwise.operators.readings import invalid_reading_report as invalid_report
 from heatwise.operators.readings import invalid_readings, valid_readings as keep_valid, with_event_time
 from heatwise.operators.scaling import (
-    feature_drift, fit_scaler, scaler_aggregates, scaler_from_row, scaler_table, standardize,
+    EmptyTrainingData, feature_drift, fit_scaler, scaler_aggregates, scaler_from_row, scaler_table, standardize,
 )
 from heatwise.operators.summaries import daily_sensor_summary as daily
 from heatwise.operators.summaries import stage_counts as counts_by_stage
@@ -315,9 +315,13 @@ def forest_score_job(spark: SparkSession, folder: str, model_path: str | None =
 
 def anomaly_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Flagged rows, scored rows and their percentage, which is null without rows."""
-    if feature_matrix(spark, folder).isEmpty():
+    try:
+        scored = _reading_detection(spark, folder).scored
+    except EmptyTrainingData:
+        if not feature_matrix(spark, folder).isEmpty():
+            raise
         return spark.range(1).selectExpr("0L AS anomalies", "0L AS total", "CAST(NULL AS DOUBLE) AS anomaly_percent")
-    return rate(_reading_detection(spark, folder).scored).select("anomalies", "total", "anomaly_percent")
+    return rate(scored).select("anomalies", "total", "anomaly_percent")
 
 
 def anomaly_rate_by_sensor(spark: SparkSession, folder: str) -> DataFrame:
