@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from heatwise.functions.grading import severity
 from heatwise.operators.history import PART, PART_ROWS, split_history
+from heatwise.session import stored
 
 HOUR = 3_600_000_000  # microseconds
 
@@ -91,6 +92,7 @@ def stuck_sensors(readings: DataFrame, part_rows: int = PART_ROWS) -> DataFrame:
     """
     sensor = F.translate(F.trim("sensor_id"), ascii_lowercase, ascii_uppercase)
     rows = readings.select(sensor.alias("sensor"), "event_time", "temperature").where("sensor <> '' and event_time is not null").distinct()
+    rows = stored(rows, "distinct-readings")  # read several times
     order = ("event_time", "temperature")
     parts = split_history(rows, "sensor", order, part_rows)
     rows = rows.withColumn(PART, F.lit(0)) if parts is None else parts

@@ -659,7 +659,7 @@ def sensor_silence_report(spark: SparkSession, folder: str) -> DataFrame:
 def stuck_sensor_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per sensor, its longest series of readings with exactly the same temperature, by any source."""
     rows = keep_valid(normalize_readings(spark, folder)).select("sensor_id", "event_time", "temperature")
-    return stuck_sensors(materialize(rows, "valid-temperatures"))
+    return stuck_sensors(rows)
 
 
 def fault_prediction_job(spark: SparkSession, folder: str, model_path: str | None = None, refit: bool = True) -> DataFrame:
