@@ -355,6 +355,7 @@ def alert_location_job(spark: SparkSession, folder: str) -> DataFrame:
     found = readings_to_alerts_job(spark, folder)
     records = with_event_time(json_archive_scan(spark, folder).where("location is not null"))
     records = sensor(records).select("sensor", "event_time", "path", "position", "location", "device_status", F.col("event_time").alias("located_at"))
+    records = materialize(records, "locations")  # the time lines are read several times
     alerts = sensor(found.select(*READING_IDS, "temperature", "anomaly_score", "severity"))
     take = ["location", "device_status", "located_at"]
     return with_latest(alerts, records, "sensor", "event_time", ["path", "position"], take).drop("sensor")
