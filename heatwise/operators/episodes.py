@@ -9,33 +9,38 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from heatwise.functions.grading import severity
-from heatwise.operators.history import PART, PART_ROWS, split_history
+from heatwise.operators.history import PART, PART_ROWS, part_of, place_in_history, split_history
 from heatwise.session import stored
 
 HOUR = 3_600_000_000  # microseconds
 
 
 def alert_episodes(scored: DataFrame, order: Sequence[str] = ("event_time", "record_id", "temperature", "anomaly_score"),
-                   part_rows: int = PART_ROWS) -> DataFrame:
+                   part_rows: int = PART_ROWS, place: str | None = None) -> DataFrame:
     """Longest runs of flagged rows of a sensor, in ``order``, without an unflagged row between
     them: one row per run with its number, times, first and last record, size, lowest score and
     the severity of that score. A null sensor id is one sensor.
 
-    All alerts of a run have the same number of unflagged rows before them, which is counted per
-    part of a dense sensor's history and carried over from its earlier parts.
+    With ``place``, a column of places in the sensor's history as :func:`rolling_features` adds it, rows
+    follow each other as they did there, and only flagged rows are moved. Runs are found per part of a
+    dense sensor's history; those that go on in the next part are then joined.
     """
-    parts = split_history(scored, "sensor_id", order, part_rows)
-    rows = scored.withColumn(PART, F.lit(0)) if parts is None else parts
-    calm = F.count_if(~F.col("is_ml_anomaly"))
-    earlier = Window.partitionBy("sensor_id").orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    carried = rows.groupBy("sensor_id", PART).agg(calm.alias("calm")).select(
-        F.col("sensor_id").alias("of"), F.col(PART).alias("at"), F.coalesce(F.sum("calm").over(earlier), F.lit(0)).alias("carried")
+    if place is None:
+        place = "_place"
+        parts = split_history(scored, "sensor_id", order, part_rows)
+        rows = scored.withColumn(PART, F.lit(0)) if parts is None else parts
+        number = F.row_number().over(Window.partitionBy("sensor_id", PART).orderBy(*order))
+        scored = rows.withColumn(place, place_in_history(F.col(PART), number))
+    rows = scored.withColumn(PART, part_of(place))
+    sensor = Window.partitionBy("sensor_id")
+    edges = rows.groupBy("sensor_id", PART).agg(F.min(place).alias("start"), F.max(place).alias("end")).select(
+        F.col("sensor_id").alias("of"), F.col("start").alias("at"), F.lag("end").over(sensor.orderBy(PART)).alias("carried")
     )
-    so_far = Window.partitionBy("sensor_id", PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    flagged = rows.withColumn("calm", calm.over(so_far)).where("is_ml_anomaly")
-    flagged = flagged.join(carried, F.col("sensor_id").eqNullSafe(F.col("of")) & (F.col(PART) == F.col("at")))
-    place = F.struct(*order)
-    runs = flagged.groupBy("sensor_id", (F.col("calm") + F.col("carried")).alias("run")).agg(
+    # Neighbours have the same difference between their place and their number among flagged rows.
+    number = F.row_number().over(Window.partitionBy("sensor_id", PART).orderBy(place))
+    runs = rows.where("is_ml_anomaly").withColumn("run", F.col(place) - number).groupBy("sensor_id", PART, "run").agg(
+        F.min(place).alias("start"),
+        F.max(place).alias("end"),
         F.min("event_time").alias("start_time"),
         F.max("event_time").alias("end_time"),
         F.min_by("record_id", place).alias("first_record_id"),
@@ -43,11 +48,19 @@ def alert_episodes(scored: DataFrame, order: Sequence[str] = ("event_time", "rec
         F.count("*").alias("alerts"),
         F.min("anomaly_score").alias("peak_score"),
     )
-    number = F.row_number().over(Window.partitionBy("sensor_id").orderBy("run")).cast("bigint")
-    return runs.select(
-        "sensor_id", number.alias("episode"), "start_time", "end_time", "first_record_id", "last_record_id", "alerts",
-        "peak_score", severity("peak_score", F.lit(True)).alias("worst_severity"),
-    )
+    # A run at the start of a part goes on from one that reaches the end of the part before.
+    runs = runs.join(edges.where("carried is not null"), F.col("sensor_id").eqNullSafe(F.col("of")) & (F.col("start") == F.col("at")), "left")
+    in_order = sensor.orderBy("start")
+    goes_on = F.coalesce(F.lag("end").over(in_order) == F.col("carried"), F.lit(False))
+    episode = F.sum(F.when(F.col("goes_on"), 0).otherwise(1)).over(in_order)
+    return runs.withColumn("goes_on", goes_on).withColumn("episode", episode).groupBy("sensor_id", "episode").agg(
+        F.min("start_time").alias("start_time"),
+        F.max("end_time").alias("end_time"),
+        F.min_by("first_record_id", "start").alias("first_record_id"),
+        F.max_by("last_record_id", "start").alias("last_record_id"),
+        F.sum("alerts").alias("alerts"),
+        F.min("peak_score").alias("peak_score"),
+    ).withColumn("worst_severity", severity("peak_score", F.lit(True)))
 
 
 def sensor_silence(readings: DataFrame) -> DataFrame:

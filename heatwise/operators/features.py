@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from heatwise.operators.history import PART, PART_ROWS, split_history
+from heatwise.operators.history import PART, PART_ROWS, place_in_history, split_history
 from heatwise.schemas import FEATURES
 
 
@@ -39,6 +39,7 @@ def rolling_features(
     value: str = "temperature",
     size: int = 3,
     part_rows: int | None = PART_ROWS,
+    place: str | None = None,
 ) -> DataFrame:
     """Adds ``prev_temp``, ``temp_change``, ``moving_avg_temp``, ``max_recent_temp`` and
     ``min_recent_temp`` to every row.
@@ -49,6 +50,9 @@ def rolling_features(
 
     When a sensor has more than ``part_rows`` rows, histories are cut into parts of about that
     size; None never cuts. The features don't depend on it.
+
+    ``place`` names a further column with each row's place in its sensor's history, see
+    :func:`heatwise.operators.history.place_in_history`.
     """
     if size < 2:
         raise ValueError("size must be at least 2")
@@ -56,10 +60,11 @@ def rolling_features(
     by = [c for c in (time, *order) if c is not None]
     parts = split_history(df, key, by, part_rows) if part_rows else None
     if parts is not None:
-        prevs, base = _lags_of_parts(parts, df.columns, key, time, order, value, k)
+        prevs, base = _lags_of_parts(parts, df.columns, key, time, order, value, k, place)
     else:
         w = Window.partitionBy(key).orderBy(*_order_columns(time, order))
-        base = df.select("*", *[F.lag(value, j).over(w).alias(f"_prev{j}") for j in range(1, k + 1)])
+        places = [place_in_history(F.lit(0), F.row_number().over(w)).alias(place)] if place else []
+        base = df.select("*", *places, *[F.lag(value, j).over(w).alias(f"_prev{j}") for j in range(1, k + 1)])
         prevs = [F.col(f"_prev{j}") for j in range(1, k + 1)]
     return _with_features(base, value, prevs).drop(*[f"_prev{j}" for j in range(1, k + 1)])
 
@@ -86,7 +91,7 @@ def _with_features(df: DataFrame, value: str, prevs: list[Column]) -> DataFrame:
 
 
 def _lags_of_parts(df: DataFrame, columns: Sequence[str], key: str, time: str | None, order: Sequence[str],
-                   value: str, k: int):
+                   value: str, k: int, place: str | None):
     """Lags 1..k computed per (sensor, part), with the rows before each part carried over from
     the tails of earlier parts."""
     w = Window.partitionBy(key, PART).orderBy(*_order_columns(time, order))
@@ -108,7 +113,8 @@ def _lags_of_parts(df: DataFrame, columns: Sequence[str], key: str, time: str |
             # Row r of a part takes its lag j from carried row j - r + 1.
             expr = expr.when(rn == r, F.col(f"_carry{j - r + 1}"))
         prevs.append(expr.alias(f"_prev{j}"))
-    base = joined.select(*columns, *prevs)
+    places = [place_in_history(F.col(PART), rn).alias(place)] if place else []
+    base = joined.select(*columns, *places, *prevs)
     return [F.col(f"_prev{j}") for j in range(1, k + 1)], base
 
 

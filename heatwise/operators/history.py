@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,9 +17,20 @@ from heatwise.session import stored
 
 PART_ROWS = 500_000  # rows of a part, about
 PART = "_part"
+PLACE_BITS = 40  # of a place, for a row's number in its part
 SAMPLES = 100  # rows of a part that its cut is chosen from, about
 
 
+def place_in_history(part: Column, row: Column) -> Column:
+    """A row's place in its key's history from its part and its number there, counted from 1. Places
+    ascend with the history: by one within a part, by more between parts."""
+    return F.shiftleft(part.cast("bigint"), PLACE_BITS) + row
+
+
+def part_of(place: str) -> Column:
+    return F.shiftright(place, PLACE_BITS)
+
+
 def split_history(df: DataFrame, key: str, order: Sequence[str], part_rows: int = PART_ROWS) -> DataFrame | None:
     """``df`` with the column ``_part``: 0 for keys of at most ``part_rows`` rows; for others it starts
     from 1 or more, ascends with ``order``, nulls first, and has about ``part_rows`` rows. None when no

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
@@ -79,9 +80,9 @@ def materialize(df: DataFrame, name: str, observe: list | None = None):
     path = work_path(spark, name)
     if observe:
         seen = Observation(name)
-        df.observe(seen, *observe).write.parquet(path)
+        df.observe(seen, *observe).write.parquet(path, compression="zstd")
         return spread(spark.read.parquet(path)), seen.get
-    df.write.parquet(path)
+    df.write.parquet(path, compression="zstd")
     return spread(spark.read.parquet(path))
 
 
@@ -198,27 +199,27 @@ class Detection:
 
 def detect(matrix: DataFrame, ids: list[str], at: dt.datetime | None = None, store: str | None = None,
            model_path: str | None = None, n_trees: int = 100, max_samples: int = 256,
-           contamination: float = 0.05, seed: int = 42) -> Detection:
+           contamination: float = 0.05, seed: int = 42, columns: Sequence[str] = FEATURES) -> Detection:
     """Fits one isolation forest on all rows of ``matrix``, scores the same rows and grades
     the flagged ones. With ``store`` the alerts are appended there (partitioned by
     severity, nothing written when there are none) and returned as read back; with
-    ``model_path`` the model info and the whole model are saved.
+    ``model_path`` the model info and the whole model are saved. Scored rows and alerts have the
+    ``columns`` of ``matrix`` besides ``ids``.
     """
     spark = matrix.sparkSession
     # The scaler statistics are observed while the matrix is written: no separate pass.
-    matrix, stats = materialize(matrix.select(*ids, *FEATURES), "feature-matrix", observe=scaler_aggregates())
+    matrix, stats = materialize(matrix.select(*dict.fromkeys([*ids, *FEATURES, *columns])), "feature-matrix", observe=scaler_aggregates())
     model = fit_forest(matrix, ids=ids, n_trees=n_trees, max_samples=max_samples,
                        contamination=contamination, seed=seed, fit_offset=False,
                        scaler=scaler_from_row(stats))
     # Score every training row once; the threshold passes and the alerts read the result.
-    raw = materialize(with_raw_scores(model, matrix), "raw-scores")
+    raw = materialize(with_raw_scores(model, matrix).select(*ids, *columns, "raw_score"), "raw-scores")
     model.offset = exact_quantile(raw, "raw_score", contamination, n=model.training_rows)
     if model_path:
         model.save(spark, model_path)
     at = at or run_time()
     scored = stamp(model.grade_raw(raw).drop("raw_score"), at)
-    columns = [*ids, *FEATURES, *ALERT_TAIL]
-    found = flagged(scored).select(*columns)
+    found = flagged(scored).select(*ids, *columns, *ALERT_TAIL)
     if store:
         found, seen = materialize(found, "alerts", observe=[F.count(F.lit(1)).alias("alerts")])
         n_alerts = seen["alerts"]
@@ -342,8 +343,11 @@ def alert_severity_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def alert_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    """Consecutive alerts of a sensor merged into incidents."""
-    return episodes(_reading_detection(spark, folder).scored)
+    """Consecutive alerts of a sensor merged into incidents. Rows keep their place from the feature
+    step, so they are neither sorted again nor, but for alerts, moved again."""
+    feats = rolling(valid_readings(spark, folder), order=("record_id", "temperature"), place="place")
+    matrix = to_matrix(feats, ids=[*READING_IDS, "place"])
+    return episodes(detect(matrix, READING_IDS, columns=["place"]).scored, place="place")
 
 
 def alert_location_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from heatwise.operators.episodes import alert_episodes, sensor_silence
+from heatwise.operators.features import rolling_features
 from heatwise.plans import jobs
 
 
@@ -45,3 +46,15 @@ def test_history_merges_all_sources(spark, sf0001, tmp):
     assert spark.read.parquet(f"{tmp}/unusable").count() == rows.count() - kept.count()
     assert history.where("day <> to_date(event_time) or day is null").count() == 0
     assert {s for r in history.select("sources").distinct().collect() for s in r[0]} == {"readings", "messages", "archive", "exports"}
+
+
+@pytest.mark.parametrize("part_rows", [100, 3, 1])
+def test_episodes_keep_the_order_of_the_features(spark, part_rows):
+    # Made up for the test: of two copies of reading 1, only the second, without a change, is flagged.
+    rows = [(0, 20.0), (1, 30.0), (1, 30.0), *[(i, 40.0 + i) for i in range(2, 9)], (9, 20.0), (10, 60.0)]
+    df = spark.createDataFrame([(i, "A", at(i), t) for i, t in rows], "record_id bigint, sensor_id string, event_time timestamp, temperature double")
+    placed = rolling_features(df, part_rows=part_rows, place="place")
+    scored = placed.withColumn("is_ml_anomaly", F.expr("temperature > 30 or temp_change = 0"))
+    scored = scored.withColumn("anomaly_score", F.when(F.col("is_ml_anomaly"), -F.col("temperature") / 1000).otherwise(0.1))
+    assert {tuple(r) for r in alert_episodes(scored, place="place").collect()} == {
+        ("A", 1, at(1), at(8), 1, 8, 8, -0.048, "LOW"), ("A", 2, at(10), at(10), 10, 10, 1, -0.06, "MEDIUM")}
