@@ -178,10 +178,10 @@ def sensor_state_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_table_roundtrip(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Writes the feature table as CSV with a header (replacing the folder) and reads it
-    back with the declared schema."""
+    """Writes the feature table as compressed CSV with a header (replacing the folder) and reads
+    it back with the declared schema."""
     out = out or work_path(spark, "features-csv")
-    write_features(rolling_features(spark, folder), out)
+    write_features(rolling_features(spark, folder), out, compression="gzip")
     return read_features(spark, out, FEATURE_TABLE)
 
 

@@ -36,6 +36,8 @@ CSV_OPTIONS = {
 }
 
 
+COMPRESSED_ROWS = 1_000_000
+
 # Empty text is written as a quoted empty field.
 WRITE_OPTIONS = {**CSV_OPTIONS, "emptyValue": '""'}
 
@@ -70,9 +72,13 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.schema(schema).csv(path)
 
 
-def write_features(df: DataFrame, path: str) -> None:
-    """Writes the feature table as CSV with a header, replacing the folder's contents."""
-    _on_text(df, _escaped).write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def write_features(df: DataFrame, path: str, compression: str | None = None) -> None:
+    """Writes the feature table as CSV with a header, replacing the folder's contents.
+
+    ``compression``, such as "gzip", saves most of the space. One task reads a whole compressed file,
+    so these hold at most ``COMPRESSED_ROWS`` rows each."""
+    options = {**WRITE_OPTIONS, "compression": compression, "maxRecordsPerFile": COMPRESSED_ROWS} if compression else WRITE_OPTIONS
+    _on_text(df, _escaped).write.mode("overwrite").options(**options).csv(path)
 
 
 def read_features(spark: SparkSession, path: str, schema: T.StructType = FEATURE_TABLE) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -101,3 +102,14 @@ def test_feature_csv_round_trip(spark, tmp):
     write_features(df, f"{tmp}/features")
     back = read_features(spark, f"{tmp}/features")
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_compressed_features_take_less_space_in_files_of_bounded_size(spark, tmp, monkeypatch):
+    monkeypatch.setattr("heatwise.sources.csv_io.COMPRESSED_ROWS", 1000)
+    columns = [F.col("id").cast(field.dataType).alias(field.name) for field in FEATURE_TABLE if field.name != "event_time"]
+    df = spark.range(0, 2500, 1, 1).select(*columns, F.timestamp_seconds("id").alias("event_time")).select(*FEATURE_TABLE.fieldNames())
+    write_features(df, f"{tmp}/plain")
+    write_features(df, f"{tmp}/small", compression="gzip")
+    plain, small = ([p.stat().st_size for p in Path(tmp, name).glob("part-*")] for name in ("plain", "small"))
+    assert len(small) == 3 and sum(small) < sum(plain) / 2
+    assert sorted(read_features(spark, f"{tmp}/small").collect()) == sorted(df.collect())
