@@ -251,9 +251,10 @@ class IsolationForestModel:
 def score_matrix(x: np.ndarray, feat, thr, leaf, max_depth: int, norm: float) -> np.ndarray:
     """Raw scores of the rows of ``x`` (already scaled).
 
-    Trees are walked one at a time, all rows together, with flat ``take`` lookups into the
-    tree's small node arrays; path lengths are summed in tree order. Leaves are first carried down
-    to the full depth, so every row takes the same number of steps.
+    Trees are walked one at a time, all rows together: two levels by comparing whole columns, the
+    others with flat ``take`` lookups into the tree's small node arrays, in buffers that all trees
+    share. Path lengths are summed in tree order. Leaves are first carried down to the full depth,
+    so every row takes the same number of steps.
     """
     n = x.shape[0]
     if n == 0:
@@ -266,15 +267,25 @@ def score_matrix(x: np.ndarray, feat, thr, leaf, max_depth: int, norm: float) ->
         for child in (2 * nodes, 2 * nodes + 1):
             leaf[:, child] = np.where(ends, leaf[:, nodes], leaf[:, child])
     thr, feat = np.where(feat < 0, np.inf, thr), np.maximum(feat, 0)
-    flat = np.ascontiguousarray(x, dtype=np.float64).ravel()
-    row_base = np.arange(n, dtype=np.int64) * x.shape[1]
+    columns = np.ascontiguousarray(x.T, dtype=np.float64)
+    flat, starts, rows = columns.ravel(), feat * n, np.arange(n, dtype=np.int64)
+    at, value, limit, right = np.empty(n, np.int64), np.empty(n), np.empty(n), np.empty(n, bool)
     total = np.zeros(n)
     for t in range(n_trees):
-        ft, tt = feat[t], thr[t]
-        idx = np.ones(n, dtype=np.int64)
-        for _ in range(max_depth):
-            value = flat.take(row_base + ft.take(idx))
-            idx = 2 * idx + (value > tt.take(idx))
+        f, start, tt = feat[t], starts[t], thr[t]
+        if max_depth < 2:
+            idx, left = np.ones(n, dtype=np.int64), max_depth
+        else:
+            idx, left = np.where(columns[f[1]] > tt[1], 6 + (columns[f[3]] > tt[3]), 4 + (columns[f[2]] > tt[2])), max_depth - 2
+        for _ in range(left):
+            # All places are in range; "clip" only spares a copy of the buffer.
+            start.take(idx, out=at, mode="clip")
+            at += rows
+            flat.take(at, out=value, mode="clip")
+            tt.take(idx, out=limit, mode="clip")
+            np.greater(value, limit, out=right)
+            idx += idx
+            idx += right
         total += leaf[t].take(idx)
     if norm == 0:
         return np.full(n, -0.5)

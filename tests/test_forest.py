@@ -8,7 +8,9 @@ import pandas as pd
 import pytest
 
 from heatwise.operators.alerts import alert_causes
-from heatwise.operators.forest import IsolationForestModel, average_path_length, draw, fit_forest, tree_samples
+from heatwise.operators.forest import (
+    NODE_SCHEMA, IsolationForestModel, average_path_length, draw, fit_forest, grow_tree, score_matrix, tree_samples,
+)
 from heatwise.operators.quantile import exact_quantile
 from heatwise.operators.scaling import EmptyTrainingData, feature_drift, fit_scaler, standardize
 
@@ -167,3 +169,20 @@ def test_exact_quantile_of_odd_columns(spark):
     assert quantile([], 0.5) is None and quantile([None], 0.5) is None and quantile([7.5], 0.3) == 7.5
     assert quantile([inf, -inf, 1.0], 0.5) == 1 and quantile([inf, inf, -inf], 0.75) == inf and quantile([-inf, 1.0], 0.5) == -inf
     assert math.isnan(quantile([1.0, float("nan")], 1.0)) and quantile([1.0, float("nan")], 0.0) == 1
+
+
+@pytest.mark.parametrize("depth", [0, 1, 2, 5])
+def test_scores_are_those_of_a_plain_walk(depth):
+    rng = np.random.default_rng(7)
+    x = rng.normal(size=(300, 3))
+    nodes = [node for tree in range(9) for node in grow_tree(x[tree * 20:tree * 20 + 32], tree, 1, depth)]
+    x[3, 1], x[4, 2] = np.nan, np.inf
+    model = IsolationForestModel(list("abc"), [0.0] * 3, [1.0] * 3, pd.DataFrame(nodes, columns=[f.name for f in NODE_SCHEMA.fields]), 9, 32, 300)
+    feat, thr, leaf, max_depth = model.arrays()
+
+    def length(row, tree, node=1):
+        f = feat[tree, node]
+        return leaf[tree, node] if f < 0 else length(row, tree, 2 * node + int(row[f] > thr[tree, node]))
+
+    want = [-np.power(2.0, -(sum(length(row, tree) for tree in range(9)) / 9) / 5.0) for row in x]
+    assert score_matrix(x, feat, thr, leaf, max_depth, 5.0).tolist() == pytest.approx(want, rel=1e-14)
